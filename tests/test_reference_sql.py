@@ -1,0 +1,59 @@
+"""Every job with reference SQL returns the same rows as the SQL at sf0.01 (order-insensitive)."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.compare import duckdb_over, spark_vs_sql
+from tripmart.jobs import analytics, documents, graph, warehouse
+from tripmart.plans.reference_sql import reference_sql
+
+JOBS = {
+    "ride_time_bounds": warehouse.ride_time_bounds, "station_zipcodes": warehouse.station_zipcodes,
+    "rides_from_zipcode_on_day": warehouse.rides_from_zipcode_on_day, "lock_extract": warehouse.lock_extract,
+    "lock_cleanse": warehouse.lock_cleanse, "lock_coordinates": warehouse.lock_coordinates,
+    "client_extract": warehouse.client_extract, "client_first_ride": warehouse.client_first_ride,
+    "ride_extract": warehouse.ride_extract, "ride_weather": warehouse.ride_weather,
+    "ride_measures": warehouse.ride_measures, "ride_client_asof": warehouse.ride_client_asof,
+    "weather_classify": warehouse.weather_classify, "weather_quarantine": warehouse.weather_quarantine,
+    "ingest_weather_files": warehouse.ingest_weather_files, "load_dim_date": warehouse.load_dim_date,
+    "load_dim_locks": warehouse.load_dim_locks, "load_dim_clients": warehouse.load_dim_clients,
+    "apply_address_changes": warehouse.apply_address_changes, "client_history": warehouse.client_history,
+    "load_fact_rides": warehouse.load_fact_rides, "fact_load_rejects": warehouse.fact_load_rejects,
+    "rides_by_weekday": warehouse.rides_by_weekday, "distance_by_weekday": warehouse.distance_by_weekday,
+    "distance_by_quarter": warehouse.distance_by_quarter, "distance_by_month": warehouse.distance_by_month,
+    "distance_in_period": warehouse.distance_in_period, "rides_by_weather": warehouse.rides_by_weather,
+    "busiest_month_by_zipcode": warehouse.busiest_month_by_zipcode,
+    "rides_by_residence_city": warehouse.rides_by_residence_city, "lock_usage": warehouse.lock_usage,
+    "cancellation_effect": warehouse.cancellation_effect, "rides_by_season_day": warehouse.rides_by_season_day,
+    "round_trip_share": warehouse.round_trip_share, "facts_by_weather_zipcode": warehouse.facts_by_weather_zipcode,
+    "docs_in_time_range": documents.docs_in_time_range, "docs_by_bike_type": documents.docs_by_bike_type,
+    "docs_longer_than_hour": documents.docs_longer_than_hour, "rides_per_startpoint": documents.rides_per_startpoint,
+    "top_vehicles": graph.top_vehicles, "destination_districts": graph.destination_districts,
+    "district_flows": graph.district_flows, "idle_vehicles": graph.idle_vehicles,
+    "rider_activity": analytics.rider_activity, "rider_sessions": analytics.rider_sessions,
+    "rider_cohort_retention": analytics.rider_cohort_retention, "station_daily_flow": analytics.station_daily_flow,
+    "vehicle_monthly_usage": analytics.vehicle_monthly_usage,
+    "hourly_departures_by_district": analytics.hourly_departures_by_district,
+    "duration_percentiles_by_weekday": analytics.duration_percentiles_by_weekday,
+    "unfinished_rides": analytics.unfinished_rides,
+    "rides_by_subscription_type_month": analytics.rides_by_subscription_type_month,
+    "station_od_matrix": analytics.station_od_matrix, "vehicles_due_maintenance": analytics.vehicles_due_maintenance,
+    "rides_by_weekday_hour": analytics.rides_by_weekday_hour, "layout_distribution": analytics.layout_distribution,
+    "vehicle_trajectory_chains": analytics.vehicle_trajectory_chains,
+}
+
+
+def test_every_reference_sql_has_a_job():
+    assert set(reference_sql()) <= set(JOBS)
+
+
+@pytest.fixture(scope="module")
+def con(sf001):
+    return duckdb_over(sf001)
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql()))
+def test_job_matches_reference_sql(spark, sf001, con, name):
+    missing, extra = spark_vs_sql(JOBS[name](spark, sf001), con, reference_sql()[name])
+    assert not missing and not extra, (name, list(missing.items())[:3], list(extra.items())[:3])

@@ -1,0 +1,28 @@
+-- Shared prefix: the client dimension after the address-change feed (needs warehouse_facts).
+chg AS (SELECT DISTINCT c.userid AS clientid, regexp_replace(coalesce(c.street, '') || ' ' || coalesce(c.number, '') || chr(10) || coalesce(c.zipcode, '') || ' ' || coalesce(c.city, ''), '^\s+|\s+$', '', 'g') AS address, c.country_code, c.changed_at
+        FROM address_changes c WHERE c.userid IN (SELECT clientid FROM dc)),
+init AS (SELECT clientid, max_by(address, scd_version) AS address, max_by(country_code, scd_version) AS country_code
+         FROM dc GROUP BY clientid),
+seq AS (SELECT clientid, address, country_code, CAST(NULL AS TIMESTAMP) AS changed_at, 0 AS s FROM init
+        UNION ALL SELECT clientid, address, country_code, changed_at, 1 FROM chg),
+eff AS (SELECT clientid, address, country_code, changed_at FROM (
+          SELECT *, lag(address) OVER w AS pa, lag(country_code) OVER w AS pc FROM seq
+          WINDOW w AS (PARTITION BY clientid ORDER BY s, changed_at, address NULLS FIRST, country_code NULLS FIRST)) q
+        WHERE s = 1 AND (address IS DISTINCT FROM pa OR country_code IS DISTINCT FROM pc)),
+steps AS (SELECT *, row_number() OVER w AS step, count(*) OVER (PARTITION BY clientid) AS nsteps,
+                 lead(CAST(changed_at AS DATE)) OVER w AS until
+          FROM eff WINDOW w AS (PARTITION BY clientid ORDER BY changed_at, address NULLS FIRST, country_code NULLS FIRST)),
+firsts AS (SELECT clientid, CAST(changed_at AS DATE) AS first_change FROM steps WHERE step = 1),
+dim AS (
+  SELECT d.clientid, d.subscription_type, d.scd_version, d.address, d.country_code, d.scd_start, d.scd_end,
+         d.scd_active, d.last_ride_date, d.name
+  FROM dc d WHERE d.clientid NOT IN (SELECT clientid FROM firsts)
+  UNION ALL
+  SELECT d.clientid, d.subscription_type, d.scd_version, d.address, d.country_code, d.scd_start, f.first_change,
+         false, d.last_ride_date, d.name
+  FROM dc d JOIN firsts f ON d.clientid = f.clientid
+  UNION ALL
+  SELECT d.clientid, d.subscription_type, d.scd_version + CAST(st.step AS INTEGER), st.address, st.country_code,
+         CAST(st.changed_at AS DATE), coalesce(st.until, DATE '2040-01-01'), st.step = st.nsteps,
+         d.last_ride_date, d.name
+  FROM dc d JOIN steps st ON d.clientid = st.clientid)

@@ -1,0 +1,2 @@
+-- {weather_reports} {warehouse_facts} {client_versions}
+SELECT clientid, subscription_type, scd_version, address, country_code, scd_start, scd_end, scd_active, last_ride_date, name FROM dim

@@ -1,0 +1,2 @@
+-- {weather_reports} {warehouse_facts}
+SELECT station_zipcode, month_name, rides FROM (SELECT start_zip AS station_zipcode, monthname(ride_date) AS month_name, count(*) AS rides, row_number() OVER (PARTITION BY start_zip ORDER BY count(*) DESC, monthname(ride_date)) AS rn FROM facts GROUP BY 1, 2) q WHERE rn = 1

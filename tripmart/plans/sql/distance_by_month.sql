@@ -1,0 +1,2 @@
+-- {weather_reports} {warehouse_facts}
+SELECT CAST(month(ride_date) AS SMALLINT) AS month, CAST(sum(distance_km) AS DECIMAL(20, 2)) AS total_distance FROM facts GROUP BY 1

@@ -1,0 +1,2 @@
+-- {weather_reports} {warehouse_facts}
+SELECT CAST(quarter(ride_date) AS SMALLINT) AS quarter, CAST(sum(distance_km) AS DECIMAL(20, 2)) AS total_distance FROM facts GROUP BY 1

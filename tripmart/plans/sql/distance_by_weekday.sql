@@ -1,0 +1,2 @@
+-- {weather_reports} {warehouse_facts}
+SELECT CAST(isodow(ride_date) - 1 AS SMALLINT) AS day_of_week, dayname(ride_date) AS weekday, CAST(sum(distance_km) AS DECIMAL(20, 2)) AS total_distance FROM facts GROUP BY 1, 2

@@ -1,0 +1,2 @@
+-- {weather_reports} {warehouse_facts}
+SELECT p.period_start, p.period_end, CAST(sum(f.distance_km) AS DECIMAL(20, 2)) AS total_distance FROM (VALUES (DATE '2021-03-01', DATE '2021-04-30'), (DATE '2021-07-01', DATE '2021-08-31')) p(period_start, period_end) LEFT JOIN facts f ON f.ride_date BETWEEN p.period_start AND p.period_end GROUP BY 1, 2

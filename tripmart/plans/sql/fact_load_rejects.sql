@@ -1,0 +1,2 @@
+-- {weather_reports} {warehouse_facts}
+SELECT rideid, reason FROM assessed WHERE reason IS NOT NULL

@@ -1,0 +1,2 @@
+-- {weather_reports} {warehouse_facts}
+SELECT ride_sk, ride_date, weather_sk, start_lockid, end_lockid, duration_seconds, distance_km FROM facts WHERE weather_sk = 3 AND start_zip = '2000'

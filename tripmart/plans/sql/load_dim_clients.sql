@@ -1,0 +1,2 @@
+-- {weather_reports} {warehouse_facts}
+SELECT clientid, name, email, address, country_code, subscription_type, scd_start, scd_end, scd_version, scd_active, last_ride_date FROM dc

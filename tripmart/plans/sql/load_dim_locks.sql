@@ -1,0 +1,2 @@
+-- {weather_reports} {warehouse_facts}
+SELECT lockid, station_lock_nr, station_address, station_zipcode, station_district, station_coordinates, station_type FROM dl

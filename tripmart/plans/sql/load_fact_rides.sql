@@ -1,0 +1,2 @@
+-- {weather_reports} {warehouse_facts}
+SELECT ride_sk, ride_date, weather_sk, clientid, client_version, start_lockid, end_lockid, duration_seconds, distance_km FROM facts

@@ -1,0 +1,2 @@
+-- {lock_dimension}
+SELECT lockid, station_lock_nr, station_address, station_zipcode, station_district, station_coordinates, station_type FROM lc

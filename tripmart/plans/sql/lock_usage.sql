@@ -1,0 +1,2 @@
+-- {weather_reports} {warehouse_facts}
+SELECT l.lockid, l.station_address, 2 * count(*) AS usage_count FROM facts f JOIN dl l ON (f.start_lockid = l.lockid OR f.end_lockid = l.lockid) WHERE l.lockid IS NOT NULL GROUP BY 1, 2

@@ -1,0 +1,2 @@
+-- {weather_reports} {warehouse_facts} {client_versions}
+SELECT rideid, clientid, scd_version, subscription_type FROM (SELECT c.rideid, d.clientid, d.scd_version, d.subscription_type, row_number() OVER (PARTITION BY c.rideid ORDER BY d.scd_version, d.subscription_type NULLS LAST) AS rn FROM cand c JOIN dim d ON c.userid = d.clientid AND CAST(c.starttime AS DATE) BETWEEN d.scd_start AND coalesce(d.scd_end, DATE '9999-12-31')) q WHERE rn = 1

@@ -1,0 +1,2 @@
+-- {weather_reports} {warehouse_facts}
+SELECT rideid, date_diff('second', starttime, endtime) AS duration_seconds, CASE WHEN ept IS NOT NULL THEN CAST(6371.0 * 2 * atan2(sqrt(h), sqrt(1 - h)) AS DECIMAL(10, 2)) END AS distance_km FROM hav

@@ -1,0 +1,2 @@
+-- {weather_reports} {warehouse_facts}
+SELECT c.rideid, CAST(coalesce(w.weather_sk, 4) AS BIGINT) AS weather_sk FROM cand c LEFT JOIN classified w ON w.zipcode = c.start_zipcode AND w.report_date = CAST(c.starttime AS DATE) AND w.report_hour = hour(c.starttime)

@@ -1,0 +1,2 @@
+-- {weather_reports} {warehouse_facts}
+SELECT trim(nullif(regexp_extract(client_address, '[0-9]{4} ([A-Za-z ]+)', 1), '')) AS city, count(*) AS rides FROM facts GROUP BY 1

@@ -1,0 +1,2 @@
+-- {weather_reports} {warehouse_facts}
+SELECT CAST(month(ride_date) AS SMALLINT) AS month, CAST(day(ride_date) AS SMALLINT) AS day_of_month, CASE WHEN month(ride_date) IN (12, 1, 2) THEN 'Winter' WHEN month(ride_date) IN (3, 4, 5) THEN 'Spring' WHEN month(ride_date) IN (6, 7, 8) THEN 'Summer' ELSE 'Fall' END AS season, count(*) AS ride_count FROM facts GROUP BY 1, 2, 3

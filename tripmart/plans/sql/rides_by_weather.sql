@@ -1,0 +1,2 @@
+-- {weather_reports} {warehouse_facts}
+SELECT f.weather_sk, CASE f.weather_sk WHEN 1 THEN 'onaangenaam' WHEN 2 THEN 'aangenaam' ELSE 'neutraal' END AS weather_type, count(*) AS rides FROM facts f WHERE f.weather_sk IN (1, 2, 3) GROUP BY 1, 2

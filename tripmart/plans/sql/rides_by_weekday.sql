@@ -1,0 +1,2 @@
+-- {weather_reports} {warehouse_facts}
+SELECT dayname(ride_date) AS weekday, count(*) AS rides FROM facts WHERE isodow(ride_date) <= 5 GROUP BY 1

@@ -1,0 +1,2 @@
+-- {weather_reports} {warehouse_facts}
+SELECT dayname(ride_date) AS weekday, count(*) AS total_rides, count(*) FILTER (WHERE start_lockid = end_lockid) AS same_location_rides, CAST(count(*) FILTER (WHERE start_lockid = end_lockid) AS DOUBLE) * 100.0 / count(*) AS same_location_percentage FROM facts GROUP BY 1
