@@ -25,3 +25,4 @@ def lookup(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_small: bool
     if known_small or bounded(df, max_rows):
         return F.broadcast(df)
     return df
+

@@ -68,8 +68,8 @@ def daily_departures(rides: DataFrame, locks: DataFrame) -> DataFrame:
               .groupBy("stationid", F.to_date("starttime").alias("day")).agg(F.count(F.lit(1)).alias("departures")))
     span = counts.groupBy("stationid").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     # Every station's grid ends the day after the last departure anywhere (one row per station here).
-    last = F.max("hi").over(Window.partitionBy())
-    grid = span.select("stationid", F.explode(F.sequence("lo", F.date_add(last, 1))).alias("day"))
+    span = span.withColumn("last", F.max("hi").over(Window.partitionBy()))
+    grid = span.select("stationid", F.explode(F.sequence("lo", F.date_add("last", 1))).alias("day"))
     return grid.join(counts, ["stationid", "day"], "left").withColumn(
         "departures", F.coalesce(F.col("departures"), F.lit(0)).cast("double"))
 

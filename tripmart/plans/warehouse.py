@@ -23,7 +23,7 @@ from tripmart.plans import dimensions as D
 from tripmart.plans import facts as FX
 from tripmart.sources.storage import SnapshotStore
 from tripmart.sources.tables import Sources
-from tripmart.sources.weather import split_weather_files, weather_classify
+from tripmart.sources.weather import assess_weather_files, quarantine_of, reports_of, weather_classify
 
 
 @dataclass
@@ -73,11 +73,11 @@ class Warehouse:
         for seen in (seen_reports, seen_bad):
             if seen is not None:
                 files = files.join(seen.select("path"), "path", "left_anti")
-        files = files.persist(StorageLevel.MEMORY_AND_DISK)
-        reports, quarantine = split_weather_files(files)
-        self.store.append("weather_reports", reports)
-        self.store.append("weather_quarantine", quarantine)
-        files.unpersist()
+        # Parsed once: both outputs are written from the persisted assessment.
+        assessed = assess_weather_files(files).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
+        self.store.append("weather_reports", reports_of(assessed))
+        self.store.append("weather_quarantine", quarantine_of(assessed))
+        assessed.unpersist()
 
     def load_dim_weather(self) -> None:
         if not self.store.exists("dim_weather"):

@@ -19,6 +19,9 @@ from tripmart.sources.schemas import WEATHER_BODY_SCHEMA
 # File name of one report: zipcode, date and two-digit hour.
 WEATHER_PATH_PATTERN = r"^weather/([0-9]+)_([0-9]{4}-[0-9]{2}-[0-9]{2})_([0-9]{2})h\.json$"
 
+# White space JSON allows around values.
+JSON_SPACE = " \t\n\r"
+
 REPORT_COLUMNS = ["zipcode", "report_date", "report_hour", "main_condition", "temp_kelvin", "has_rain", "path"]
 
 
@@ -30,12 +33,12 @@ def _assess(files: DataFrame) -> DataFrame:
     report_hour = F.when(matches, F.regexp_extract("path", WEATHER_PATH_PATTERN, 3).try_cast("int"))
     # A date that does not round-trip (2021-02-30) is not a real date.
     real_date = report_date.isNotNull() & (F.date_format(report_date, "yyyy-MM-dd") == date_text)
-    blank = F.col("body").isNull() | (F.regexp_replace("body", r"(?U)\s", "") == "")
+    blank = F.col("body").isNull() | F.col("body").rlike(r"^\s*$")
     parsed = F.from_json("body", WEATHER_BODY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
     df = files.select("path", "body", F.when(matches, F.regexp_extract("path", WEATHER_PATH_PATTERN, 1)).alias("zipcode"),
                       report_date.alias("report_date"), report_hour.alias("report_hour"),
                       real_date.alias("_real_date"), blank.alias("_blank"), parsed.alias("_doc"))
-    object_text = F.regexp_replace("body", r"(?U)^\s+|\s+$", "")
+    object_text = F.trim(F.col("body"), F.lit(JSON_SPACE))
     is_object = object_text.startswith("{") & object_text.endswith("}")
     reason = (F.when(~matches | ~F.col("_real_date") | ~F.col("report_hour").between(0, 23), "bad_path")
               .when(F.col("_blank"), "empty")
@@ -63,10 +66,17 @@ def weather_quarantine(files: DataFrame) -> DataFrame:
     return _assess(files).where(F.col("reason").isNotNull()).select("path", "reason")
 
 
-def split_weather_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Reports and quarantine from one parse of the files (persist the input when both are written)."""
-    assessed = _assess(files)
-    return _reports(assessed), assessed.where(F.col("reason").isNotNull()).select("path", "reason")
+def assess_weather_files(files: DataFrame) -> DataFrame:
+    """Every file parsed once, with the first reason it cannot be used (NULL when it can)."""
+    return _assess(files)
+
+
+def reports_of(assessed: DataFrame) -> DataFrame:
+    return _reports(assessed)
+
+
+def quarantine_of(assessed: DataFrame) -> DataFrame:
+    return assessed.where(F.col("reason").isNotNull()).select("path", "reason")
 
 
 # Weather types of the weather dimension: key, type and description (Dutch, as stored).
