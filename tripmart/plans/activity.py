@@ -16,6 +16,7 @@ from tripmart.functions.calendar import day_of_week_monday0, duration_seconds, m
 from tripmart.functions.text import default_if_blank, strip_ws, title_case
 from tripmart.operators.joins import lookup
 from tripmart.operators.ranking import nearest_rank_percentiles
+from tripmart.operators.sequences import next_in_sequence, session_starts
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -48,19 +49,19 @@ def rider_activity(rides: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
 
 def rider_sessions(rides: DataFrame, subscriptions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Sessions of consecutive ride starts of a rider no more than ``gap_seconds`` apart."""
+    """Sessions of consecutive ride starts of a rider no more than ``gap_seconds`` apart.
+
+    Sessions are found per rider and day and stitched across days, so a
+    rider with a large share of all rides does not end up in one task.
+    """
     df = (rides_with_rider(rides, subscriptions).where(F.col("userid").isNotNull() & F.col("starttime").isNotNull())
           .select("userid", "starttime"))
     # Equal start times are collapsed first: they always share a session.
     starts = df.groupBy("userid", "starttime").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("userid").orderBy("starttime")
-    gap = F.timestamp_diff("SECOND", F.lag("starttime").over(w), F.col("starttime"))
-    flagged = starts.withColumn("_new", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0))
-    numbered = flagged.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (numbered.groupBy("userid", "_session")
-            .agg(F.min("starttime").alias("session_start"), F.max("starttime").alias("session_last_start"),
-                 F.sum("n").cast("bigint").alias("rides"))
-            .drop("_session"))
+    sessions = session_starts(starts, "userid", "starttime", gap_seconds)
+    return (sessions.groupBy("userid", "session_start")
+            .agg(F.max("starttime").alias("session_last_start"), F.sum("n").cast("bigint").alias("rides"))
+            .select("userid", "session_start", "session_last_start", "rides"))
 
 
 def rider_cohort_retention(rides: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -204,17 +205,19 @@ def layout_distribution(rides: DataFrame) -> DataFrame:
 
 
 def vehicle_trajectory_chains(rides: DataFrame, locks: DataFrame) -> DataFrame:
-    """Consecutive rides of each vehicle and whether it moved between them without a recorded ride."""
+    """Consecutive rides of each vehicle and whether it moved between them without a recorded ride.
+
+    The next ride is found per vehicle and start day and stitched across
+    days, so a heavily used vehicle is spread over many tasks.
+    """
     ls = lock_stations(locks)
     s = ls.select(F.col("lockid").alias("startlockid"), F.col("stationid").alias("start_station"))
     e = ls.select(F.col("lockid").alias("endlockid"), F.col("stationid").alias("end_station"))
     df = (rides.where(F.col("vehicleid").isNotNull())
           .select("vehicleid", "rideid", "starttime", "startlockid", "endlockid")
           .join(s, "startlockid", "left").join(e, "endlockid", "left"))
-    w = Window.partitionBy("vehicleid").orderBy(F.asc_nulls_last("starttime"), "rideid")
-    nxt = df.select("vehicleid", "rideid", "end_station",
-                    F.lead("rideid").over(w).alias("next_rideid"),
-                    F.lead("start_station").over(w).alias("next_start_station"))
+    nxt = next_in_sequence(df, "vehicleid", [F.asc_nulls_last("starttime"), F.col("rideid")],
+                           F.to_date("starttime"), ["rideid", "start_station"])
     return (nxt.where(F.col("next_rideid").isNotNull())
             .select("vehicleid", "rideid", "next_rideid",
                     (F.col("next_start_station") != F.col("end_station")).alias("gap")))
