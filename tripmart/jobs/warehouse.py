@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tripmart.functions.calendar import duration_seconds
 from tripmart.functions.geo import distance_km_2dp, point_lat, point_lon
 from tripmart.jobs.context import folder_for, sources, warehouse
-from tripmart.operators.joins import bounded
 from tripmart.plans import analysis as A
 from tripmart.plans import dimensions as D
 from tripmart.plans import facts as FX
@@ -98,8 +97,8 @@ def ride_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     pts = locks.select("lockid", "station_coordinates")
     start = pts.select(F.col("lockid").alias("_s"), F.col("station_coordinates").alias("_spt"))
     end = pts.select(F.col("lockid").alias("_e"), F.col("station_coordinates").alias("_ept"), F.lit(True).alias("_known"))
-    df = (extract.join(F.broadcast(start) if bounded(start) else start, extract.startlockid == F.col("_s"), "left")
-          .join(F.broadcast(end) if bounded(end) else end, extract.endlockid.eqNullSafe(F.col("_e")), "left"))
+    df = (extract.join(start, extract.startlockid == F.col("_s"), "left")
+          .join(end, extract.endlockid.eqNullSafe(F.col("_e")), "left"))
     return df.select("rideid", duration_seconds(F.col("starttime"), F.col("endtime")).alias("duration_seconds"),
                      F.when(F.col("_known"), distance_km_2dp(F.col("_spt"), F.col("_ept"))).alias("distance_km"))
 

@@ -1,28 +1,21 @@
-"""Lookup joins that broadcast only a side whose size has been checked."""
+"""Lookup joins: which side is broadcast, and who decides.
+
+Only tables with a bound that does not grow with the data are broadcast by
+hint: the four weather types, the bike types, and the calendar (one row per
+day of the ride span). Every other lookup (locks, stations, clients, already
+loaded facts) is left to Spark: the planner compares its size estimate with
+``spark.sql.autoBroadcastJoinThreshold`` and broadcasts only below it, and
+AQE re-checks the actual size at runtime, turning a shuffle join into a
+broadcast when the side is small and splitting skewed partitions (the central
+lock, a heavy rider) when it is not.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a lookup side may have to be broadcast explicitly. Beyond it the join is
-# left to the planner: a shuffle join, which AQE still turns into a broadcast
-# when the runtime size is small, and splits when a key is skewed.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (stops counting past the bound)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_small: bool = False) -> DataFrame:
-    """The lookup side of a join: broadcast when its size is proven small, as is otherwise.
-
-    ``known_small`` is for tables with a fixed bound (weather types, the
-    calendar span), where counting would be wasted work.
-    """
-    if known_small or bounded(df, max_rows):
-        return F.broadcast(df)
-    return df
 
+def lookup(df: DataFrame, known_small: bool = False) -> DataFrame:
+    """The lookup side of a join: broadcast when its size has a fixed bound, else as is."""
+    return F.broadcast(df) if known_small else df

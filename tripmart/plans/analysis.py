@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import season
 from tripmart.functions.text import residence_city
-from tripmart.operators.joins import bounded, lookup
+from tripmart.operators.joins import lookup
 from tripmart.operators.ranking import top_one_per_group
 from tripmart.plans.warehouse import Star
 
@@ -32,7 +32,7 @@ def _dates(star: Star, *cols: str) -> DataFrame:
 
 def _locks(star: Star, role: str, *cols: str) -> DataFrame:
     locks = star.dim_locks.select(F.col("lock_sk").alias(f"{role}_lock_sk"), *cols)
-    return F.broadcast(locks) if bounded(locks) else locks
+    return lookup(locks)
 
 
 def rides_by_weekday(star: Star) -> DataFrame:
@@ -164,9 +164,9 @@ def facts_by_weather_zipcode(star: Star, weather_sk: int, zipcode: str) -> DataF
         F.col("lock_sk").alias("start_lock_sk"), F.col("lockid").alias("start_lockid"))
     ends = star.dim_locks.select(F.col("lock_sk").alias("end_lock_sk"), F.col("lockid").alias("end_lockid"))
     return (star.fact.where(F.col("weather_sk") == weather_sk)
-            .join(F.broadcast(locks) if bounded(locks) else locks, "start_lock_sk")
+            .join(lookup(locks), "start_lock_sk")
             .join(_dates(star, F.col("date").alias("ride_date")), "date_sk")
-            .join(F.broadcast(ends) if bounded(ends) else ends, "end_lock_sk")
+            .join(lookup(ends), "end_lock_sk")
             .select("ride_sk", "ride_date", "weather_sk", "start_lockid", "end_lockid",
                     F.expr("cast(cast(duration as interval second) as bigint)").alias("duration_seconds"),
                     F.col("distance").alias("distance_km"))

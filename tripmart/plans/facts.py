@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import duration_seconds
 from tripmart.functions.geo import distance_km_2dp
-from tripmart.operators.joins import bounded, lookup
+from tripmart.operators.joins import lookup
 from tripmart.sources.weather import UNKNOWN_WEATHER_SK
 
 FACT_COLUMNS = ["ride_sk", "date_sk", "weather_sk", "client_sk", "start_lock_sk", "end_lock_sk", "duration",
@@ -118,8 +118,6 @@ def assess_candidates(extract: DataFrame, dim_date: DataFrame, dim_weather: Data
                        F.col("station_coordinates").alias("_spt"))
     end = pts.select(F.col("lock_sk").alias("end_lock_sk"), F.col("lockid").alias("_elid"),
                      F.col("station_coordinates").alias("_ept"))
-    if bounded(pts):
-        start, end = F.broadcast(start), F.broadcast(end)
     df = df.join(start, df.startlockid == start._slid, "left")
     df = df.join(end, df.endlockid.eqNullSafe(end._elid), "left")
     reason = (F.when(F.col("_loaded"), "already_loaded")
@@ -153,12 +151,11 @@ def fact_with_natural_keys(fact: DataFrame, dim_date: DataFrame, dim_clients: Da
     """The fact with natural keys: ride date, client and version, lock ids, seconds and km."""
     dates = lookup(dim_date.select("date_sk", F.col("date").alias("ride_date")), known_small=True)
     locks = dim_locks.select("lock_sk", "lockid")
-    small = bounded(locks)
     sl = locks.select(F.col("lock_sk").alias("start_lock_sk"), F.col("lockid").alias("start_lockid"))
     el = locks.select(F.col("lock_sk").alias("end_lock_sk"), F.col("lockid").alias("end_lockid"))
     df = (fact.join(dates, "date_sk")
-          .join(F.broadcast(sl) if small else sl, "start_lock_sk")
-          .join(F.broadcast(el) if small else el, "end_lock_sk"))
+          .join(sl, "start_lock_sk")
+          .join(el, "end_lock_sk"))
     cols = ["ride_sk", "ride_date", "weather_sk"]
     if dim_clients is not None:
         cl = dim_clients.select("client_sk", "clientid", F.col("scd_version").alias("client_version"))

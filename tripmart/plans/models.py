@@ -28,7 +28,7 @@ def ride_features(extract_with_weather: DataFrame, locks: DataFrame) -> DataFram
     """Valid extracted rides with start station, hour, weekday, weather key and duration."""
     ls = locks.where(F.col("stationid").isNotNull()).select(F.col("lockid").alias("startlockid"), "stationid")
     return (extract_with_weather.where(F.col("starttime") <= F.col("endtime"))
-            .join(F.broadcast(ls.dropDuplicates(["startlockid"])), "startlockid")
+            .join(ls.dropDuplicates(["startlockid"]), "startlockid")
             .select("rideid", "stationid", F.hour("starttime").alias("hour"),
                     day_of_week_monday0(F.col("starttime")).alias("weekday"), "weather_sk",
                     duration_seconds(F.col("starttime"), F.col("endtime")).alias("duration_seconds")))
@@ -64,7 +64,7 @@ def daily_departures(rides: DataFrame, locks: DataFrame) -> DataFrame:
     """
     ls = locks.where(F.col("stationid").isNotNull()).select(F.col("lockid").alias("startlockid"), "stationid")
     counts = (rides.where(F.col("starttime").isNotNull())
-              .join(F.broadcast(ls.dropDuplicates(["startlockid"])), "startlockid")
+              .join(ls.dropDuplicates(["startlockid"]), "startlockid")
               .groupBy("stationid", F.to_date("starttime").alias("day")).agg(F.count(F.lit(1)).alias("departures")))
     span = counts.groupBy("stationid").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     # Every station's grid ends the day after the last departure anywhere (one row per station here).
