@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.jobs.context import folder_for, sources, warehouse
+from tripmart.jobs.context import folder_for, ingested, sources, warehouse
 from tripmart.plans import activity as AC
 from tripmart.plans import approx as AP
 from tripmart.plans import facts as FX
@@ -16,7 +16,7 @@ from tripmart.plans.dimensions import CLIENT_COLUMNS
 from tripmart.sources.schemas import SOURCE_KEYS
 from tripmart.sources.storage import SnapshotStore
 from tripmart.sources.tables import split_key_violations
-from tripmart.sources.weather import ingest_weather_files, weather_classify
+from tripmart.sources.weather import weather_classify
 
 KEYED_SOURCES = ["bike_rides", "lock_slots", "stations", "subscriptions", "riders", "vehicles", "bikelots", "bike_types"]
 PROFILED_SOURCES = ["bike_rides", "lock_slots", "stations", "subscriptions", "riders", "vehicles", "bikelots"]
@@ -78,7 +78,7 @@ def weather_demand_by_zipcode(spark: SparkSession, source_dir: str) -> DataFrame
     """Extracted rides and mean duration per start zipcode and weather key."""
     src = sources(spark, source_dir)
     extract = FX.ride_extract(src.rides, src.locks, src.stations, src.subscriptions)
-    rw = FX.ride_weather(extract, weather_classify(ingest_weather_files(src.weather_files)))
+    rw = FX.ride_weather(extract, weather_classify(ingested(spark, source_dir).weather_reports()))
     return AC.weather_demand_by_zipcode(rw)
 
 

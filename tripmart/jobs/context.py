@@ -19,6 +19,7 @@ from tripmart.sources.tables import Sources
 
 _LOCK = threading.Lock()
 _LOADED: dict[tuple[str, str], Warehouse] = {}
+_INGESTED: dict[str, Warehouse] = {}
 
 
 def folder_for(spark: SparkSession, kind: str, source_dir: str) -> str:
@@ -30,6 +31,20 @@ def sources(spark: SparkSession, source_dir: str) -> Sources:
     return Sources(spark, source_dir)
 
 
+def ingested(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The warehouse of ``source_dir`` with at least its weather files ingested (once per application)."""
+    root = folder_for(spark, "warehouse", source_dir)
+    with _LOCK:
+        wh = _LOADED.get((root, source_dir))
+        if wh is None:
+            wh = _INGESTED.get(root)
+        if wh is None:
+            wh = Warehouse(spark, root)
+            wh.load_weather(sources(spark, source_dir).weather_files)
+            _INGESTED[root] = wh
+    return wh
+
+
 def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """The loaded warehouse of ``source_dir`` (loaded on first use in this application)."""
     root = folder_for(spark, "warehouse", source_dir)
@@ -37,7 +52,7 @@ def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     with _LOCK:
         wh = _LOADED.get(key)
         if wh is None:
-            wh = Warehouse(spark, root)
+            wh = _INGESTED.get(root) or Warehouse(spark, root)
             src = sources(spark, source_dir)
             wh.load_dimensions(src)
             wh.load_facts(src)

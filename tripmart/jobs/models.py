@@ -4,25 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.jobs.context import folder_for, sources
+from tripmart.jobs.context import folder_for, ingested, sources
 from tripmart.plans import facts as FX
 from tripmart.plans import layout as L
 from tripmart.plans import models as M
-from tripmart.sources.weather import ingest_weather_files, weather_classify
+from tripmart.sources.weather import weather_classify
 
 
 def ride_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out rides scored by a duration model trained on the other rides."""
     src = sources(spark, source_dir)
     extract = FX.ride_extract(src.rides, src.locks, src.stations, src.subscriptions)
-    rw = FX.ride_weather(extract, weather_classify(ingest_weather_files(src.weather_files)))
+    rw = FX.ride_weather(extract, weather_classify(ingested(spark, source_dir).weather_reports()))
     return M.ride_duration_model(M.ride_features(rw, src.locks))
 
 
 def station_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next-day departures per station forecast from past departures and weather."""
     src = sources(spark, source_dir)
-    classified = weather_classify(ingest_weather_files(src.weather_files))
+    classified = weather_classify(ingested(spark, source_dir).weather_reports())
     return M.station_demand_forecast(M.daily_departures(src.rides, src.locks),
                                      M.daily_weather(classified, src.stations, src.locks))
 

@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import duration_seconds
 from tripmart.functions.geo import distance_km_2dp, point_lat, point_lon
-from tripmart.jobs.context import folder_for, sources, warehouse
+from tripmart.jobs.context import folder_for, ingested, sources, warehouse
 from tripmart.plans import analysis as A
 from tripmart.plans import dimensions as D
 from tripmart.plans import facts as FX
 from tripmart.plans.warehouse import clients_output
 from tripmart.sources.storage import SnapshotStore
-from tripmart.sources.weather import ingest_weather_files as parse_reports
 from tripmart.sources.weather import weather_classify as classify_reports
-from tripmart.sources.weather import weather_quarantine as quarantine_of
 
 # Client whose history and manual correction the inspection jobs show, and the corrected address.
 INSPECTED_CLIENT = 3000000001
@@ -73,19 +71,19 @@ def ride_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weather_classify(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every parsed weather report classified as unpleasant, pleasant or neutral."""
-    return classify_reports(parse_reports(sources(spark, source_dir).weather_files))
+    return classify_reports(ingested(spark, source_dir).weather_reports())
 
 
 def weather_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weather files the ingest cannot use, with the reason."""
-    return quarantine_of(sources(spark, source_dir).weather_files)
+    return ingested(spark, source_dir).appended("weather_quarantine")
 
 
 def ride_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weather key of every extracted ride; 4 when no report matches."""
     src = sources(spark, source_dir)
     extract = FX.ride_extract(src.rides, src.locks, src.stations, src.subscriptions)
-    classified = classify_reports(parse_reports(src.weather_files))
+    classified = classify_reports(ingested(spark, source_dir).weather_reports())
     return FX.ride_weather(extract, classified).select("rideid", "weather_sk")
 
 
@@ -118,7 +116,7 @@ def station_zipcodes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_weather_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parse raw weather files into the stored hourly report table (bad files are quarantined)."""
-    return warehouse(spark, source_dir).weather_reports()
+    return ingested(spark, source_dir).weather_reports()
 
 
 def load_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -35,9 +35,11 @@ def _assess(files: DataFrame) -> DataFrame:
     real_date = report_date.isNotNull() & (F.date_format(report_date, "yyyy-MM-dd") == date_text)
     blank = F.col("body").isNull() | F.col("body").rlike(r"^\s*$")
     parsed = F.from_json("body", WEATHER_BODY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    # The parse is the input of a one-row generator: filters on its result (the quarantine split) cannot be
+    # pushed below a generator, so every body is parsed exactly once.
     df = files.select("path", "body", F.when(matches, F.regexp_extract("path", WEATHER_PATH_PATTERN, 1)).alias("zipcode"),
                       report_date.alias("report_date"), report_hour.alias("report_hour"),
-                      real_date.alias("_real_date"), blank.alias("_blank"), parsed.alias("_doc"))
+                      real_date.alias("_real_date"), blank.alias("_blank"), F.explode(F.array(parsed)).alias("_doc"))
     object_text = F.trim(F.col("body"), F.lit(JSON_SPACE))
     is_object = object_text.startswith("{") & object_text.endswith("}")
     reason = (F.when(~matches | ~F.col("_real_date") | ~F.col("report_hour").between(0, 23), "bad_path")
