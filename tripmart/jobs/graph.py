@@ -21,37 +21,39 @@ _BUILT: set[str] = set()
 
 
 class GraphStore:
-    """Vertex tables per label and the edge table, as snapshots under one folder."""
+    """Vertex tables per label and the edge table, append-only under one folder.
+
+    A merge appends only vertices whose id is not stored yet (so existing
+    vertices keep the properties they were created with) and edges not
+    stored yet; a rerun appends empty parts.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.store = SnapshotStore(spark, root)
 
     def vertices(self, label: str) -> DataFrame:
-        return self.store.read(f"vertex_{label.lower()}")
+        return self.store.read_all(f"vertex_{label.lower()}")
 
     def edges(self) -> DataFrame:
-        return self.store.read("edges")
+        return self.store.read_all("edges")
 
     def merge(self, spark: SparkSession, source_dir: str) -> None:
-        """Merge the sources into the stored graph; a rerun adds nothing.
-
-        Vertices keep the properties they were created with; rides are merged
-        on their id. Fails when a User id is not unique afterwards.
-        """
+        """Merge the sources into the stored graph; fails when a User id is not unique afterwards."""
         src = sources(spark, source_dir)
         rows = G.graph_vertex_rows(src.stations, src.locks, src.vehicles, src.riders, src.rides)
         for label, new in rows.items():
             table = f"vertex_{label.lower()}"
-            existing = self.store.read(table) if self.store.exists(table) else None
-            self.store.write(table, G.merge_vertices(new, existing))
+            existing = self.store.read_all(table)
+            self.store.append(table, G.new_vertices(new, existing))
         users = self.vertices("User")
         repeated = users.groupBy("id").count().where(F.col("count") > 1).limit(1).count()
         if repeated:
             raise ValueError("User vertex ids are not unique")
         edges = G.graph_edge_rows(src.stations, src.locks, src.vehicles, src.riders, src.subscriptions, src.rides)
-        if self.store.exists("edges"):
-            edges = self.store.read("edges").unionByName(edges).distinct()
-        self.store.write("edges", edges)
+        existing = self.store.read_all("edges")
+        if existing is not None:
+            edges = edges.join(existing, ["rel", "src", "dst"], "left_anti")
+        self.store.append("edges", edges)
 
 
 def graph(spark: SparkSession, source_dir: str) -> GraphStore:

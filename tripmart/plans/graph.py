@@ -36,12 +36,18 @@ def pick_one_per_id(rows: DataFrame, id_col: str = "id") -> DataFrame:
             .select(id_col, *[F.col(f"_p.{c}").alias(c) for c in props]))
 
 
-def merge_vertices(new_rows: DataFrame, existing: DataFrame | None) -> DataFrame:
-    """Vertices after merging ``new_rows`` into ``existing``: existing ids keep their properties."""
+def new_vertices(new_rows: DataFrame, existing: DataFrame | None) -> DataFrame:
+    """Vertices of ``new_rows`` to add to ``existing``: one per id not stored yet (existing ids keep theirs)."""
     new_rows = pick_one_per_id(new_rows.where(F.col("id").isNotNull()))
     if existing is None:
         return new_rows
-    return existing.unionByName(new_rows.join(existing.select("id"), "id", "left_anti"))
+    return new_rows.join(existing.select("id"), "id", "left_anti")
+
+
+def merge_vertices(new_rows: DataFrame, existing: DataFrame | None) -> DataFrame:
+    """All vertices after merging ``new_rows`` into ``existing``."""
+    added = new_vertices(new_rows, existing)
+    return added if existing is None else existing.unionByName(added)
 
 
 def _edges(df: DataFrame, rel: str, src: Column, dst: Column) -> DataFrame:

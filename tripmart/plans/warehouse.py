@@ -112,13 +112,22 @@ class Warehouse:
         self.load_dim_locks(src.locks, src.stations)
         self.load_dim_clients(src)
 
-    def assess(self, src: Sources, rides: DataFrame | None = None) -> DataFrame:
-        """Candidate rides (of ``rides``, default all source rides) with keys, measures and reject reason."""
+    def assess(self, src: Sources, rides: DataFrame | None = None,
+               ride_range: tuple[int, int] | None = None) -> DataFrame:
+        """Candidate rides (of ``rides``, default all source rides) with keys, measures and reject reason.
+
+        ``ride_range`` (lowest, highest ride id of ``rides``) limits the
+        already-loaded test to facts in that id range, a filter the fact files'
+        row-group statistics can skip on.
+        """
         rides = src.rides if rides is None else rides
         extract = FX.ride_extract(rides, src.locks, src.stations, src.subscriptions)
         classified = weather_classify(self.weather_reports())
+        loaded = self.appended("fact_rides")
+        if loaded is not None and ride_range is not None:
+            loaded = loaded.where(F.col("ride_sk").between(*ride_range))
         return FX.assess_candidates(extract, self.appended("dim_date"), self.table("dim_weather"), classified,
-                                    self.dim_clients(), self.appended("dim_locks"), self.appended("fact_rides"))
+                                    self.dim_clients(), self.appended("dim_locks"), loaded)
 
     def load_facts(self, src: Sources, rides: DataFrame | None = None) -> None:
         """Append the facts of new valid rides and record the rejected ones with their reason.
