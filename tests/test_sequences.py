@@ -60,3 +60,17 @@ def test_next_in_sequence_matches_brute_force(spark):
         for a, b in zip(seq, seq[1:] + [None]):
             want[a[1]] = b[1] if b else None
     assert got == want
+
+
+def test_previous_and_position_match_brute_force(spark):
+    from tripmart.operators.sequences import position_in_sequence, previous_in_sequence
+    rows = [(k, i, t) for i, (k, t) in enumerate(_made_up_starts())]
+    df = spark.createDataFrame(rows, "k bigint, id bigint, ts timestamp_ntz")
+    order = [F.col("ts"), F.col("id")]
+    prev = {r["id"]: r["previous_id"] for r in previous_in_sequence(df, "k", order, F.to_date("ts"), ["id"]).collect()}
+    pos = {r["id"]: (r["position"], r["length"]) for r in position_in_sequence(df, "k", order, F.to_date("ts")).collect()}
+    for key in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == key), key=lambda r: (r[2], r[1]))
+        for i, r in enumerate(seq):
+            assert prev[r[1]] == (seq[i - 1][1] if i else None)
+            assert pos[r[1]] == (i + 1, len(seq))

@@ -8,16 +8,19 @@ and a new version. Because the result depends only on the set of changes,
 replaying a feed, receiving a change twice or receiving an older change after
 a newer one all give the same dimension.
 
-Everything is a join or a window per entity; no change is applied row by row.
+Everything is a join or a window over (entity, day) partitions stitched at day
+boundaries; no change is applied row by row and no entity is sorted in one task.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.operators.sequences import next_in_sequence, position_in_sequence, previous_in_sequence
+
 
 def _null_safe_differs(cols_a: list[Column], cols_b: list[Column]) -> Column:
     return reduce(lambda acc, c: acc | c, [~a.eqNullSafe(b) for a, b in zip(cols_a, cols_b)])
@@ -43,23 +46,23 @@ def apply_scd2_changes(base: DataFrame, changes: DataFrame, key: str, tracked: l
     current = (active.groupBy(key)
                .agg(F.max_by(F.struct(*tracked), F.col(version_col)).alias("_s"))
                .select(key, *[F.col(f"_s.{c}").alias(c) for c in tracked],
-                       F.lit(None).cast("timestamp_ntz").alias(changed_at), F.lit(0).alias("_seq0")))
+                       F.lit(None).cast("timestamp_ntz").alias(changed_at)))
     feed = (changes.select(key, *tracked, changed_at).distinct()
-            .join(current.select(key), key, "left_semi")
-            .withColumn("_seq0", F.lit(1)))
-    ordered = current.unionByName(feed)
-    w = Window.partitionBy(key).orderBy("_seq0", changed_at, *[F.col(c).asc_nulls_first() for c in tie_break])
-    prev = [F.lag(c).over(w) for c in tracked]
-    flagged = ordered.select("*", _null_safe_differs([F.col(c) for c in tracked], prev).alias("_effective"))
-    effective = flagged.where((F.col("_seq0") == 1) & F.col("_effective")).drop("_seq0", "_effective")
-
-    we = Window.partitionBy(key).orderBy(changed_at, *[F.col(c).asc_nulls_first() for c in tie_break])
-    steps = effective.select(
+            .join(current.select(key), key, "left_semi"))
+    # Changes are ordered per entity by time (the starting state first) in per-day partitions, stitched
+    # across days, so an entity with very many changes is not sorted in one task.
+    order = [F.col(changed_at).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tie_break]]
+    day = F.coalesce(F.to_date(changed_at), F.lit("0001-01-01").cast("date"))
+    with_prev = previous_in_sequence(current.unionByName(feed), key, order, day, tracked)
+    changed = _null_safe_differs([F.col(c) for c in tracked], [F.col(f"previous_{c}") for c in tracked])
+    effective = (with_prev.where(F.col(changed_at).isNotNull() & changed)
+                 .drop(*[f"previous_{c}" for c in tracked]))
+    numbered = position_in_sequence(effective, key, order, F.to_date(changed_at))
+    numbered = next_in_sequence(numbered, key, order, F.to_date(changed_at), [changed_at])
+    steps = numbered.select(
         key, *[F.col(c).alias(f"_new_{c}") for c in tracked],
-        F.to_date(changed_at).alias("_from"),
-        F.lead(F.to_date(changed_at)).over(we).alias("_until"),
-        F.row_number().over(we).alias("_step"),
-        F.count(F.lit(1)).over(Window.partitionBy(key)).alias("_steps"))
+        F.to_date(changed_at).alias("_from"), F.to_date(f"next_{changed_at}").alias("_until"),
+        F.col("position").alias("_step"), F.col("length").alias("_steps"))
     first_change = steps.where(F.col("_step") == 1).select(key, F.col("_from").alias("_first"))
 
     touched = active.join(first_change, key)

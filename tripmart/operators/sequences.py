@@ -16,25 +16,59 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def next_in_sequence(df: DataFrame, key: str, order: list[Column], bucket: Column, cols: list[str]) -> DataFrame:
-    """Add ``next_<col>``: the values of the next row of the same ``key`` under ``order``.
+def neighbour_in_sequence(df: DataFrame, key: str, order: list[Column], bucket: Column, cols: list[str],
+                          direction: str = "next") -> DataFrame:
+    """Add ``<direction>_<col>``: the values of the next (or previous) row of the same ``key`` under ``order``.
 
     ``order`` must be a total order within a key, and ``bucket`` must not
-    decrease along it (NULL buckets sort last). The last row of a key gets NULLs.
+    decrease along it (NULL buckets sort last). Rows without such a neighbour
+    get NULLs.
     """
+    ahead = direction == "next"
+    shift = F.lead if ahead else F.lag
     b = df.withColumn("_b", bucket)
     w_local = Window.partitionBy(key, "_b").orderBy(*order)
-    local = b.select("*", F.lead(F.lit(True)).over(w_local).isNull().alias("_last"),
-                     *[F.lead(c).over(w_local).alias(f"_n_{c}") for c in cols])
-    # The first row of every (key, bucket): the row with no predecessor inside its bucket.
-    firsts = (b.select(key, "_b", F.lag(F.lit(True)).over(w_local).isNull().alias("_first"), *cols)
-              .where(F.col("_first")).drop("_first"))
+    local = b.select("*", shift(F.lit(True)).over(w_local).isNull().alias("_edge"),
+                     *[shift(c).over(w_local).alias(f"_n_{c}") for c in cols])
+    # The row at the far edge of each (key, bucket) in the other direction: the one the neighbouring bucket needs.
+    other = F.lag if ahead else F.lead
+    edges = (b.select(key, "_b", other(F.lit(True)).over(w_local).isNull().alias("_keep"), *cols)
+             .where(F.col("_keep")).drop("_keep"))
     w_buckets = Window.partitionBy(key).orderBy(F.col("_b").asc_nulls_last())
-    following = firsts.select(key, "_b", *[F.lead(c).over(w_buckets).alias(f"_f_{c}") for c in cols])
-    out = local.join(following, [key, "_b"], "left")
+    across = edges.select(key, "_b", *[shift(c).over(w_buckets).alias(f"_f_{c}") for c in cols])
+    out = local.join(across, [key, "_b"], "left")
     for c in cols:
-        out = out.withColumn(f"next_{c}", F.when(F.col("_last"), F.col(f"_f_{c}")).otherwise(F.col(f"_n_{c}")))
-    return out.drop("_b", "_last", *[f"_n_{c}" for c in cols], *[f"_f_{c}" for c in cols])
+        out = out.withColumn(f"{direction}_{c}", F.when(F.col("_edge"), F.col(f"_f_{c}")).otherwise(F.col(f"_n_{c}")))
+    return out.drop("_b", "_edge", *[f"_n_{c}" for c in cols], *[f"_f_{c}" for c in cols])
+
+
+def next_in_sequence(df: DataFrame, key: str, order: list[Column], bucket: Column, cols: list[str]) -> DataFrame:
+    """Add ``next_<col>``: the values of the next row of the same ``key`` (NULL for the last)."""
+    return neighbour_in_sequence(df, key, order, bucket, cols, "next")
+
+
+def previous_in_sequence(df: DataFrame, key: str, order: list[Column], bucket: Column, cols: list[str]) -> DataFrame:
+    """Add ``previous_<col>``: the values of the previous row of the same ``key`` (NULL for the first)."""
+    return neighbour_in_sequence(df, key, order, bucket, cols, "previous")
+
+
+def position_in_sequence(df: DataFrame, key: str, order: list[Column], bucket: Column) -> DataFrame:
+    """Add ``position`` (1, 2, ... along ``order`` within ``key``) and ``length`` (rows of the key).
+
+    Positions are numbered inside each (key, bucket) and shifted by the row
+    counts of the key's earlier buckets.
+    """
+    b = df.withColumn("_b", bucket)
+    local = b.withColumn("_rn", F.row_number().over(Window.partitionBy(key, "_b").orderBy(*order)))
+    sizes = b.groupBy(key, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    w_buckets = Window.partitionBy(key).orderBy(F.col("_b").asc_nulls_last())
+    offsets = sizes.select(key, "_b",
+                           F.coalesce(F.sum("_n").over(w_buckets.rowsBetween(Window.unboundedPreceding, -1)),
+                                      F.lit(0)).alias("_off"),
+                           F.sum("_n").over(Window.partitionBy(key)).alias("length"))
+    return (local.join(offsets, [key, "_b"])
+            .withColumn("position", (F.col("_off") + F.col("_rn")).cast("int"))
+            .drop("_b", "_rn", "_off"))
 
 
 def session_starts(df: DataFrame, key: str, ts: str, gap_seconds: int, bucket: Column | None = None) -> DataFrame:
