@@ -23,6 +23,10 @@ def export_folder(spark: SparkSession, source_dir: str) -> str:
     return folder_for(spark, "documents", source_dir) + "/rides"
 
 
+def collection_folder(spark: SparkSession, source_dir: str) -> str:
+    return folder_for(spark, "documents", source_dir) + "/collection"
+
+
 def export_documents(spark: SparkSession, source_dir: str, path: str) -> None:
     """Write the ride documents as JSON Lines, one folder per part, keeping NULL fields."""
     src = sources(spark, source_dir)
@@ -31,13 +35,26 @@ def export_documents(spark: SparkSession, source_dir: str, path: str) -> None:
      .option("compression", "gzip").json(path))
 
 
+def import_documents(spark: SparkSession, export_path: str, path: str) -> None:
+    """Import exported JSON documents into a columnar collection, one folder per part.
+
+    The JSON is read with the declared document schema, so timestamps arrive
+    typed; queries on the collection then read only the nested fields they
+    use and only the parts they filter on.
+    """
+    docs = spark.read.schema(RIDE_DOCUMENT_SCHEMA).json(export_path)
+    docs.write.mode("overwrite").partitionBy("part").parquet(path)
+
+
 def collection(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The exported documents read back with their declared schema, with the ``part`` of each file."""
-    path = export_folder(spark, source_dir)
+    """The imported ride documents with the ``part`` they were exported in."""
+    export, path = export_folder(spark, source_dir), collection_folder(spark, source_dir)
     with _LOCK:
+        if not path_exists(spark, export + "/_SUCCESS"):
+            export_documents(spark, source_dir, export)
         if not path_exists(spark, path + "/_SUCCESS"):
-            export_documents(spark, source_dir, path)
-    return (spark.read.schema(RIDE_DOCUMENT_SCHEMA).json(path)
+            import_documents(spark, export, path)
+    return (spark.read.parquet(path)
             .select(F.col("part").cast("int").alias("part"), *RIDE_DOCUMENT_SCHEMA.fieldNames()))
 
 
@@ -48,9 +65,8 @@ def export_ride_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def docs_in_time_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first ten documents starting in a half-open time range (each ride once)."""
-    docs = collection(spark, source_dir).drop("part", "vehicle_info").dropDuplicates(["rideid"])
-    return N.docs_in_time_range(docs, RANGE_START, RANGE_END).select(
-        "rideid", "starttime", "endtime", "startpoint", "endpoint")
+    docs = collection(spark, source_dir).select("rideid", "starttime", "endtime", "startpoint", "endpoint")
+    return N.docs_in_time_range(docs, RANGE_START, RANGE_END, distinct_rides=True)
 
 
 def docs_by_bike_type(spark: SparkSession, source_dir: str) -> DataFrame:

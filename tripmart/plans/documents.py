@@ -57,11 +57,18 @@ def split_by_date_ranges(docs: DataFrame, parts=None, disjoint: bool = False) ->
     return docs.select(F.explode(matching).alias("part"), *docs.columns)
 
 
-def docs_in_time_range(docs: DataFrame, start: str, end: str, limit: int = 10) -> DataFrame:
-    """The first ``limit`` documents with ``start <= starttime < end`` (ties by ride id)."""
+def docs_in_time_range(docs: DataFrame, start: str, end: str, limit: int = 10,
+                       distinct_rides: bool = False) -> DataFrame:
+    """The first ``limit`` documents with ``start <= starttime < end`` (ties by ride id).
+
+    ``distinct_rides`` keeps a ride exported in two parts once; the range
+    filter runs first, so only the matching documents are deduplicated.
+    """
     lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
-    return (docs.where((F.col("starttime") >= lo) & (F.col("starttime") < hi))
-            .orderBy("starttime", "rideid").limit(limit))
+    hits = docs.where((F.col("starttime") >= lo) & (F.col("starttime") < hi))
+    if distinct_rides:
+        hits = hits.dropDuplicates(["rideid"])
+    return hits.orderBy("starttime", "rideid").limit(limit)
 
 
 def has_bike_type(description: str):
