@@ -21,6 +21,7 @@ from tripmart.operators.keys import assign_surrogate_keys, max_key
 from tripmart.operators.scd import apply_scd2_changes
 from tripmart.plans import dimensions as D
 from tripmart.plans import facts as FX
+from tripmart.sources.schemas import STAR_SCHEMAS
 from tripmart.sources.storage import SnapshotStore
 from tripmart.sources.tables import Sources
 from tripmart.sources.weather import assess_weather_files, quarantine_of, reports_of, weather_classify
@@ -67,6 +68,12 @@ class Warehouse:
 
     # ------------------------------------------------------------ loads
 
+    def create_star_schema(self) -> None:
+        """Write the five star-schema tables empty, with their declared types, where none exists yet."""
+        for name, schema in STAR_SCHEMAS.items():
+            if not self.store.exists(name):
+                self.store.write(name, self.spark.createDataFrame([], schema))
+
     def load_weather(self, files: DataFrame) -> None:
         """Ingest weather files not ingested or quarantined before."""
         seen_reports, seen_bad = self.appended("weather_reports"), self.appended("weather_quarantine")

@@ -62,3 +62,29 @@ RIDE_DOCUMENT_SCHEMA = T.StructType([
     T.StructField("starttime", _TS), T.StructField("endtime", _TS),
     T.StructField("vehicle_info", T.ArrayType(VEHICLE_DOC)),
 ])
+
+
+# The star schema's tables, with their declared types (lengths are checked by the constraint check).
+STAR_SCHEMAS = {
+    "dim_date": T.StructType([T.StructField("date_sk", _L, False), T.StructField("date", _D),
+                              *[T.StructField(c, T.ShortType(), False) for c in ("day_of_month", "month", "year",
+                                                                                  "day_of_week", "day_of_year")],
+                              T.StructField("weekday", _S), T.StructField("month_name", _S),
+                              T.StructField("quarter", T.ShortType(), False)]),
+    "dim_weather": T.StructType([T.StructField("weather_sk", _L, False), T.StructField("weather_type", _S),
+                                 T.StructField("weather_description", _S)]),
+    "dim_clients": T.StructType([T.StructField("client_sk", _L, False), T.StructField("clientid", _L, False),
+                                 T.StructField("name", _S), T.StructField("email", _S), T.StructField("address", _S),
+                                 T.StructField("country_code", _S), T.StructField("subscription_type", _S),
+                                 T.StructField("scd_start", _D, False), T.StructField("scd_end", _D),
+                                 T.StructField("scd_version", _I, False), T.StructField("scd_active", T.BooleanType(), False),
+                                 T.StructField("last_ride_date", _D)]),
+    "dim_locks": T.StructType([T.StructField("lock_sk", _L, False), T.StructField("lockid", _L),
+                               T.StructField("station_lock_nr", _I), T.StructField("station_address", _S),
+                               T.StructField("station_zipcode", _S), T.StructField("station_district", _S),
+                               T.StructField("station_coordinates", _S), T.StructField("station_type", _S)]),
+    "fact_rides": T.StructType([*[T.StructField(c, _L, False) for c in ("ride_sk", "date_sk", "weather_sk", "client_sk",
+                                                                          "start_lock_sk", "end_lock_sk")],
+                                T.StructField("duration", T.DayTimeIntervalType(0, 3), False),
+                                T.StructField("distance", T.DecimalType(10, 2))]),
+}
