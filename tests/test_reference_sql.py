@@ -41,6 +41,7 @@ JOBS = {
     "station_od_matrix": analytics.station_od_matrix, "vehicles_due_maintenance": analytics.vehicles_due_maintenance,
     "rides_by_weekday_hour": analytics.rides_by_weekday_hour, "layout_distribution": analytics.layout_distribution,
     "vehicle_trajectory_chains": analytics.vehicle_trajectory_chains,
+    "client_version_changes_by_month": warehouse.client_version_changes_by_month,
 }
 
 

@@ -163,6 +163,11 @@ def client_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.client_history(warehouse(spark, source_dir).dim_clients(), INSPECTED_CLIENT)
 
 
+def client_version_changes_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Client versions opened and closed per month after the address changes."""
+    return A.client_version_changes_by_month(warehouse(spark, source_dir).dim_clients())
+
+
 def client_update_in_place(spark: SparkSession, source_dir: str) -> DataFrame:
     """Correct one client's active address in place and store the corrected snapshot separately."""
     dim = warehouse(spark, source_dir).dim_clients(initial=True)

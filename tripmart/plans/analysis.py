@@ -206,3 +206,23 @@ def rides_from_zipcode_on_day(rides: DataFrame, locks: DataFrame, stations: Data
 
 def station_zipcodes(stations: DataFrame) -> DataFrame:
     return stations.select("zipcode").distinct().orderBy("zipcode")
+
+
+def client_version_changes_by_month(dim_clients: DataFrame) -> DataFrame:
+    """Per calendar month: client versions opened (version 2 and later, by start) and closed (by end).
+
+    A monitor of the address-change feed: a month with many closed versions
+    but few opened ones, or a sudden peak, points at a feed problem. One row
+    per month (``yyyy-MM``) with any opened or closed version; ``clients_changed``
+    counts distinct clients with a version opened that month.
+    """
+    opened = (dim_clients.where(F.col("scd_version") > 1)
+              .select(F.date_format("scd_start", "yyyy-MM").alias("month"), "clientid",
+                      F.lit(1).alias("o"), F.lit(0).alias("c")))
+    closed = (dim_clients.where(~F.col("scd_active") & F.col("scd_end").isNotNull())
+              .select(F.date_format("scd_end", "yyyy-MM").alias("month"), F.lit(None).cast("bigint").alias("clientid"),
+                      F.lit(0).alias("o"), F.lit(1).alias("c")))
+    return (opened.unionByName(closed).groupBy("month")
+            .agg(F.sum("o").cast("bigint").alias("versions_opened"), F.sum("c").cast("bigint").alias("versions_closed"),
+                 F.count_distinct("clientid").alias("clients_changed"))
+            .orderBy("month"))

@@ -1,0 +1,8 @@
+-- {weather_reports} {warehouse_facts} {client_versions}
+SELECT month, CAST(sum(o) AS BIGINT) AS versions_opened, CAST(sum(c) AS BIGINT) AS versions_closed,
+       count(DISTINCT clientid) AS clients_changed
+FROM (SELECT strftime(scd_start, '%Y-%m') AS month, clientid, 1 AS o, 0 AS c FROM dim WHERE scd_version > 1
+      UNION ALL
+      SELECT strftime(scd_end, '%Y-%m') AS month, NULL AS clientid, 0 AS o, 1 AS c FROM dim
+      WHERE NOT scd_active AND scd_end IS NOT NULL) q
+GROUP BY month
