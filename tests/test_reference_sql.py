@@ -42,6 +42,7 @@ JOBS = {
     "rides_by_weekday_hour": analytics.rides_by_weekday_hour, "layout_distribution": analytics.layout_distribution,
     "vehicle_trajectory_chains": analytics.vehicle_trajectory_chains,
     "client_version_changes_by_month": warehouse.client_version_changes_by_month,
+    "build_ride_graph": graph.build_ride_graph, "graph_vertices": graph.graph_vertices,
 }
 
 
