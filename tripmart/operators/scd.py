@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,14 +56,16 @@ def apply_scd2_changes(base: DataFrame, changes: DataFrame, key: str, tracked: l
     day = F.coalesce(F.to_date(changed_at), F.lit("0001-01-01").cast("date"))
     with_prev = previous_in_sequence(current.unionByName(feed), key, order, day, tracked)
     changed = _null_safe_differs([F.col(c) for c in tracked], [F.col(f"previous_{c}") for c in tracked])
+    # Effective changes are at most the feed's size; persisting them keeps the three sequence passes below
+    # from re-reading and re-ordering the feed each time.
     effective = (with_prev.where(F.col(changed_at).isNotNull() & changed)
-                 .drop(*[f"previous_{c}" for c in tracked]))
+                 .drop(*[f"previous_{c}" for c in tracked])).persist(StorageLevel.MEMORY_AND_DISK)
     numbered = position_in_sequence(effective, key, order, F.to_date(changed_at))
     numbered = next_in_sequence(numbered, key, order, F.to_date(changed_at), [changed_at])
     steps = numbered.select(
         key, *[F.col(c).alias(f"_new_{c}") for c in tracked],
         F.to_date(changed_at).alias("_from"), F.to_date(f"next_{changed_at}").alias("_until"),
-        F.col("position").alias("_step"), F.col("length").alias("_steps"))
+        F.col("position").alias("_step"), F.col("length").alias("_steps")).persist(StorageLevel.MEMORY_AND_DISK)
     first_change = steps.where(F.col("_step") == 1).select(key, F.col("_from").alias("_first"))
 
     touched = active.join(first_change, key)
