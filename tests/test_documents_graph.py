@@ -80,3 +80,20 @@ def test_documents_written_per_part(spark, sf0001):
     parts = [p for p in list_children(spark, documents.export_folder(spark, sf0001)) if p.startswith("part=")]
     assert parts and all(p in {"part=1", "part=2", "part=3"} for p in parts)
 
+
+
+def test_normalize_timestamps_casts_strings_only(spark):
+    docs = spark.createDataFrame([("2020-01-01T10:00:00", dt.datetime(2020, 1, 1, 11))],
+                                 "starttime string, endtime timestamp_ntz")
+    out = N.normalize_timestamps(docs, ["starttime", "endtime"])
+    assert dict(out.dtypes) == {"starttime": "timestamp_ntz", "endtime": "timestamp_ntz"}
+    assert out.first()["starttime"] == dt.datetime(2020, 1, 1, 10)
+
+
+def test_command_line_runner_writes_a_job_result(spark, sf0001):
+    import tempfile
+    from tripmart.run import find_job, main
+    assert find_job("rides_by_weekday").__name__ == "rides_by_weekday"
+    out = tempfile.mkdtemp(prefix="run-") + "/out"
+    main(["station_zipcodes", sf0001, out])
+    assert spark.read.parquet(out).count() > 0

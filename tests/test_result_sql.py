@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as the SQL at sf0.01 (order-insensitive)."""
+"""Every job with result SQL returns the same rows as the SQL at sf0.01 (order-insensitive)."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import duckdb_over, spark_vs_sql
 from tripmart.jobs import analytics, documents, graph, warehouse
-from tripmart.plans.reference_sql import reference_sql
+from tripmart.plans.result_sql import result_sql
 
 JOBS = {
     "ride_time_bounds": warehouse.ride_time_bounds, "station_zipcodes": warehouse.station_zipcodes,
@@ -46,8 +46,8 @@ JOBS = {
 }
 
 
-def test_every_reference_sql_has_a_job():
-    assert set(reference_sql()) <= set(JOBS)
+def test_every_result_sql_has_a_job():
+    assert set(result_sql()) <= set(JOBS)
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +55,7 @@ def con(sf001):
     return duckdb_over(sf001)
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_job_matches_reference_sql(spark, sf001, con, name):
-    missing, extra = spark_vs_sql(JOBS[name](spark, sf001), con, reference_sql()[name])
+@pytest.mark.parametrize("name", sorted(result_sql()))
+def test_job_matches_result_sql(spark, sf001, con, name):
+    missing, extra = spark_vs_sql(JOBS[name](spark, sf001), con, result_sql()[name])
     assert not missing and not extra, (name, list(missing.items())[:3], list(extra.items())[:3])

@@ -11,7 +11,7 @@ from tripmart.jobs.context import folder_for, sources
 from tripmart.plans import graph as G
 from tripmart.sources.storage import SnapshotStore
 
-# Query arguments: start station and time-of-day window (seconds since midnight), and the idle reference time.
+# Query arguments: start station and time-of-day window (seconds since midnight), and the time idle periods are measured to.
 DESTINATION_STATION = "1"
 WINDOW_FROM, WINDOW_TO = 8 * 3600, 9 * 3600
 IDLE_AS_OF = "2023-11-15 12:00:00"

@@ -121,10 +121,6 @@ def duration_percentiles_by_weekday(rides: DataFrame) -> DataFrame:
     return pct.join(mx, "weekday").select("weekday", "rides", "median_seconds", "p90_seconds", "max_seconds")
 
 
-UNFINISHED_PROBLEMS = ["no_end_time", "reversed", "no_end_lock", "unknown_end_lock", "no_start_lock",
-                       "unknown_start_lock"]
-
-
 def unfinished_rides(rides: DataFrame, locks: DataFrame) -> DataFrame:
     """Rides with a problem, named by the first that applies."""
     known = lookup(locks.where(F.col("lockid").isNotNull()).select("lockid").distinct())

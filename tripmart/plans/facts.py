@@ -25,8 +25,6 @@ from tripmart.sources.weather import UNKNOWN_WEATHER_SK
 FACT_COLUMNS = ["ride_sk", "date_sk", "weather_sk", "client_sk", "start_lock_sk", "end_lock_sk", "duration",
                 "distance"]
 
-REJECT_REASONS = ["already_loaded", "reversed_times", "no_date", "no_weather", "no_client", "no_lock"]
-
 
 def ride_extract(rides: DataFrame, locks: DataFrame, stations: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Rides the fact load considers: both times set, a start lock at a known station, a known subscription.

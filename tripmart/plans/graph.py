@@ -44,11 +44,6 @@ def new_vertices(new_rows: DataFrame, existing: DataFrame | None) -> DataFrame:
     return new_rows.join(existing.select("id"), "id", "left_anti")
 
 
-def merge_vertices(new_rows: DataFrame, existing: DataFrame | None) -> DataFrame:
-    """All vertices after merging ``new_rows`` into ``existing``."""
-    added = new_vertices(new_rows, existing)
-    return added if existing is None else existing.unionByName(added)
-
 
 def _edges(df: DataFrame, rel: str, src: Column, dst: Column) -> DataFrame:
     return df.select(F.lit(rel).alias("rel"), src.alias("src"), dst.alias("dst"))

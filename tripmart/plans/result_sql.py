@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what a job returns, over the source tables as views.
+"""Result SQL (DuckDB dialect) stating what a job returns, over the source tables as views.
 
 Each ``sql/<job>.sql`` file holds the final query of one job. Its first line
 may name shared prefixes, ``-- {prefix} ...``, kept in ``sql/_<prefix>.sql``
@@ -37,6 +37,6 @@ def sql_for(job: str) -> str:
     return f"WITH {ctes}\n{body}"
 
 
-def reference_sql() -> dict[str, str]:
-    """Reference SQL of every job that has one, by job name."""
+def result_sql() -> dict[str, str]:
+    """Result SQL of every job that has one, by job name."""
     return {p.stem: sql_for(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.startswith("_")}

@@ -22,7 +22,6 @@ WEATHER_PATH_PATTERN = r"^weather/([0-9]+)_([0-9]{4}-[0-9]{2}-[0-9]{2})_([0-9]{2
 # White space JSON allows around values.
 JSON_SPACE = " \t\n\r"
 
-REPORT_COLUMNS = ["zipcode", "report_date", "report_hour", "main_condition", "temp_kelvin", "has_rain", "path"]
 
 
 def _assess(files: DataFrame) -> DataFrame:
