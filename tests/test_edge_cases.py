@@ -115,3 +115,33 @@ def test_weather_quarantine(spark, hand):
 def test_destination_districts_excludes_same_lock(spark, hand):
     got = rows(graph.destination_districts(spark, hand), "district", "rides")
     assert got == [("OOST", 1)]
+
+
+def test_source_address_change_versions_client_on_rerun(spark):
+    import os
+    from tests.handmade import RIDERS, write_sources
+    from tripmart.plans.warehouse import Warehouse
+    from tripmart.sources.schemas import SOURCE_SCHEMAS
+    folder = write_sources(spark, tempfile.mkdtemp(prefix="run-"))
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-"))
+    wh.load_dim_clients(Sources(spark, folder))
+    # Made-up move of rider 2 in the rider table itself.
+    moved = [r if r[0] != 2 else (2, r[1], r[2], "Verhuisd", "5", "2600", "Berchem", "BE") for r in RIDERS]
+    later = tempfile.mkdtemp(prefix="run-")
+    for name in os.listdir(folder):
+        if name != "riders.parquet":
+            os.symlink(os.path.join(folder, name), os.path.join(later, name))
+    spark.createDataFrame(moved, SOURCE_SCHEMAS["riders"]).coalesce(1).write.parquet(
+        os.path.join(later, "riders.parquet"))
+    folder = later
+    wh.load_dim_clients(Sources(spark, folder), as_of=dt.date(2023, 2, 1))
+    dim = wh.dim_clients()
+    got = rows(dim.where(F.col("clientid") == 2), "subscription_type", "scd_version", "scd_end", "scd_active")
+    assert got == [("1", 1, dt.date(2023, 2, 1), False), ("1", 2, dt.date(2040, 1, 1), True),
+                   ("2", 1, dt.date(2023, 2, 1), False), ("2", 2, dt.date(2040, 1, 1), True)]
+    assert rows(dim.where(F.col("clientid") == 1), "scd_version") == [(1,)]
+    assert dim.count() == dim.select("client_sk").distinct().count() == 6
+    # Loading again with the same sources adds nothing.
+    wh.load_dim_clients(Sources(spark, folder), as_of=dt.date(2023, 3, 1))
+    assert wh.dim_clients().count() == 6
+

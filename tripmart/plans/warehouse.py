@@ -101,17 +101,39 @@ class Warehouse:
         cleansed = D.lock_cleanse(D.lock_extract(locks, stations))
         self.store.append("dim_locks", D.dim_locks_additions(cleansed, existing, start))
 
-    def load_dim_clients(self, src: Sources) -> None:
+    def load_dim_clients(self, src: Sources, as_of=None) -> None:
+        """Add version-1 rows for new (client, subscription type) pairs and write the next snapshot.
+
+        With ``as_of`` (a date), a rerun also versions clients whose address or
+        country code in the rider table differs (null-safely) from their
+        active rows: those rows are closed on ``as_of`` and new versions added.
+        Without it, existing rows are left as they are.
+        """
         existing = self.store.read("dim_clients") if self.store.exists("dim_clients") else None
         start = max_key(existing, "client_sk") if existing is not None else 0
         candidates = D.initial_client_versions(D.client_extract(src.riders, src.subscriptions),
                                                D.client_first_ride(src.rides, src.subscriptions))
         additions = D.dim_clients_additions(candidates, existing, start)
         snapshot = additions if existing is None else existing.unionByName(additions)
+        if existing is not None and as_of is not None:
+            changes = (candidates.select("clientid", "address", "country_code",
+                                         F.lit(as_of).cast("date").cast("timestamp_ntz").alias("changed_at"))
+                       .dropDuplicates(["clientid", "address", "country_code"]))
+            snapshot = self._with_new_keys(apply_scd2_changes(
+                snapshot.persist(StorageLevel.MEMORY_AND_DISK), changes, "clientid", ["address", "country_code"],
+                "changed_at", D.SCD_OPEN_END, surrogate_key="client_sk"))
         self.store.write("dim_clients", snapshot)
         if self.initial_clients_version is None:
             self.initial_clients_version = self.store.last_version
 
+    def _with_new_keys(self, applied: DataFrame) -> DataFrame:
+        """Number the rows an SCD2 application added (NULL key) after the largest existing key."""
+        applied = applied.persist(StorageLevel.MEMORY_AND_DISK)
+        kept = applied.where(F.col("client_sk").isNotNull())
+        new = assign_surrogate_keys(applied.where(F.col("client_sk").isNull()).drop("client_sk"), "client_sk",
+                                    D.client_order(), max_key(kept, "client_sk")).select(*kept.columns)
+        return kept.unionByName(new)
+
     def load_dimensions(self, src: Sources) -> None:
         self.load_weather(src.weather_files)
         self.load_dim_weather()
@@ -162,14 +184,7 @@ class Warehouse:
                               "country_code", "changed_at")
         applied = apply_scd2_changes(base, feed, "clientid", ["address", "country_code"], "changed_at",
                                      D.SCD_OPEN_END, surrogate_key="client_sk")
-        applied = applied.persist(StorageLevel.MEMORY_AND_DISK)
-        kept = applied.where(F.col("client_sk").isNotNull())
-        start = max_key(base, "client_sk")
-        new = assign_surrogate_keys(applied.where(F.col("client_sk").isNull()).drop("client_sk"), "client_sk",
-                                    D.client_order(), start).select(*kept.columns)
-        out = self.store.write("dim_clients", kept.unionByName(new))
-        applied.unpersist()
-        return out
+        return self.store.write("dim_clients", self._with_new_keys(applied))
 
 
 def clients_output(dim: DataFrame) -> DataFrame:
