@@ -8,6 +8,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lookup tables bounded by the calendar span (hourly weather reports: zipcodes x hours) reach ~10 MB per
+    # four years; a 64 MB limit keeps them broadcast instead of shuffling every ride to join them.
+    "spark.sql.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
