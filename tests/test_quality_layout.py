@@ -119,7 +119,8 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("job", [warehouse.lock_usage, warehouse.ride_client_asof, graph.idle_vehicles,
                                  warehouse.load_fact_rides, warehouse.rides_by_residence_city,
                                  analytics.station_od_matrix, analytics.rider_sessions, documents.docs_by_bike_type,
-                                 analytics.layout_distribution, analytics.approx_top_start_locks])
+                                 analytics.layout_distribution, analytics.approx_top_start_locks,
+                                 warehouse.distance_in_period])
 def test_plans_have_no_python_udf_or_nested_loop(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):

@@ -63,20 +63,20 @@ def distance_by_month(star: Star) -> DataFrame:
 def distance_in_period(star: Star, periods=None) -> DataFrame:
     """Total distance per inclusive date period; NULL when the period has no distance.
 
-    The periods are turned into date-key ranges through the calendar, so the
-    filter on the fact is a range on its date key, which the date-clustered
-    fact files can skip on.
+    The periods are parameters, so each calendar day is labelled with the
+    periods it falls in by plain expressions; the fact joins that small
+    labelled calendar on its date key (an equi-join, broadcast), and the
+    totals are joined back to the periods so an empty period still appears.
     """
     periods = periods or DEFAULT_PERIODS
     spark = star.fact.sparkSession
-    p = spark.createDataFrame(periods, "period_start date, period_end date")
-    keyed = (p.join(star.dim_date.select("date_sk", "date"),
-                    F.col("date").between(F.col("period_start"), F.col("period_end")), "left")
-             .groupBy("period_start", "period_end")
-             .agg(F.min("date_sk").alias("lo"), F.max("date_sk").alias("hi")))
-    totals = (star.fact.join(F.broadcast(keyed), F.col("date_sk").between(F.col("lo"), F.col("hi")))
+    labels = F.array(*[F.when(F.col("date").between(F.lit(lo), F.lit(hi)), F.lit(lo)) for lo, hi in periods])
+    days = (star.dim_date.select("date_sk", F.explode(labels).alias("period_start"))
+            .where(F.col("period_start").isNotNull()))
+    totals = (star.fact.join(lookup(days, known_small=True), "date_sk")
               .groupBy("period_start").agg(F.sum("distance").alias("total_distance")))
-    return (keyed.join(totals, "period_start", "left")
+    p = spark.createDataFrame(periods, "period_start date, period_end date")
+    return (p.join(totals, "period_start", "left")
             .select("period_start", "period_end", "total_distance").orderBy("period_start"))
 
 
