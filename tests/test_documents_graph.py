@@ -77,7 +77,8 @@ def test_idle_time_parts_follow_calendar_months(spark):
 def test_documents_written_per_part(spark, sf0001):
     from tripmart.sources.storage import list_children
     documents.collection(spark, sf0001)
-    parts = [p for p in list_children(spark, documents.export_folder(spark, sf0001)) if p.startswith("part=")]
+    export = documents.document_store(spark, sf0001).current_path("export")
+    parts = [p for p in list_children(spark, export) if p.startswith("part=")]
     assert parts and all(p in {"part=1", "part=2", "part=3"} for p in parts)
 
 

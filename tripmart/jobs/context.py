@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 from tripmart.plans.warehouse import Warehouse
 from tripmart.session import storage_root
+from tripmart.sources.storage import list_children
 from tripmart.sources.tables import Sources
 
 _LOCK = threading.Lock()
@@ -27,6 +28,13 @@ def folder_for(spark: SparkSession, kind: str, source_dir: str) -> str:
     return f"{storage_root(spark)}/{kind}/{tag}"
 
 
+def fresh_folder(spark: SparkSession, root: str, name: str) -> str:
+    """A folder ``<root>/<name>-<n>`` that does not exist yet."""
+    taken = [int(c.rsplit("-", 1)[1]) for c in list_children(spark, root)
+             if c.startswith(f"{name}-") and c.rsplit("-", 1)[1].isdigit()]
+    return f"{root}/{name}-{max(taken, default=0) + 1:04d}"
+
+
 def sources(spark: SparkSession, source_dir: str) -> Sources:
     return Sources(spark, source_dir)
 

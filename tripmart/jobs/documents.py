@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripmart.jobs.context import folder_for, sources
 from tripmart.plans import documents as N
 from tripmart.sources.schemas import RIDE_DOCUMENT_SCHEMA
-from tripmart.sources.storage import path_exists
+from tripmart.sources.storage import SnapshotStore
 
 # Time range and bike type the document queries look for.
 RANGE_START, RANGE_END = "2020-01-01 00:00:00", "2020-01-23 00:00:00"
@@ -19,23 +19,20 @@ BIKE_TYPE = "E-bike"
 _LOCK = threading.Lock()
 
 
-def export_folder(spark: SparkSession, source_dir: str) -> str:
-    return folder_for(spark, "documents", source_dir) + "/rides"
+def document_store(spark: SparkSession, source_dir: str) -> SnapshotStore:
+    return SnapshotStore(spark, folder_for(spark, "documents", source_dir))
 
 
-def collection_folder(spark: SparkSession, source_dir: str) -> str:
-    return folder_for(spark, "documents", source_dir) + "/collection"
-
-
-def export_documents(spark: SparkSession, source_dir: str, path: str) -> None:
-    """Write the ride documents as JSON Lines, one folder per part, keeping NULL fields."""
+def export_documents(spark: SparkSession, source_dir: str, store: SnapshotStore) -> str:
+    """Write the ride documents as JSON Lines, one folder per part, keeping NULL fields; returns the folder."""
     src = sources(spark, source_dir)
     docs = N.split_by_date_ranges(N.ride_documents(src.rides, src.vehicles, src.bikelots, src.bike_types))
-    (docs.write.mode("overwrite").partitionBy("part").option("ignoreNullFields", "false")
-     .option("compression", "gzip").json(path))
+    store.write("export", docs, partition_by=["part"], fmt="json",
+                options={"ignoreNullFields": "false", "compression": "gzip"})
+    return store.current_path("export")
 
 
-def import_documents(spark: SparkSession, export_path: str, path: str) -> None:
+def import_documents(spark: SparkSession, export_path: str, store: SnapshotStore) -> DataFrame:
     """Import exported JSON documents into a columnar collection, one folder per part.
 
     The JSON is read with the declared document schema, so timestamps arrive
@@ -43,18 +40,17 @@ def import_documents(spark: SparkSession, export_path: str, path: str) -> None:
     use and only the parts they filter on.
     """
     docs = spark.read.schema(RIDE_DOCUMENT_SCHEMA).json(export_path)
-    docs.write.mode("overwrite").partitionBy("part").parquet(path)
+    return store.write("collection", docs, partition_by=["part"])
 
 
 def collection(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The imported ride documents with the ``part`` they were exported in."""
-    export, path = export_folder(spark, source_dir), collection_folder(spark, source_dir)
+    """The imported ride documents with the ``part`` they were exported in (exported and imported once)."""
+    store = document_store(spark, source_dir)
     with _LOCK:
-        if not path_exists(spark, export + "/_SUCCESS"):
-            export_documents(spark, source_dir, export)
-        if not path_exists(spark, path + "/_SUCCESS"):
-            import_documents(spark, export, path)
-    return (spark.read.parquet(path)
+        if not store.exists("collection"):
+            export = store.current_path("export") or export_documents(spark, source_dir, store)
+            import_documents(spark, export, store)
+    return (store.read("collection")
             .select(F.col("part").cast("int").alias("part"), *RIDE_DOCUMENT_SCHEMA.fieldNames()))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.jobs.context import folder_for, ingested, sources
+from tripmart.jobs.context import folder_for, fresh_folder, ingested, sources
 from tripmart.plans import facts as FX
 from tripmart.plans import layout as L
 from tripmart.plans import models as M
@@ -29,6 +29,6 @@ def station_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ride_layout_by_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rewrite the rides clustered by start time and summarise the stored years."""
-    path = folder_for(spark, "layout", source_dir) + "/bike_rides_by_time"
+    path = fresh_folder(spark, folder_for(spark, "layout", source_dir), "bike_rides_by_time")
     L.layout_by_time(sources(spark, source_dir).rides, path)
     return L.layout_summary(spark.read.parquet(path))

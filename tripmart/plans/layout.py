@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 
 def layout_by_time(rides: DataFrame, path: str, time_col: str = "starttime", files_per_year: int = 4) -> None:
-    """Write ``rides`` clustered by ``time_col`` under ``path``, partitioned by ``start_year``."""
+    """Write ``rides`` clustered by ``time_col`` under ``path`` (which must not exist), partitioned by ``start_year``."""
     spark = rides.sparkSession
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), files_per_year)
     (rides.withColumn("start_year", F.year(time_col))
      .repartitionByRange(n, F.col("start_year").asc_nulls_last(), F.col(time_col).asc_nulls_last())
      .sortWithinPartitions("start_year", time_col)
-     .write.mode("overwrite").partitionBy("start_year").parquet(path))
+     .write.mode("errorifexists").partitionBy("start_year").parquet(path))
 
 
 def read_time_range(spark: SparkSession, path: str, start: str, end: str, time_col: str = "starttime") -> DataFrame:

@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     job = find_job(args.job)
     spark = build_session()
-    job(spark, args.source_dir).write.mode("overwrite").parquet(args.output_dir)
+    job(spark, args.source_dir).write.mode("errorifexists").parquet(args.output_dir)
 
 
 if __name__ == "__main__":

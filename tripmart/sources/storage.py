@@ -47,6 +47,10 @@ class SnapshotStore:
     def _dir(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _all_versions(self, table: str) -> list[int]:
+        """Every version folder, finished or not."""
+        return sorted(int(n[2:]) for n in list_children(self.spark, self._dir(table)) if n.startswith("v="))
+
     def versions(self, table: str) -> list[int]:
         done = []
         for name in list_children(self.spark, self._dir(table)):
@@ -77,22 +81,52 @@ class SnapshotStore:
             return None
         return self.spark.read.parquet(*[f"{self._dir(table)}/v={v:06d}" for v in versions])
 
-    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next snapshot of ``table`` and return a reader of it.
+    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None, fmt: str = "parquet",
+              options: dict | None = None) -> DataFrame:
+        """Write ``df`` as the next snapshot of ``table`` and return a reader of it (Parquet tables).
 
-        Reading back the written files also cuts the lineage of the plan that
-        produced them.
+        The version number is past every existing folder, finished or not, so
+        a write never replaces anything; a folder left by a failed write is
+        simply never read. Reading back the written files also cuts the
+        lineage of the plan that produced them.
         """
-        versions = self.versions(table)
-        nxt = (versions[-1] + 1) if versions else 1
+        existing = self._all_versions(table)
+        nxt = (existing[-1] + 1) if existing else 1
         path = f"{self._dir(table)}/v={nxt:06d}"
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists").options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        writer.format(fmt).save(path)
         self.last_version = nxt
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(path) if fmt == "parquet" else None
 
     def append(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Add ``df`` as a new part of an append-only table; readers use ``read_all``."""
         return self.write(table, df, partition_by)
+
+
+def write_batch(spark: SparkSession, root: str, batch_id: int, df: DataFrame) -> None:
+    """Write one micro-batch's output to a fresh attempt folder ``<root>/batch=<id>/attempt=<n>``.
+
+    A replayed batch writes a new attempt instead of replacing the old one;
+    ``read_batches`` takes one finished attempt per batch.
+    """
+    folder = f"{root}/batch={batch_id:09d}"
+    attempts = [int(n.split("=")[1]) for n in list_children(spark, folder) if n.startswith("attempt=")]
+    nxt = (max(attempts) + 1) if attempts else 1
+    df.write.mode("errorifexists").parquet(f"{folder}/attempt={nxt:04d}")
+
+
+def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
+    """The union of one finished attempt per micro-batch under ``root`` (None when there is none)."""
+    paths = []
+    for batch in list_children(spark, root):
+        if not batch.startswith("batch="):
+            continue
+        done = [a for a in list_children(spark, f"{root}/{batch}")
+                if a.startswith("attempt=") and path_exists(spark, f"{root}/{batch}/{a}/_SUCCESS")]
+        if done:
+            paths.append(f"{root}/{batch}/{done[-1]}")
+    if not paths:
+        return None
+    return spark.read.option("basePath", root).parquet(*paths).drop("batch", "attempt")
