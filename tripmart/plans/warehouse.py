@@ -161,13 +161,15 @@ class Warehouse:
     def load_facts(self, src: Sources, rides: DataFrame | None = None) -> None:
         """Append the facts of new valid rides and record the rejected ones with their reason.
 
-        Facts are range-partitioned on the date key before writing, so files
-        and row groups cover narrow date ranges and date filters skip the rest.
+        Facts are range-partitioned on (date key, ride key) before writing, so
+        files and row groups cover narrow date ranges and date filters skip the
+        rest, while a day with a large share of rides still splits over tasks.
         """
         assessed = self.assess(src, rides).persist(StorageLevel.MEMORY_AND_DISK)
         facts = FX.fact_rows(assessed)
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        self.store.append("fact_rides", facts.repartitionByRange(n, "date_sk").sortWithinPartitions("date_sk"))
+        self.store.append("fact_rides", facts.repartitionByRange(n, "date_sk", "ride_sk")
+                          .sortWithinPartitions("date_sk", "ride_sk"))
         self.store.append("fact_rejects", FX.reject_rows(assessed))
         assessed.unpersist()
 
