@@ -185,52 +185,65 @@ def _star(spark, source_dir):
 
 
 def rides_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded rides per working day name, Monday to Friday, busiest first."""
     return A.rides_by_weekday(_star(spark, source_dir))
 
 
 def distance_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total ride distance (km, each ride rounded to 2 decimals) per day of the week."""
     return A.distance_by_weekday(_star(spark, source_dir))
 
 
 def distance_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total ride distance per calendar quarter, all years pooled."""
     return A.distance_by_quarter(_star(spark, source_dir))
 
 
 def distance_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total ride distance per month number, all years pooled."""
     return A.distance_by_month(_star(spark, source_dir))
 
 
 def distance_in_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total ride distance in spring (March-April) and summer (July-August) 2021."""
     return A.distance_in_period(_star(spark, source_dir))
 
 
 def rides_by_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded rides per known weather type (unpleasant, pleasant, neutral)."""
     return A.rides_by_weather(_star(spark, source_dir))
 
 
 def busiest_month_by_zipcode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each start zipcode, the month name with the most loaded rides."""
     return A.busiest_month_by_zipcode(_star(spark, source_dir))
 
 
 def rides_by_residence_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded rides per city taken from the client's address, busiest first."""
     return A.rides_by_residence_city(_star(spark, source_dir))
 
 
 def lock_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per lock, twice the loaded rides starting or ending there, highest first."""
     return A.lock_usage(_star(spark, source_dir))
 
 
 def cancellation_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per start address, rides on or before versus after the end of their client version."""
     return A.cancellation_effect(_star(spark, source_dir))
 
 
 def rides_by_season_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded rides per month and day of month, labelled with the season."""
     return A.rides_by_season_day(_star(spark, source_dir))
 
 
 def round_trip_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per weekday, the share of loaded rides ending at the lock they started from."""
     return A.round_trip_share(_star(spark, source_dir))
 
 
 def facts_by_weather_zipcode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded rides of one weather type starting in one zipcode, with date and measures."""
     return A.facts_by_weather_zipcode(_star(spark, source_dir), INSPECTED_WEATHER_SK, INSPECTED_ZIPCODE)
