@@ -154,8 +154,8 @@ def fact_load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 def ride_client_asof(spark: SparkSession, source_dir: str) -> DataFrame:
     """The client version (after address changes) valid on each extracted ride's date."""
     src = sources(spark, source_dir)
-    extract = FX.ride_extract(src.rides, src.locks, src.stations, src.subscriptions)
-    return FX.ride_client_asof(extract, warehouse(spark, source_dir).dim_clients())
+    return FX.ride_client_asof(src.rides, src.locks, src.stations, src.subscriptions,
+                               warehouse(spark, source_dir).dim_clients())
 
 
 def client_history(spark: SparkSession, source_dir: str) -> DataFrame:

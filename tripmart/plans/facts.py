@@ -7,9 +7,11 @@ and rejected rows are the two halves of that one plan, so facts plus rejects
 always equal the candidates.
 
 Join strategy: locks, stations, the calendar and the weather types are
-lookup tables (broadcast after a size check); subscriptions, client versions
-and already loaded facts grow with the data and are shuffle joins, which AQE
-splits when a key (the central lock, a heavy rider) is skewed.
+lookups (broadcast when small); subscriptions, client versions and already
+loaded facts grow with the data. Client versions are attached to the
+subscriptions of their rider first, so the rides are shuffled once, by
+subscription, for both the extract and the version match; AQE splits
+skewed partitions (the central lock) of the remaining shuffle joins.
 """
 
 from __future__ import annotations
@@ -52,38 +54,52 @@ def ride_weather(extract: DataFrame, classified: DataFrame) -> DataFrame:
             .drop("_z", "_d", "_h", "_wsk"))
 
 
-def _client_version_match(rides: DataFrame, clients: DataFrame) -> DataFrame:
-    """Left-join each ride to the client versions covering its date and keep the first.
+def ride_extract_with_client(rides: DataFrame, locks: DataFrame, stations: DataFrame, subscriptions: DataFrame,
+                             clients: DataFrame) -> DataFrame:
+    """The ride extract with the client version valid on each ride's date (NULL columns when none is).
 
-    The versions of the ride's rider whose inclusive range holds the ride date
-    (a NULL end is open); the lowest version, then the lowest subscription type
-    text, wins. The window is partitioned by (userid, rideid): after the
-    shuffle join on the rider that partitioning already holds, so picking the
-    version adds no exchange.
+    Client versions are first attached to the subscriptions of their rider
+    (a table of subscriptions times versions per rider, small next to the
+    rides), so a single join on the subscription both completes the extract
+    and brings every candidate version: the rides are shuffled once, by
+    subscription. Among the versions whose inclusive range holds the ride
+    date (a NULL end is open), the lowest version, then the lowest
+    subscription type text, wins; the pick is a window over
+    (subscription, ride), which the join's partitioning already satisfies.
     """
-    cv = clients.select(F.col("clientid").alias("_cid"), F.col("client_sk").alias("_csk"),
+    lock_zip = (locks.where(F.col("stationid").isNotNull())
+                .join(stations.select("stationid", F.col("zipcode").alias("start_zipcode")), "stationid")
+                .select(F.col("lockid").alias("startlockid"), "start_zipcode"))
+    cv = clients.select(F.col("clientid").alias("userid"), F.col("client_sk").alias("_csk"),
                         F.col("scd_version").alias("_ver"), F.col("subscription_type").alias("_type"),
                         F.col("scd_start").alias("_start"),
                         F.coalesce(F.col("scd_end"), F.lit("9999-12-31").cast("date")).alias("_end"))
-    ride_date = F.to_date(rides.starttime)
-    joined = rides.join(cv, (rides.userid == cv._cid) & ride_date.between(cv._start, cv._end), "left")
-    w = Window.partitionBy("userid", "rideid").orderBy(F.col("_ver").asc_nulls_last(),
-                                                       F.col("_type").asc_nulls_last(), F.col("_csk"))
-    return (joined.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1)
-            .withColumnRenamed("_csk", "client_sk").withColumnRenamed("_ver", "client_version")
-            .withColumnRenamed("_type", "client_type")
-            .drop("_pick", "_cid", "_start", "_end"))
-
-
-def ride_client_asof(extract: DataFrame, clients: DataFrame) -> DataFrame:
-    """Client version valid on each ride's date: rideid, clientid, scd_version, subscription_type.
+    sub_versions = subscriptions.select("subscriptionid", "userid").join(cv, "userid", "left")
+    ride_date = F.to_date("starttime")
+    joined = (rides.where(F.col("starttime").isNotNull() & F.col("endtime").isNotNull())
+              .select("rideid", "starttime", "endtime", "startlockid", "endlockid", "subscriptionid")
+              .join(lookup(lock_zip), "startlockid")
+              .join(sub_versions, "subscriptionid"))
+    covers = ride_date.between(F.col("_start"), F.col("_end"))
+    w = Window.partitionBy("subscriptionid", "rideid").orderBy(
+        F.when(covers, 0).otherwise(1), F.col("_ver").asc_nulls_last(), F.col("_type").asc_nulls_last(),
+        F.col("_csk"))
+    picked = joined.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1)
+    hit = F.coalesce(covers, F.lit(False))
+    return picked.select(
+        "rideid", "starttime", "endtime", "startlockid", "endlockid", "start_zipcode", "userid",
+        F.when(hit, F.col("_csk")).alias("client_sk"), F.when(hit, F.col("_ver")).alias("client_version"),
+        F.when(hit, F.col("_type")).alias("client_type"))
+
+
+def ride_client_asof(rides: DataFrame, locks: DataFrame, stations: DataFrame, subscriptions: DataFrame,
+                     clients: DataFrame) -> DataFrame:
+    """Client version valid on each extracted ride's date: rideid, clientid, scd_version, subscription_type.
 
     Rides without a covering version are absent.
     """
-    cv = clients.select("clientid", "scd_version", "subscription_type", "scd_start", "scd_end",
-                        F.col("clientid").alias("client_sk"))
-    picked = _client_version_match(extract.select("rideid", "starttime", "userid"), cv)
-    return (picked.where(F.col("client_sk").isNotNull())
+    return (ride_extract_with_client(rides, locks, stations, subscriptions, clients)
+            .where(F.col("client_sk").isNotNull())
             .select("rideid", F.col("userid").alias("clientid"), F.col("client_version").alias("scd_version"),
                     F.col("client_type").alias("subscription_type")))
 
@@ -93,9 +109,11 @@ def lock_points(dim_locks: DataFrame) -> DataFrame:
 
 
 def assess_candidates(extract: DataFrame, dim_date: DataFrame, dim_weather: DataFrame, classified: DataFrame,
-                      dim_clients: DataFrame, dim_locks: DataFrame, loaded: DataFrame | None) -> DataFrame:
+                      dim_locks: DataFrame, loaded: DataFrame | None) -> DataFrame:
     """Every candidate ride with its dimension keys, measures and the first reason it is skipped.
 
+    ``extract`` is ``ride_extract_with_client``'s output (client version already matched).
+
     ``reason`` is NULL for rides to load; otherwise the first of
     already_loaded, reversed_times, no_date, no_weather, no_client, no_lock.
     """
@@ -110,7 +128,6 @@ def assess_candidates(extract: DataFrame, dim_date: DataFrame, dim_weather: Data
     df = df.join(lookup(dates, known_small=True), F.to_date(df.starttime) == F.col("_date"), "left").drop("_date")
     wt = dim_weather.select(F.col("weather_sk").alias("_wsk_dim"))
     df = df.join(F.broadcast(wt), df.weather_sk == wt._wsk_dim, "left")
-    df = _client_version_match(df, dim_clients)
     pts = lock_points(dim_locks)
     start = pts.select(F.col("lock_sk").alias("start_lock_sk"), F.col("lockid").alias("_slid"),
                        F.col("station_coordinates").alias("_spt"))

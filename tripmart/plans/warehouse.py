@@ -150,13 +150,13 @@ class Warehouse:
         row-group statistics can skip on.
         """
         rides = src.rides if rides is None else rides
-        extract = FX.ride_extract(rides, src.locks, src.stations, src.subscriptions)
+        extract = FX.ride_extract_with_client(rides, src.locks, src.stations, src.subscriptions, self.dim_clients())
         classified = weather_classify(self.weather_reports())
         loaded = self.appended("fact_rides")
         if loaded is not None and ride_range is not None:
             loaded = loaded.where(F.col("ride_sk").between(*ride_range))
         return FX.assess_candidates(extract, self.appended("dim_date"), self.table("dim_weather"), classified,
-                                    self.dim_clients(), self.appended("dim_locks"), loaded)
+                                    self.appended("dim_locks"), loaded)
 
     def load_facts(self, src: Sources, rides: DataFrame | None = None) -> None:
         """Append the facts of new valid rides and record the rejected ones with their reason.
