@@ -24,6 +24,9 @@ from tripmart.functions.geo import distance_km_2dp
 from tripmart.operators.joins import lookup
 from tripmart.sources.weather import UNKNOWN_WEATHER_SK
 
+# Buckets the rides of one subscription are spread over in the client-version join.
+SUBSCRIPTION_SALTS = 16
+
 FACT_COLUMNS = ["ride_sk", "date_sk", "weather_sk", "client_sk", "start_lock_sk", "end_lock_sk", "duration",
                 "distance"]
 
@@ -65,7 +68,8 @@ def ride_extract_with_client(rides: DataFrame, locks: DataFrame, stations: DataF
     subscription. Among the versions whose inclusive range holds the ride
     date (a NULL end is open), the lowest version, then the lowest
     subscription type text, wins; the pick is a window over
-    (subscription, ride), which the join's partitioning already satisfies.
+    (subscription, salt, ride), which the join's partitioning already
+    satisfies. The join is salted so a heavy rider does not end up in one task.
     """
     lock_zip = (locks.where(F.col("stationid").isNotNull())
                 .join(stations.select("stationid", F.col("zipcode").alias("start_zipcode")), "stationid")
@@ -74,14 +78,19 @@ def ride_extract_with_client(rides: DataFrame, locks: DataFrame, stations: DataF
                         F.col("scd_version").alias("_ver"), F.col("subscription_type").alias("_type"),
                         F.col("scd_start").alias("_start"),
                         F.coalesce(F.col("scd_end"), F.lit("9999-12-31").cast("date")).alias("_end"))
-    sub_versions = subscriptions.select("subscriptionid", "userid").join(cv, "userid", "left")
+    # Salting: each ride gets one of SUBSCRIPTION_SALTS buckets from a hash of its id, and the (small)
+    # subscription side is repeated once per bucket, so the rides of one heavy subscription spread over
+    # that many tasks instead of one.
+    sub_versions = (subscriptions.select("subscriptionid", "userid").join(cv, "userid", "left")
+                    .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SUBSCRIPTION_SALTS - 1)))))
     ride_date = F.to_date("starttime")
     joined = (rides.where(F.col("starttime").isNotNull() & F.col("endtime").isNotNull())
-              .select("rideid", "starttime", "endtime", "startlockid", "endlockid", "subscriptionid")
+              .select("rideid", "starttime", "endtime", "startlockid", "endlockid", "subscriptionid",
+                      F.pmod(F.xxhash64("rideid"), F.lit(SUBSCRIPTION_SALTS)).cast("int").alias("_salt"))
               .join(lookup(lock_zip), "startlockid")
-              .join(sub_versions, "subscriptionid"))
+              .join(sub_versions, ["subscriptionid", "_salt"]))
     covers = ride_date.between(F.col("_start"), F.col("_end"))
-    w = Window.partitionBy("subscriptionid", "rideid").orderBy(
+    w = Window.partitionBy("subscriptionid", "_salt", "rideid").orderBy(
         F.when(covers, 0).otherwise(1), F.col("_ver").asc_nulls_last(), F.col("_type").asc_nulls_last(),
         F.col("_csk"))
     picked = joined.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1)
