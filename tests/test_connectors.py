@@ -60,3 +60,18 @@ def test_create_star_schema_writes_typed_empty_tables(spark):
         df = wh.table(name)
         assert df.count() == 0
         assert [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in schema]
+
+
+def test_replayed_batch_is_read_once_and_nothing_is_overwritten(spark):
+    from tripmart.sources.storage import SnapshotStore, list_children, read_batches, write_batch
+    root = tempfile.mkdtemp(prefix="run-")
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
+    write_batch(spark, root, 0, df)
+    write_batch(spark, root, 0, df)
+    write_batch(spark, root, 1, df.limit(1))
+    assert sorted(tuple(r) for r in read_batches(spark, root).collect()) == [(1, "a"), (1, "a"), (2, "b")]
+    assert len(list_children(spark, f"{root}/batch=000000000")) == 2
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="run-"))
+    store.write("t", df)
+    store.write("t", df.limit(1))
+    assert store.versions("t") == [1, 2] and store.read("t").count() == 1
