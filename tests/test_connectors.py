@@ -68,10 +68,10 @@ def test_replayed_batch_is_read_once_and_nothing_is_overwritten(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
     write_batch(spark, root, 0, df)
     write_batch(spark, root, 0, df)
-    write_batch(spark, root, 1, df.limit(1))
-    assert sorted(tuple(r) for r in read_batches(spark, root).collect()) == [(1, "a"), (1, "a"), (2, "b")]
+    write_batch(spark, root, 1, spark.createDataFrame([(3, "c")], "k bigint, v string"))
+    assert sorted(tuple(r) for r in read_batches(spark, root).collect()) == [(1, "a"), (2, "b"), (3, "c")]
     assert len(list_children(spark, f"{root}/batch=000000000")) == 2
     store = SnapshotStore(spark, tempfile.mkdtemp(prefix="run-"))
     store.write("t", df)
-    store.write("t", df.limit(1))
+    store.write("t", df.where("k = 1"))
     assert store.versions("t") == [1, 2] and store.read("t").count() == 1
