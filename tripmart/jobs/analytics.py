@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripmart.jobs.context import folder_for, ingested, sources, warehouse
 from tripmart.plans import activity as AC
