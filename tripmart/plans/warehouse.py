@@ -119,16 +119,21 @@ class Warehouse:
             changes = (candidates.select("clientid", "address", "country_code",
                                          F.lit(as_of).cast("date").cast("timestamp_ntz").alias("changed_at"))
                        .dropDuplicates(["clientid", "address", "country_code"]))
+            # Checkpointed so the change application starts from stored rows, not from the whole plan above.
             snapshot = self._with_new_keys(apply_scd2_changes(
-                snapshot.persist(StorageLevel.MEMORY_AND_DISK), changes, "clientid", ["address", "country_code"],
+                snapshot.checkpoint(), changes, "clientid", ["address", "country_code"],
                 "changed_at", D.SCD_OPEN_END, surrogate_key="client_sk"))
         self.store.write("dim_clients", snapshot)
         if self.initial_clients_version is None:
             self.initial_clients_version = self.store.last_version
 
     def _with_new_keys(self, applied: DataFrame) -> DataFrame:
-        """Number the rows an SCD2 application added (NULL key) after the largest existing key."""
-        applied = applied.persist(StorageLevel.MEMORY_AND_DISK)
+        """Number the rows an SCD2 application added (NULL key) after the largest existing key.
+
+        The applied rows are checkpointed first: both halves below read them, and
+        without the cut the plan would repeat the whole change application.
+        """
+        applied = applied.checkpoint()
         kept = applied.where(F.col("client_sk").isNotNull())
         new = assign_surrogate_keys(applied.where(F.col("client_sk").isNull()).drop("client_sk"), "client_sk",
                                     D.client_order(), max_key(kept, "client_sk")).select(*kept.columns)
