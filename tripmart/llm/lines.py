@@ -23,7 +23,7 @@ from tripmart.llm.shared import lower_ascii, map_columns, table, written
 BLANK = " \t\n\x0b\x0c\r"
 LEAST_LENGTH = 10
 SLOTS = 4
-KEY = ["shard", "k1", "k2"]
+KEY = ["k1", "k2"]
 
 
 class CuckooFilter:
@@ -136,25 +136,25 @@ def _dropper():
 class LineIndex:
     """Which documents hold which lines, kept up to date as documents come and go.
 
-    ``shards`` filters share the keys; ``shard_keys`` is the number each is
-    laid out for (more keys add layers). Rows with a NULL id aren't indexed
-    and keep all their lines; rows that repeat an id are one document.
+    Each filter, held by one task at a time, is laid out for ``shard_keys``
+    keys; there are as many as the keys need, and more when the index
+    outgrows them. Rows with a NULL id aren't indexed and keep all their
+    lines; rows that repeat an id are one document.
     """
 
-    def __init__(self, spark: SparkSession, shards: int = 64, shard_keys: int = 1 << 16) -> None:
-        self.shards, self.buckets = shards, shard_keys // 2
-        self.references = spark.createDataFrame([], "shard int, k1 bigint, k2 bigint, doc_id bigint")
+    def __init__(self, spark: SparkSession, shard_keys: int = 1 << 16) -> None:
+        self.shard_keys, self.shards, self.n_keys = shard_keys, 0, 0
+        self.references = spark.createDataFrame([], "k1 bigint, k2 bigint, doc_id bigint")
         self.filters = spark.createDataFrame([], "shard int, data binary")
-        self.repeated = spark.createDataFrame([], "shard int, k1 bigint, k2 bigint")
-        self.empty = True
+        self.repeated = spark.createDataFrame([], "k1 bigint, k2 bigint")
 
     def _filter_pass(self, keys: DataFrame, change: str) -> DataFrame:
-        """Probe, insert or delete each shard's ``keys``; probing returns the keys that may be known."""
-        buckets = self.buckets
+        """Probe, insert or delete distinct ``keys`` shard by shard; probing returns the keys that may be known."""
+        buckets = self.shard_keys // 2
 
         def probe(keys: pd.DataFrame, old: pd.DataFrame) -> pd.DataFrame:
             known = CuckooFilter(buckets, b"".join(old["data"])).contains(keys["k1"].to_numpy())
-            return keys[known]
+            return keys.loc[known, KEY]
 
         def update(keys: pd.DataFrame, old: pd.DataFrame) -> pd.DataFrame:
             changed = CuckooFilter(buckets, b"".join(old["data"]))
@@ -163,36 +163,40 @@ class LineIndex:
             shard = (keys if len(keys) else old)["shard"].iloc[0]
             return pd.DataFrame({"shard": [shard], "data": [changed.data()]})
 
-        grouped = keys.select(*KEY).groupBy("shard").cogroup(self.filters.groupBy("shard"))
-        return (grouped.applyInPandas(probe, keys.select(*KEY).schema) if change == "probe"
+        sharded = keys.select(F.pmod("k2", F.lit(self.shards)).cast("int").alias("shard"), *KEY)
+        grouped = sharded.groupBy("shard").cogroup(self.filters.groupBy("shard"))
+        return (grouped.applyInPandas(probe, "k1 bigint, k2 bigint") if change == "probe"
                 else grouped.applyInPandas(update, self.filters.schema))
 
     def insert(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> None:
         """Add documents; ids that are in the index already must be deleted first."""
         rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), text_col).where("doc_id is not null")
         schema = T.StructType([T.StructField(c, T.LongType()) for c in ("doc_id", "k1", "k2")])
-        new = map_columns(rows, _referrer, schema).select(
-            F.pmod("k2", F.lit(self.shards)).cast("int").alias("shard"), "k1", "k2", "doc_id")
-        new = written(new.distinct())
+        new = written(map_columns(rows, _referrer, schema).select(*KEY, "doc_id").distinct())
         counted = written(new.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n")))
-        repeated = counted.where("n > 1").select(*KEY)
-        fresh = counted
-        if not self.empty:
+        repeated, fresh = counted.where("n > 1").select(*KEY), counted
+        if self.n_keys:
             maybe = self._filter_pass(counted, "probe")
             known = written(maybe.join(self.references, KEY, "left_semi"))
             repeated, fresh = repeated.union(known).distinct(), counted.join(known, KEY, "left_anti")
-        self.filters = written(self._filter_pass(fresh, "insert"))
         self.references = self.references.union(new)
         self.repeated = written(self.repeated.union(repeated).distinct())
-        self.empty = False
+        self.n_keys += fresh.count()
+        if self.n_keys > self.shards * self.shard_keys:
+            self.shards = 2 * -(-self.n_keys // self.shard_keys)
+            self.filters = self.filters.limit(0)
+            fresh = self.references.select(*KEY).distinct()
+        if self.n_keys:
+            self.filters = written(self._filter_pass(fresh, "insert"))
 
     def delete(self, ids: DataFrame) -> None:
         """Forget the documents in ``ids`` (column ``doc_id``)."""
-        gone = written(self.references.join(ids.select("doc_id").distinct(), "doc_id", "left_semi").select(*KEY,
-                                                                                                           "doc_id"))
+        gone = written(self.references.join(ids.select("doc_id").distinct(), "doc_id", "left_semi"))
         self.references = written(self.references.join(gone, [*KEY, "doc_id"], "left_anti"))
-        lost = gone.select(*KEY).distinct().join(self.references, KEY, "left_anti")
-        self.filters = written(self._filter_pass(lost, "delete"))
+        lost = written(gone.select(*KEY).distinct().join(self.references, KEY, "left_anti"))
+        if self.shards:
+            self.filters = written(self._filter_pass(lost, "delete"))
+            self.n_keys -= lost.count()
 
     def surplus(self) -> DataFrame:
         """``doc_id, dropped``: the keys whose lines each document loses, because a smaller id holds them."""
