@@ -190,7 +190,9 @@ def find_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     anchors = written(map_columns(texts, lambda: _anchors(least), T.StructType([
         T.StructField("id", T.LongType()), T.StructField("key", T.LongType()), T.StructField("at", T.IntegerType()),
         T.StructField("gram", T.LongType())])))
-    shared = anchors.groupBy("gram").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("gram")
+    # Written, so that the join has a shuffle of its own, whose hot k-grams Spark can split.
+    shared = written(anchors.groupBy("gram").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
+                     .select("gram"))
     places = anchors.join(shared, "gram").groupBy("id", "key").agg(F.collect_set("at").alias("places"))
     suffixes = written(map_columns(texts.join(places, ["id", "key"]).select("id", "text", "places"),
                                    lambda: _suffixes(least), SUFFIX))
