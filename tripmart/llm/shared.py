@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tripmart.session import storage_root
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
