@@ -49,10 +49,11 @@ def reply_paths(messages: DataFrame, branches: int | None = None) -> DataFrame:
         last = levels[-1]
         above = last.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"),
                             F.col("total").alias("more"), F.col("length").alias("longer"))
-        levels.append(written(last.join(above, ["tree_id", "up"], "left").select(
-            "tree_id", "message_id", F.col("next").alias("up"),
-            (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("length") + F.coalesce("longer", F.lit(0))).alias("length"))))
+        # Messages whose root is reached stay as they are.
+        further = last.where("up is not null").join(above, ["tree_id", "up"]).select(
+            "tree_id", "message_id", F.col("next").alias("up"), F.col("total") + F.col("more"),
+            F.col("length") + F.col("longer"))
+        levels.append(written(last.where("up is null").union(further)))
     order = Window.partitionBy("tree_id").orderBy(F.desc(F.col("total") / F.col("length")), "message_id")
     chosen = (levels[-1].where("up is null").join(leaves, ["tree_id", "message_id"], "left_semi")
               .withColumn("rank", F.row_number().over(order)))
