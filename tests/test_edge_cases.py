@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.handmade import write_sources
+from tripmart.plans.warehouse import Warehouse
 from tripmart.jobs import graph, warehouse
 from tripmart.jobs.context import warehouse as loaded_warehouse
 from tripmart.sources.tables import Sources
@@ -76,8 +77,16 @@ def test_rerun_adds_nothing(spark, hand):
     wh.load_facts(src)
     after = wh.appended("fact_rides").count(), wh.appended("dim_date").count(), wh.appended("dim_locks").count()
     assert before == after
-    reasons = {r["reason"] for r in wh.appended("fact_rejects").where(F.col("rideid") == 1).collect()}
-    assert reasons == {"already_loaded"}
+    assert rows(wh.table("fact_rejects"), "rideid", "reason") == [(4, "reversed_times"), (6, "no_lock")]
+
+
+def test_load_after_creating_the_empty_star_schema(spark, hand, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.create_star_schema()
+    src = Sources(spark, hand)
+    wh.load_dimensions(src)
+    wh.load_facts(src)
+    assert sorted(r["ride_sk"] for r in wh.appended("fact_rides").collect()) == [1, 2, 3, 8]
 
 
 def test_analysis_on_hand_rows(spark, hand):

@@ -25,6 +25,16 @@ def test_surrogate_keys_equal_global_row_number(spark):
         assert got == want
 
 
+def test_surrogate_keys_stay_unique_on_many_wide_rows(spark, tmp_path):
+    n = 200_000
+    rows = spark.range(n).select(F.xxhash64("id").alias("a"), F.col("id"), F.md5(F.col("id").cast("string")).alias("t"))
+    for buckets in (4, 16, 200):
+        path = str(tmp_path / str(buckets))
+        assign_surrogate_keys(rows, "sk", [F.col("a"), F.col("id")], buckets=buckets).write.parquet(path)
+        got = spark.read.parquet(path).agg(F.count("sk"), F.countDistinct("sk"), F.min("sk"), F.max("sk")).first()
+        assert tuple(got) == (n, n, 1, n)
+
+
 def test_nearest_rank_percentiles_against_sorting(spark):
     # Group sizes 70, 80, 90 and 100 make 0.9 * n inexact in floating point.
     rows = [(g, v) for g in range(4) for v in [((g + 3) * i * 37) % 101 for i in range(1, 71 + 10 * g)]]

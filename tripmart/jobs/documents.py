@@ -16,6 +16,9 @@ from tripmart.sources.storage import SnapshotStore
 RANGE_START, RANGE_END = "2020-01-01 00:00:00", "2020-01-23 00:00:00"
 BIKE_TYPE = "E-bike"
 
+# Microseconds are kept; whole seconds need no fraction.
+JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+
 _LOCK = threading.Lock()
 
 
@@ -28,7 +31,7 @@ def export_documents(spark: SparkSession, source_dir: str, store: SnapshotStore)
     src = sources(spark, source_dir)
     docs = N.split_by_date_ranges(N.ride_documents(src.rides, src.vehicles, src.bikelots, src.bike_types))
     store.write("export", docs, partition_by=["part"], fmt="json",
-                options={"ignoreNullFields": "false", "compression": "gzip"})
+                options={"ignoreNullFields": "false", "compression": "gzip", **JSON_TIMES})
     return store.current_path("export")
 
 
@@ -39,7 +42,7 @@ def import_documents(spark: SparkSession, export_path: str, store: SnapshotStore
     typed; queries on the collection then read only the nested fields they
     use and only the parts they filter on.
     """
-    docs = spark.read.schema(RIDE_DOCUMENT_SCHEMA).json(export_path)
+    docs = spark.read.schema(RIDE_DOCUMENT_SCHEMA).options(**JSON_TIMES).json(export_path)
     return store.write("collection", docs, partition_by=["part"])
 
 

@@ -20,6 +20,9 @@ _LOCK = threading.Lock()
 _BUILT: set[str] = set()
 
 
+EDGE_SCHEMA = "src string, dst string, rel string"
+
+
 class GraphStore:
     """Vertex tables per label and the edge table, append-only under one folder.
 
@@ -35,7 +38,8 @@ class GraphStore:
         return self.store.read_all(f"vertex_{label.lower()}")
 
     def edges(self) -> DataFrame:
-        return self.store.read_all("edges")
+        """All edges; a filter on ``rel`` reads only the files of that kind."""
+        return self.store.read_all("edges", EDGE_SCHEMA).select("rel", "src", "dst")
 
     def merge(self, spark: SparkSession, source_dir: str) -> None:
         """Merge the sources into the stored graph; fails when a User id is not unique afterwards."""
@@ -50,10 +54,9 @@ class GraphStore:
         if repeated:
             raise ValueError("User vertex ids are not unique")
         edges = G.graph_edge_rows(src.stations, src.locks, src.vehicles, src.riders, src.subscriptions, src.rides)
-        existing = self.store.read_all("edges")
-        if existing is not None:
-            edges = edges.join(existing, ["rel", "src", "dst"], "left_anti")
-        self.store.append("edges", edges)
+        if self.store.exists("edges"):
+            edges = edges.join(self.edges(), ["rel", "src", "dst"], "left_anti")
+        self.store.append("edges", edges, ["rel"])
 
 
 def graph(spark: SparkSession, source_dir: str) -> GraphStore:

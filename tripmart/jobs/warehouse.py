@@ -148,7 +148,7 @@ def load_fact_rides(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Candidate rides the fact load skipped, with the first failing reason."""
-    return warehouse(spark, source_dir).appended("fact_rejects")
+    return warehouse(spark, source_dir).table("fact_rejects")
 
 
 def ride_client_asof(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ def pagerank(nodes: DataFrame, links: DataFrame, work_dir: str, damping: float =
 
     Every ``ROUNDS_PER_STEP`` iterations the ranks are written to ``work_dir``
     (cutting the lineage) and the largest change is checked; iteration stops
-    when no rank changes by more than ``tolerance``.
+    when no rank changes by more than ``tolerance``. Ranks that still change
+    after ``max_iterations`` raise an error.
     """
     spark = nodes.sparkSession
     store = SnapshotStore(spark, work_dir)
@@ -64,4 +65,6 @@ def pagerank(nodes: DataFrame, links: DataFrame, work_dir: str, damping: float =
         ranks = written.select("id", "rank")
         if change is not None and change <= tolerance:
             break
+    else:
+        raise RuntimeError(f"PageRank still changes by {change} after {max_iterations} iterations")
     return ranks.where(F.col("id") != HUB)

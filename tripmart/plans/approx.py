@@ -49,15 +49,12 @@ def approx_top_start_locks(rides: DataFrame, share: float = 0.01) -> DataFrame:
 
     The per-lock count is a partially aggregated ``groupBy``: each map task
     ships one row per lock it saw, so the hot lock costs nothing extra and
-    the counts are exact, well within the required error. The threshold is a
-    window over the per-lock table, which is bounded by the number of locks.
+    the counts are exact, well within the required error.
     """
-    from pyspark.sql import Window
     per = (rides.where(F.col("startlockid").isNotNull()).groupBy("startlockid")
            .agg(F.count(F.lit(1)).alias("estimated_rides")))
-    total = F.sum("estimated_rides").over(Window.partitionBy())
-    return (per.withColumn("_n", total).where(F.col("estimated_rides") >= F.lit(share) * F.col("_n"))
-            .select("startlockid", "estimated_rides"))
+    total = per.agg(F.sum("estimated_rides")).scalar()
+    return per.where(F.col("estimated_rides") >= F.lit(share) * total)
 
 
 def station_flow_edges(rides: DataFrame, locks: DataFrame) -> DataFrame:

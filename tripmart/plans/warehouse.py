@@ -87,8 +87,15 @@ class Warehouse:
         assessed.unpersist()
 
     def load_dim_weather(self) -> None:
+        """Store the weather types that aren't there yet."""
+        types = D.dim_weather(self.spark)
         if not self.store.exists("dim_weather"):
-            self.store.write("dim_weather", D.dim_weather(self.spark))
+            self.store.write("dim_weather", types)
+            return
+        stored = self.store.read("dim_weather")
+        missing = types.join(stored, "weather_sk", "left_anti")
+        if missing.take(1):
+            self.store.write("dim_weather", stored.unionByName(missing))
 
     def load_dim_date(self, rides: DataFrame) -> None:
         existing = self.appended("dim_date")
@@ -164,7 +171,9 @@ class Warehouse:
                                     self.appended("dim_locks"), loaded)
 
     def load_facts(self, src: Sources, rides: DataFrame | None = None) -> None:
-        """Append the facts of new valid rides and record the rejected ones with their reason.
+        """Append the facts of new valid rides; this run's rejected rides replace those of the last run.
+
+        Rides that are loaded already are skipped, not rejected.
 
         Facts are range-partitioned on (date key, ride key) before writing, so
         files and row groups cover narrow date ranges and date filters skip the
@@ -175,7 +184,7 @@ class Warehouse:
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         self.store.append("fact_rides", facts.repartitionByRange(n, "date_sk", "ride_sk")
                           .sortWithinPartitions("date_sk", "ride_sk"))
-        self.store.append("fact_rejects", FX.reject_rows(assessed))
+        self.store.write("fact_rejects", FX.reject_rows(assessed).where("reason != 'already_loaded'"))
         assessed.unpersist()
 
     def apply_address_changes(self, changes: DataFrame) -> DataFrame:

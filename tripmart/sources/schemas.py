@@ -37,17 +37,9 @@ SOURCE_KEYS = {name: schema.fields[0].name for name, schema in SOURCE_SCHEMAS.it
 # The parts of an hourly weather report body that the loads use; other fields are ignored.
 # `_corrupt` receives the raw text of bodies that do not parse.
 WEATHER_BODY_SCHEMA = T.StructType([
-    T.StructField("zipCode", _L),
-    T.StructField("weather", T.ArrayType(T.StructType([
-        T.StructField("id", _L), T.StructField("main", _S), T.StructField("description", _S),
-        T.StructField("icon", _S)]))),
-    T.StructField("main", T.StructType([
-        T.StructField("temp", _DB), T.StructField("feels_like", _DB), T.StructField("temp_min", _DB),
-        T.StructField("temp_max", _DB), T.StructField("pressure", _DB), T.StructField("humidity", _DB)])),
-    T.StructField("rain", T.StructType([T.StructField("1h", _DB)])),
-    T.StructField("snow", T.StructType([T.StructField("1h", _DB)])),
-    T.StructField("dt", _L),
-    T.StructField("timezone", _L),
+    T.StructField("weather", T.ArrayType(T.StructType([T.StructField("main", _S)]))),
+    T.StructField("main", T.StructType([T.StructField("temp", _DB)])),
+    T.StructField("rain", _S),
     T.StructField("_corrupt", _S),
 ])
 

@@ -74,12 +74,16 @@ class SnapshotStore:
     def read_version(self, table: str, version: int) -> DataFrame:
         return self.spark.read.parquet(f"{self._dir(table)}/v={version:06d}")
 
-    def read_all(self, table: str) -> DataFrame | None:
-        """Union of every finished part of an append-only table (None when it has none)."""
+    def read_all(self, table: str, schema: str | None = None) -> DataFrame | None:
+        """Union of every finished part of an append-only table (None when it has none).
+
+        Partitioned tables need their ``schema``, as a part without rows has no files to tell it.
+        """
         versions = self.versions(table)
         if not versions:
             return None
-        return self.spark.read.parquet(*[f"{self._dir(table)}/v={v:06d}" for v in versions])
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*[f"{self._dir(table)}/v={v:06d}" for v in versions])
 
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None, fmt: str = "parquet",
               options: dict | None = None) -> DataFrame:
@@ -98,7 +102,7 @@ class SnapshotStore:
             writer = writer.partitionBy(*partition_by)
         writer.format(fmt).save(path)
         self.last_version = nxt
-        return self.spark.read.parquet(path) if fmt == "parquet" else None
+        return self.spark.read.schema(df.schema).parquet(path) if fmt == "parquet" else None
 
     def append(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Add ``df`` as a new part of an append-only table; readers use ``read_all``."""

@@ -40,7 +40,9 @@ def _assess(files: DataFrame) -> DataFrame:
                       report_date.alias("report_date"), report_hour.alias("report_hour"),
                       real_date.alias("_real_date"), blank.alias("_blank"), F.explode(F.array(parsed)).alias("_doc"))
     object_text = F.trim(F.col("body"), F.lit(JSON_SPACE))
-    is_object = object_text.startswith("{") & object_text.endswith("}")
+    # One complete object: as the only element of an array it parses to the end.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    is_object = object_text.startswith("{") & F.coalesce(alone, F.lit(False))
     reason = (F.when(~matches | ~F.col("_real_date") | ~F.col("report_hour").between(0, 23), "bad_path")
               .when(F.col("_blank"), "empty")
               .when(F.col("_doc").isNull() | F.col("_doc._corrupt").isNotNull() | ~is_object, "unparsable"))
