@@ -105,10 +105,12 @@ def test_shared_passages_are_found_and_others_left_alone(spark):
 def test_benchmark_items_are_found_despite_changed_words(spark):
     item = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen"
     changed = item.replace("four ", "4 ").replace("eleven", "11")
-    rows = [(1, f"x y {item.title()}!"), (2, f"a {changed} b"), (3, item[:30]), (4, None), (None, item), (5, "")]
+    rows = [(1, f"x y {item.title()}!"), (2, f"a {changed} b"), (3, item[:30]), (4, None), (None, item), (5, ""),
+            (6, "filler " * 300_000 + item), (7, item[8:])]
     bench = spark.createDataFrame([(7, item, "x"), (8, None, "x"), (9, "too short", "x")], "item_id bigint, text string, seed string")
     got = contamination.find_contamination(_docs(spark, rows), bench).collect()
-    assert {(r["doc_id"], r["item_id"], r["at"], r["n_matched"]) for r in got} == {(1, 7, 2, 15), (2, 7, 1, 13)}
+    assert {(r["doc_id"], r["item_id"], r["at"], r["n_matched"]) for r in got} == {
+        (1, 7, 2, 15), (2, 7, 1, 13), (6, 7, 300_000, 15), (7, 7, -2, 13)}
 
 
 @pytest.mark.parametrize("branches, leaves", [(None, [4, 3]), (1, [4])])

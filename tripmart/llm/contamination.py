@@ -17,6 +17,8 @@ from tripmart.llm.shared import table, written
 MASKS = ("11111", "110111", "1101011")
 #: Seeds of benchmark items that are sent to every task (24 bytes each); more are joined by a shuffle.
 BROADCAST_SEEDS = 1_000_000
+#: Words whose seeds are made together.
+BLOCK = 256
 
 
 def words(text: Column) -> Column:
@@ -25,15 +27,29 @@ def words(text: Column) -> Column:
     return F.filter(found, lambda w: w != "")
 
 
-def _seeds(texts: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep, at, seed``: every mask's hash at every word of ``w`` where the mask fits."""
-    at = F.explode(F.sequence(F.lit(0), F.size("w") - len(MASKS[0])))
-    places = texts.where(F.size("w") >= len(MASKS[0])).select(*keep, "w", at.alias("at"))
+def _seeds(texts: DataFrame, keep: str) -> DataFrame:
+    """``keep, at, seed``: every mask's hash at every word of ``w`` where the mask fits.
+
+    Words are taken in blocks, so that the work grows evenly with a text's length.
+    """
+    blocks = F.transform(F.sequence(F.lit(0), F.size("w"), F.lit(BLOCK)), lambda start: F.struct(
+        start.alias("start"), F.slice("w", start + 1, BLOCK + max(map(len, MASKS)) - 1).alias("w")))
+    blocks = texts.select(keep, F.inline(blocks)).where(F.size("w") >= len(MASKS[0]))
+    begins = F.sequence(F.lit(0), F.least(F.size("w") - len(MASKS[0]), F.lit(BLOCK - 1)))
+    places = blocks.select(keep, "start", "w", F.explode(begins).alias("at"))
     word = lambda k: F.get("w", F.col("at") + k)
     seeds = [F.when(F.col("at") + len(mask) <= F.size("w"),
                     F.xxhash64(F.lit(i), *[word(k) for k, used in enumerate(mask) if used == "1"]))
              for i, mask in enumerate(MASKS)]
-    return places.select(*keep, "w", "at", F.explode(F.array(*seeds)).alias("seed")).where("seed is not null")
+    return (places.select(keep, (F.col("start") + F.col("at")).alias("at"), F.explode(F.array(*seeds)).alias("seed"))
+            .where("seed is not null"))
+
+
+def _laid_over(place: Column) -> Column:
+    """Words of ``item_w`` that equal those of ``w`` when the item begins at ``place``, which may lie before ``w``."""
+    passage = F.slice("w", F.greatest(place, F.lit(0)) + 1, F.size("item_w"))
+    item = F.slice("item_w", F.greatest(-place, F.lit(0)) + 1, F.size("item_w"))
+    return F.size(F.filter(F.zip_with(passage, item, lambda a, b: a == b), lambda same: same)).cast("bigint")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -46,26 +62,24 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     match nothing; NULL and empty texts neither. Documents that repeat an id
     are one; rows with a NULL id aren't reported.
     """
-    items = written(benchmark.select(F.col(item_col).alias("item_id"), words(F.col(item_text_col)).alias("w"))
-                    .where(F.size("w") >= len(MASKS[0])))
-    known = written(_seeds(items, ["item_id"]).select("seed", "item_id", F.col("at").alias("item_at"),
-                                                      F.size("w").alias("n")).distinct())
+    items = written(benchmark.select(F.col(item_col).alias("item_id"), words(F.col(item_text_col)).alias("item_w"))
+                    .where(F.size("item_w") >= len(MASKS[0])))
+    known = written(_seeds(items.withColumnRenamed("item_w", "w"), "item_id")
+                    .select("seed", "item_id", F.col("at").alias("item_at")).distinct())
     if known.count() <= BROADCAST_SEEDS:
         known = F.broadcast(known)
-    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("w"))
-    begin = F.col("at") - F.col("item_at")
-    hits = _seeds(texts, ["id"]).join(known, "seed").select(
-        "id", "item_id", begin.alias("at"),
-        F.slice("w", F.greatest(begin, F.lit(0)) + 1, F.col("n") + F.least(begin, F.lit(0))).alias("passage"))
-    laid = hits.distinct().join(items, "item_id")
-    same = F.zip_with("passage", F.slice("w", F.greatest(-F.col("at"), F.lit(0)) + 1, F.size("w")), lambda a, b: a == b)
-    matched = F.size(F.filter(same, lambda x: x))
-    best = F.max(F.struct(F.col("n_matched"), (-F.col("at")).alias("before"), F.col("share"))).alias("best")
-    return (laid.select("id", "item_id", "at", matched.cast("bigint").alias("n_matched"),
-                        (matched / F.size("w")).alias("share")).where(F.col("share") >= least_share)
-            .groupBy("id", "item_id").agg(best)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
+    # Written, so that Spark knows how few documents there are to look at again.
+    hits = written(_seeds(texts.select("id", words(F.col("text")).alias("w")), "id").join(known, "seed")
+                   .groupBy("id", "item_id").agg(F.collect_set(F.col("at") - F.col("item_at")).alias("places")))
+    laid = (texts.join(hits, "id").select("id", "item_id", "places", words(F.col("text")).alias("w"))
+            .join(items, "item_id"))
+    best = F.array_max(F.transform("places", lambda p: F.struct(_laid_over(p).alias("n_matched"), (-p).alias("before"))))
+    return (laid.select("id", "item_id", F.size("item_w").alias("n"), best.alias("best"))
+            .where(F.col("best.n_matched") / F.col("n") >= least_share)
+            .groupBy("id", "item_id").agg(F.max(F.struct("best.n_matched", "best.before", "n")).alias("best"))
             .select(F.col("id").alias(id_col), "item_id", (-F.col("best.before")).alias("at"), "best.n_matched",
-                    "best.share"))
+                    (F.col("best.n_matched") / F.col("best.n")).alias("share")))
 
 
 def contamination_report(spark: SparkSession, source_dir: str) -> DataFrame:
