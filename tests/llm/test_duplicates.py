@@ -102,6 +102,21 @@ def test_shared_passages_are_found_and_others_left_alone(spark):
     assert got == {1: [(80, 150)], 2: [(5, 75)]}
 
 
+def test_a_passage_is_found_behind_closer_neighbours(spark):
+    # Made-up words: many documents share more to one side of the passage's middle than the two that hold all of it.
+    rng = random.Random(8)
+    text = lambda n: " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n))
+    whole = text(50).split()
+    rows = [(1, f"{text(9)} {' '.join(whole)} {text(9)}"), (2, f"{text(9)} {' '.join(whole)} {text(9)}")]
+    for k in range(3, 40):
+        a = rng.randrange(1, 20)
+        rows.append((k, f"{text(40)} {' '.join(whole[a:])} {rows[k % 2][1].split()[59]} {text(40)}"))
+    got = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in passages.find_repeated_passages(_docs(spark, rows)).collect()}
+    sets = {i: {tuple(w[j:j + 50]) for j in range(len(w) - 49)} for i, w in ((i, t.split()) for i, t in rows)}
+    want = {i for i in sets if any(sets[i] & sets[j] for j in sets if j != i)}
+    assert {1, 2} <= want == set(got) and got[1][0][0] == 9
+
+
 def test_benchmark_items_are_found_despite_changed_words(spark):
     item = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen"
     changed = item.replace("four ", "4 ").replace("eleven", "11")

@@ -6,6 +6,10 @@ passage that repeats has its minimisers at the same words in every copy, and
 any passage of ``least`` words holds one. The suffixes whose k-gram occurs in
 several documents are sorted; equal passages then stand next to each other,
 and each pair of neighbours is extended to the right and to the left.
+
+The nearest neighbour is the longest match to the right. Where three or more
+documents share a k-gram, another one may match more in all, to the left. The
+runs of ``least`` words around such a k-gram are therefore compared as well.
 """
 
 from __future__ import annotations
@@ -84,16 +88,35 @@ def _suffixes(reach: int):
     """
     def cut(ids: list, texts: list, places: list) -> list:
         rows = []
-        for i, text, ats in zip(ids, texts, places):
+        for i, text, found in zip(ids, texts, places):
             words = np.maximum(word_hashes(text) >> np.uint64(48), np.uint64(1)).astype("<u2")
-            for at in sorted(ats):
-                rows.append((i, at, *(w.tobytes().ljust(2 * reach, b"\0") for w in (
+            for at, several in sorted((p["at"], p["several"]) for p in found):
+                rows.append((i, at, several, *(w.tobytes().ljust(2 * reach, b"\0") for w in (
                     words[at:at + reach], words[max(0, at - reach):at][::-1]))))
-        return [list(x) for x in zip(*rows)] or [[], [], [], []]
+        return [list(x) for x in zip(*rows)] or [[], [], [], [], []]
 
     return cut
 
 
+def _runs(least: int):
+    """A hash of each run of ``least`` words that holds a suffix's k-gram, once for neighbouring suffixes."""
+    def hashed(ids: list, ats: list, afters: list, befores: list) -> list:
+        ids, ats = np.array(ids, np.int64), np.array(ats, np.int64)
+        after, before = (np.frombuffer(b"".join(x), "<u2").reshape(len(ids), least) for x in (afters, befores))
+        words = np.hstack([before[:, ::-1], after])
+        left = np.arange(least - GRAM + 1)  # words of the run that stand before the suffix
+        begins = np.arange(len(ids))[:, None] * 2 * least + least - left
+        gaps = np.append(0, np.cumsum(words.ravel() == 0))
+        start = ats[:, None] - left
+        seen = np.where(np.diff(ids, prepend=ids[0] - 1) == 0, np.append(-1, ats[:-1]), -1)
+        new = (gaps[begins + least] == gaps[begins]) & (start > seen[:, None])
+        hashes = _range_hashes(words.ravel().astype(np.uint64), begins[new], begins[new] + least, WORD_BASE)
+        return [pa.array(hashes.view(np.int64)), pa.array(np.broadcast_to(ids[:, None], new.shape)[new]),
+                pa.array(start[new].astype(np.int32))]
+
+    return hashed
+
+
 def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """How many leading words the rows of two tables share."""
     return np.logical_and.accumulate((a == b) & (a != 0), axis=1).sum(1)
@@ -101,6 +124,9 @@ def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 SUFFIX = T.StructType([T.StructField("id", T.LongType()), T.StructField("at", T.IntegerType()),
                        T.StructField("after", T.BinaryType()), T.StructField("before", T.BinaryType())])
+MARKED = T.StructType([*SUFFIX.fields[:2], T.StructField("several", T.BooleanType()), *SUFFIX.fields[2:]])
+RUN = T.StructType([T.StructField("run", T.LongType()), T.StructField("id", T.LongType()),
+                    T.StructField("start", T.IntegerType())])
 SPAN = T.StructType([*SUFFIX.fields, T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
 
 
@@ -191,16 +217,21 @@ def find_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         T.StructField("id", T.LongType()), T.StructField("key", T.LongType()), T.StructField("at", T.IntegerType()),
         T.StructField("gram", T.LongType())])))
     # Written, so that the join has a shuffle of its own, whose hot k-grams Spark can split.
-    shared = written(anchors.groupBy("gram").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
-                     .select("gram"))
-    places = anchors.join(shared, "gram").groupBy("id", "key").agg(F.collect_set("at").alias("places"))
+    shared = written(anchors.groupBy("gram").agg(F.min("id").alias("a"), F.max("id").alias("b"),
+                                                  (F.count("id") > 2).alias("several"))
+                     .where("a < b").select("gram", "several"))
+    places = anchors.join(shared, "gram").groupBy("id", "key").agg(
+        F.collect_set(F.struct("at", "several")).alias("places"))
     suffixes = written(map_columns(texts.join(places, ["id", "key"]).select("id", "text", "places"),
-                                   lambda: _suffixes(least), SUFFIX))
+                                   lambda: _suffixes(least), MARKED))
     order = ["after", "id", "at"]
-    found = written(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_extend(least), SPAN))
+    found = written(suffixes.select(*SUFFIX.names).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_extend(least), SPAN))
     # Suffixes at the ends of partitions: a few for each partition.
     ends = found.where("after is not null").select(*SUFFIX.names).repartition(1).sortWithinPartitions(*order)
-    found = found.union(ends.mapInArrow(_extend(least), SPAN)).where("start is not null")
+    found = found.union(ends.mapInArrow(_extend(least), SPAN)).where("start is not null").select("id", "start", "end")
+    runs = map_columns(suffixes.where("several").select(*SUFFIX.names), lambda: _runs(least), RUN)
+    equal = written(runs.groupBy("run").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("run"))
+    found = found.union(runs.join(equal, "run").select("id", "start", F.col("start") + least))
     spans = found.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     schema = T.StructType([T.StructField(id_col, T.LongType()), T.StructField("n_words", T.LongType()),
                            T.StructField("spans", spans.schema["spans"].dataType)])
