@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 SOURCE_TABLES = ["stations", "lock_slots", "vehicles", "bikelots", "bike_types", "riders", "subscriptions",
-                 "bike_rides", "weather_files", "address_changes"]
+                 "bike_rides", "weather_files", "address_changes", "vehicle_service"]
 
 
 def duckdb_over(source_dir: str) -> duckdb.DuckDBPyConnection:

@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.handmade import write_sources
+from tripmart.plans.quality import missing_weather_reports
 from tripmart.plans.warehouse import Warehouse
-from tripmart.jobs import graph, warehouse
-from tripmart.jobs.context import warehouse as loaded_warehouse
+from tripmart.jobs import analytics, graph, warehouse
+from tripmart.jobs.context import folder_for, warehouse as loaded_warehouse
 from tripmart.sources.tables import Sources
 
 
@@ -154,3 +155,56 @@ def test_source_address_change_versions_client_on_rerun(spark):
     wh.load_dim_clients(Sources(spark, folder), as_of=dt.date(2023, 3, 1))
     assert wh.dim_clients().count() == 6
 
+
+def test_options_of_the_fact_load(spark, hand):
+    # Ride 3 ends at no lock, so at (0, 0); ride 4 is reversed and otherwise valid.
+    got = [tuple(r) for r in warehouse.load_option_impact(spark, hand).collect()]
+    assert got == [("2023-01", 4, Decimal("5711.82"), 1, Decimal("3.56"), 1)]
+
+
+def test_weather_reports_to_fetch(spark, hand):
+    hour = lambda df: rows(df, "zipcode", "report_date", "report_hour", "reason", "rides")
+    absent = [("2100", dt.date(2023, 1, 3), 11, "absent", 1), ("2100", dt.date(2023, 1, 4), 7, "absent", 1)]
+    assert hour(analytics.missing_weather_reports(spark, hand)) == absent
+    none_readable = missing_weather_reports(warehouse.ride_extract(spark, hand),
+                                            warehouse.ingest_weather_files(spark, hand).limit(0),
+                                            Sources(spark, hand).weather_files)
+    assert hour(none_readable) == [("2000", dt.date(2023, 1, 2), 8, "unreadable", 2),
+                                   ("2000", dt.date(2023, 1, 2), 9, "unreadable", 1), *absent]
+
+
+def test_a_later_application_continues_the_warehouse(spark, hand):
+    # A first load that sees neither the address changes nor ride 8, which arrives late.
+    class Early(Sources):
+        @property
+        def rides(self):
+            return super().rides.where("rideid != 8")
+
+        @property
+        def address_changes(self):
+            return super().address_changes.limit(0)
+
+    root = tempfile.mkdtemp(prefix="run-")
+    Warehouse(spark, root).load(Early(spark, hand))
+    facts = lambda: rows(Warehouse(spark, root).facts_by_load(), "ride_sk", "client_version", "load_no")
+    first = facts()
+    assert first == [(1, 1, 1), (2, 1, 1), (3, 1, 1)]
+    for _ in range(2):
+        later = Warehouse(spark, root)
+        later.load(Sources(spark, hand))
+        assert facts() == [*first, (8, 1, 2)]
+    assert rows(later.table("fact_rejects"), "rideid", "reason") == [(4, "reversed_times"), (6, "no_lock")]
+    versions = rows(later.dim_clients(), "clientid", "subscription_type", "scd_version")
+    assert versions == rows(loaded_warehouse(spark, hand).dim_clients(), "clientid", "subscription_type", "scd_version")
+    keys = [k for k, in rows(later.dim_clients(), "client_sk")]
+    assert keys == list(range(1, len(versions) + 1))
+
+
+def test_tables_outlive_the_application_where_storage_is_set(spark, hand):
+    lasting = tempfile.mkdtemp(prefix="run-")
+    spark.conf.set("spark.tripmart.storage.dir", lasting)
+    try:
+        assert folder_for(spark, "warehouse", hand).startswith(lasting)
+        assert not folder_for(spark, "documents", hand).startswith(lasting)
+    finally:
+        spark.conf.unset("spark.tripmart.storage.dir")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import duckdb_over, spark_vs_sql
-from tripmart.jobs import analytics, documents, graph, warehouse
+from tripmart.jobs import analytics, documents, fleet, graph, warehouse
 from tripmart.plans.result_sql import result_sql
 
 JOBS = {
@@ -42,6 +42,9 @@ JOBS = {
     "vehicle_trajectory_chains": analytics.vehicle_trajectory_chains,
     "build_ride_graph": graph.build_ride_graph,
     "graph_vertices": graph.graph_vertices,
+    "vehicle_daily_utilisation": fleet.vehicle_daily_utilisation,
+    "fleet_peak_demand": fleet.fleet_peak_demand,
+    "overlapping_vehicle_rides": fleet.overlapping_vehicle_rides,
 }
 
 

@@ -35,3 +35,14 @@ def season(month: Column) -> Column:
     """Meteorological season of a month number."""
     return (F.when(month.isin(12, 1, 2), "Winter").when(month.isin(3, 4, 5), "Spring")
             .when(month.isin(6, 7, 8), "Summer").otherwise("Fall"))
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970 to a ``timestamp_ntz``, whatever the session's time zone."""
+    since = ts - F.lit("1970-01-01").cast("timestamp_ntz")
+    return (since.cast("interval second").cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The ``timestamp_ntz`` that many microseconds after 1970."""
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz"))

@@ -73,6 +73,13 @@ def rides_by_subscription_type_month(spark: SparkSession, source_dir: str) -> Da
     return AC.rides_by_subscription_type_month(src.rides, src.subscriptions)
 
 
+def missing_weather_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly weather reports still to be fetched for the rides that need them."""
+    src = sources(spark, source_dir)
+    extract = FX.ride_extract(src.rides, src.locks, src.stations, src.subscriptions)
+    return Q.missing_weather_reports(extract, ingested(spark, source_dir).weather_reports(), src.weather_files)
+
+
 def weather_demand_by_zipcode(spark: SparkSession, source_dir: str) -> DataFrame:
     """Extracted rides and mean duration per start zipcode and weather key."""
     src = sources(spark, source_dir)

@@ -14,18 +14,23 @@ import threading
 from pyspark.sql import SparkSession
 
 from tripmart.plans.warehouse import Warehouse
-from tripmart.session import storage_root
+from tripmart.session import lasting_root, storage_root
 from tripmart.sources.storage import list_children
 from tripmart.sources.tables import Sources
 
+#: Tables that a later application continues instead of building them anew.
+CONTINUED = {"warehouse", "graph", "stream_fact_rides", "stream_departures", "stream_weather", "stream_address_changes"}
+
 _LOCK = threading.Lock()
 _LOADED: dict[tuple[str, str], Warehouse] = {}
 _INGESTED: dict[str, Warehouse] = {}
 
 
 def folder_for(spark: SparkSession, kind: str, source_dir: str) -> str:
+    """The folder of one kind of tables; those that later applications continue lie in lasting storage, if set."""
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{storage_root(spark)}/{kind}/{tag}"
+    root = lasting_root(spark) if kind in CONTINUED else storage_root(spark)
+    return f"{root}/{kind}/{tag}"
 
 
 def fresh_folder(spark: SparkSession, root: str, name: str) -> str:
@@ -61,9 +66,6 @@ def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
         wh = _LOADED.get(key)
         if wh is None:
             wh = _INGESTED.get(root) or Warehouse(spark, root)
-            src = sources(spark, source_dir)
-            wh.load_dimensions(src)
-            wh.load_facts(src)
-            wh.apply_address_changes(src.address_changes)
+            wh.load(sources(spark, source_dir))
             _LOADED[key] = wh
     return wh

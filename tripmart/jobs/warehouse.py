@@ -178,6 +178,13 @@ def client_update_in_place(spark: SparkSession, source_dir: str) -> DataFrame:
                           "scd_end")
 
 
+def load_option_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, what the fact load would change by keeping reversed rides or by not measuring from (0, 0)."""
+    wh, src = warehouse(spark, source_dir), sources(spark, source_dir)
+    candidates = wh.assess(src, src.rides.where("starttime > endtime"), initial_clients=True, keep_reversed=True)
+    return A.load_option_impact(wh.star(), candidates.where("reason is null"))
+
+
 # ---------------------------------------------------------------- analysis
 
 def _star(spark, source_dir):

@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.calendar import season
+from tripmart.functions.calendar import month_label, season
+from tripmart.functions.geo import point_lat, point_lon
 from tripmart.functions.text import residence_city
 from tripmart.operators.joins import lookup
 from tripmart.operators.ranking import top_one_per_group
@@ -226,3 +227,25 @@ def client_version_changes_by_month(dim_clients: DataFrame) -> DataFrame:
             .agg(F.sum("o").cast("bigint").alias("versions_opened"), F.sum("c").cast("bigint").alias("versions_closed"),
                  F.count_distinct("clientid").alias("clients_changed"))
             .orderBy("month"))
+
+
+def load_option_impact(star: Star, reversed_rides: DataFrame) -> DataFrame:
+    """Per month, what two options of the fact load would change.
+
+    ``reversed_rides`` (``starttime``) would be facts if reversed times were
+    accepted. The distance of a fact with a lock at (0, 0), the stand-in for
+    missing coordinates, isn't measured but made up.
+    """
+    at_origin = (point_lat(F.col("station_coordinates")) == 0) & (point_lon(F.col("station_coordinates")) == 0)
+    start, end = (_locks(star, side, F.coalesce(at_origin, F.lit(False)).alias(f"_{side}")) for side in ("start", "end"))
+    facts = (star.fact.join(_dates(star, "date"), "date_sk").join(start, "start_lock_sk").join(end, "end_lock_sk")
+             .select(month_label(F.col("date")).alias("month"), "distance", (F.col("_start") | F.col("_end")).alias("_origin"),
+                     F.lit(1).alias("_fact")))
+    rows = facts.unionByName(reversed_rides.select(month_label(F.col("starttime")).alias("month")),
+                             allowMissingColumns=True)
+    total = lambda km: F.coalesce(F.sum(km), F.lit(0)).cast("decimal(20,2)")
+    return rows.groupBy("month").agg(
+        F.count("_fact").alias("facts"), total(F.col("distance")).alias("distance_km"),
+        F.count_if("_origin").alias("placeholder_facts"),
+        total(F.when(~F.col("_origin"), F.col("distance"))).alias("measured_km"),
+        F.count_if(F.col("_fact").isNull()).alias("reversed_rides"))

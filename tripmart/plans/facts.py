@@ -118,13 +118,14 @@ def lock_points(dim_locks: DataFrame) -> DataFrame:
 
 
 def assess_candidates(extract: DataFrame, dim_date: DataFrame, dim_weather: DataFrame, classified: DataFrame,
-                      dim_locks: DataFrame, loaded: DataFrame | None) -> DataFrame:
+                      dim_locks: DataFrame, loaded: DataFrame | None, keep_reversed: bool = False) -> DataFrame:
     """Every candidate ride with its dimension keys, measures and the first reason it is skipped.
 
     ``extract`` is ``ride_extract_with_client``'s output (client version already matched).
 
     ``reason`` is NULL for rides to load; otherwise the first of
     already_loaded, reversed_times, no_date, no_weather, no_client, no_lock.
+    ``keep_reversed`` accepts rides that end before they start.
     """
     df = extract
     if loaded is not None:
@@ -145,7 +146,7 @@ def assess_candidates(extract: DataFrame, dim_date: DataFrame, dim_weather: Data
     df = df.join(start, df.startlockid == start._slid, "left")
     df = df.join(end, df.endlockid.eqNullSafe(end._elid), "left")
     reason = (F.when(F.col("_loaded"), "already_loaded")
-              .when(F.col("starttime") > F.col("endtime"), "reversed_times")
+              .when((F.col("starttime") > F.col("endtime")) & (not keep_reversed), "reversed_times")
               .when(F.col("date_sk").isNull(), "no_date")
               .when(F.col("_wsk_dim").isNull(), "no_weather")
               .when(F.col("client_sk").isNull(), "no_client")

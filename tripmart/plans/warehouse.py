@@ -11,6 +11,7 @@ sources adds nothing.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.store = SnapshotStore(spark, root)
-        self.initial_clients_version: int | None = None
 
     # ------------------------------------------------------------ readers
 
@@ -55,9 +55,8 @@ class Warehouse:
         return self.store.read_all(name)
 
     def dim_clients(self, initial: bool = False) -> DataFrame:
-        if initial and self.initial_clients_version:
-            return self.store.read_version("dim_clients", self.initial_clients_version)
-        return self.store.read("dim_clients")
+        """The client dimension; ``initial``: every client's first versions, before any address change."""
+        return self.appended("initial_clients") if initial else self.store.read("dim_clients")
 
     def star(self, initial_clients: bool = False) -> Star:
         return Star(self.appended("dim_date"), self.table("dim_weather"), self.dim_clients(initial_clients),
@@ -66,6 +65,14 @@ class Warehouse:
     def weather_reports(self) -> DataFrame:
         return self.appended("weather_reports")
 
+    def facts_by_load(self) -> DataFrame:
+        """Every fact with natural keys and ``load_no``, the load (1, 2, ...) that added it."""
+        star = self.star()
+        return reduce(DataFrame.unionByName, [
+            FX.fact_with_natural_keys(self.store.read_version("fact_rides", part), star.dim_date, star.dim_clients,
+                                      star.dim_locks).withColumn("load_no", F.lit(k))
+            for k, part in enumerate(self.store.versions("fact_rides"), 1)])
+
     # ------------------------------------------------------------ loads
 
     def create_star_schema(self) -> None:
@@ -121,6 +128,7 @@ class Warehouse:
         candidates = D.initial_client_versions(D.client_extract(src.riders, src.subscriptions),
                                                D.client_first_ride(src.rides, src.subscriptions))
         additions = D.dim_clients_additions(candidates, existing, start)
+        additions = self.store.append("initial_clients", additions)
         snapshot = additions if existing is None else existing.unionByName(additions)
         if existing is not None and as_of is not None:
             changes = (candidates.select("clientid", "address", "country_code",
@@ -131,19 +139,25 @@ class Warehouse:
                 snapshot.checkpoint(), changes, "clientid", ["address", "country_code"],
                 "changed_at", D.SCD_OPEN_END, surrogate_key="client_sk"))
         self.store.write("dim_clients", snapshot)
-        if self.initial_clients_version is None:
-            self.initial_clients_version = self.store.last_version
 
     def _with_new_keys(self, applied: DataFrame) -> DataFrame:
         """Number the rows an SCD2 application added (NULL key) after the largest existing key.
 
+        Versions that are stored already keep their keys, which facts may refer to.
+
         The applied rows are checkpointed first: both halves below read them, and
         without the cut the plan would repeat the whole change application.
         """
-        applied = applied.checkpoint()
+        stored = self.dim_clients()
+        known = stored.select(F.col("clientid").alias("_id"), F.col("subscription_type").alias("_type"),
+                              F.col("scd_version").alias("_version"), F.col("client_sk").alias("_key"))
+        same = ((F.col("clientid") == F.col("_id")) & F.col("subscription_type").eqNullSafe(F.col("_type"))
+                & (F.col("scd_version") == F.col("_version")))
+        applied = (applied.join(known, same, "left").withColumn("client_sk", F.coalesce("client_sk", "_key"))
+                   .select(*applied.columns).checkpoint())
         kept = applied.where(F.col("client_sk").isNotNull())
         new = assign_surrogate_keys(applied.where(F.col("client_sk").isNull()).drop("client_sk"), "client_sk",
-                                    D.client_order(), max_key(kept, "client_sk")).select(*kept.columns)
+                                    D.client_order(), max(max_key(kept, "client_sk"), max_key(stored, "client_sk"))).select(*kept.columns)
         return kept.unionByName(new)
 
     def load_dimensions(self, src: Sources) -> None:
@@ -154,21 +168,24 @@ class Warehouse:
         self.load_dim_clients(src)
 
     def assess(self, src: Sources, rides: DataFrame | None = None,
-               ride_range: tuple[int, int] | None = None) -> DataFrame:
+               ride_range: tuple[int, int] | None = None, initial_clients: bool = False,
+               keep_reversed: bool = False) -> DataFrame:
         """Candidate rides (of ``rides``, default all source rides) with keys, measures and reject reason.
 
         ``ride_range`` (lowest, highest ride id of ``rides``) limits the
         already-loaded test to facts in that id range, a filter the fact files'
-        row-group statistics can skip on.
+        row-group statistics can skip on. ``initial_clients`` matches client
+        versions as they were before any address change.
         """
         rides = src.rides if rides is None else rides
-        extract = FX.ride_extract_with_client(rides, src.locks, src.stations, src.subscriptions, self.dim_clients())
+        extract = FX.ride_extract_with_client(rides, src.locks, src.stations, src.subscriptions,
+                                              self.dim_clients(initial_clients))
         classified = weather_classify(self.weather_reports())
         loaded = self.appended("fact_rides")
         if loaded is not None and ride_range is not None:
             loaded = loaded.where(F.col("ride_sk").between(*ride_range))
         return FX.assess_candidates(extract, self.appended("dim_date"), self.table("dim_weather"), classified,
-                                    self.appended("dim_locks"), loaded)
+                                    self.appended("dim_locks"), loaded, keep_reversed)
 
     def load_facts(self, src: Sources, rides: DataFrame | None = None) -> None:
         """Append the facts of new valid rides; this run's rejected rides replace those of the last run.
@@ -188,20 +205,38 @@ class Warehouse:
         assessed.unpersist()
 
     def apply_address_changes(self, changes: DataFrame) -> DataFrame:
-        """Apply an address-change feed to the initial client versions and write the next snapshot.
+        """Apply an address-change feed to the client dimension and write the next snapshot.
 
-        The result depends only on the initial versions and the set of
-        changes, so replaying a feed adds nothing.
+        Changes are stored, and the result depends only on the clients'
+        initial versions and the set of all changes so far: replaying a feed
+        adds nothing, and a late change takes its place in time.
         """
         base = self.dim_clients(initial=True)
         feed = changes.select(F.col("userid").alias("clientid"),
                               postal_address(F.col("street"), F.col("number"), F.col("zipcode"),
                                              F.col("city")).alias("address"),
                               "country_code", "changed_at")
-        applied = apply_scd2_changes(base, feed, "clientid", ["address", "country_code"], "changed_at",
-                                     D.SCD_OPEN_END, surrogate_key="client_sk")
+        earlier = self.appended("address_changes")
+        self.store.append("address_changes", feed.distinct() if earlier is None else feed.subtract(earlier))
+        applied = apply_scd2_changes(base, self.appended("address_changes"), "clientid", ["address", "country_code"],
+                                     "changed_at", D.SCD_OPEN_END, surrogate_key="client_sk")
         return self.store.write("dim_clients", self._with_new_keys(applied))
 
+    def load(self, src: Sources) -> None:
+        """One complete load: what is missing from the dimensions, the address changes and the new rides.
+
+        The first load takes facts before address changes, so that they refer
+        to the clients as first stored. Later loads, also those of another
+        application on the same folder, match new rides with the changed ones.
+        """
+        first = self.appended("fact_rides") is None
+        self.load_dimensions(src)
+        if first:
+            self.load_facts(src)
+        self.apply_address_changes(src.address_changes)
+        if not first:
+            self.load_facts(src)
+
 
 def clients_output(dim: DataFrame) -> DataFrame:
     return dim.select("clientid", "subscription_type", "scd_version", "address", "country_code", "scd_start",

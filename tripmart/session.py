@@ -53,3 +53,12 @@ def storage_root(spark: SparkSession) -> str:
     if not path:
         raise ValueError("set spark.checkpoint.dir to a shared folder before running tripmart jobs")
     return path.rstrip("/") + "/tripmart"
+
+
+def lasting_root(spark: SparkSession) -> str:
+    """The shared folder whose tables later applications continue.
+
+    ``spark.tripmart.storage.dir`` names it. Unset, tables live as long as the
+    application, in its ``storage_root``.
+    """
+    return (spark.conf.get("spark.tripmart.storage.dir", None) or storage_root(spark)).rstrip("/")

@@ -58,6 +58,10 @@ class Sources:
     def vehicles(self) -> DataFrame:
         return self.table("vehicles")
 
+    @property
+    def vehicle_service(self) -> DataFrame:
+        return self.table("vehicle_service")
+
     @property
     def bikelots(self) -> DataFrame:
         return self.table("bikelots")
