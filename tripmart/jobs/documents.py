@@ -6,9 +6,11 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tripmart.jobs.context import folder_for, sources
+from tripmart.jobs.context import folder_for, fresh_folder, sources
 from tripmart.plans import documents as N
+from tripmart.sources.files import JSON_TIMES, read_json_arrays, write_json_arrays
 from tripmart.sources.schemas import RIDE_DOCUMENT_SCHEMA
 from tripmart.sources.storage import SnapshotStore
 
@@ -16,9 +18,6 @@ from tripmart.sources.storage import SnapshotStore
 RANGE_START, RANGE_END = "2020-01-01 00:00:00", "2020-01-23 00:00:00"
 BIKE_TYPE = "E-bike"
 
-# Microseconds are kept; whole seconds need no fraction.
-JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
-
 _LOCK = threading.Lock()
 
 
@@ -62,6 +61,17 @@ def export_ride_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return collection(spark, source_dir)
 
 
+def exchange_document_arrays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the ride documents as JSON arrays, for tools that read no JSON Lines, and import them all again."""
+    src = sources(spark, source_dir)
+    docs = N.ride_documents(src.rides, src.vehicles, src.bikelots, src.bike_types)
+    root = fresh_folder(spark, folder_for(spark, "document_arrays", source_dir), "exchange")
+    for part in N.EXPORT_PARTS:
+        write_json_arrays(N.split_by_date_ranges(docs, [part]).drop("part"), f"{root}/part={part[0]}")
+    schema = StructType([*RIDE_DOCUMENT_SCHEMA, StructField("part", IntegerType())])
+    return read_json_arrays(spark, root, schema).select("part", *RIDE_DOCUMENT_SCHEMA.fieldNames())
+
+
 def docs_in_time_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first ten documents starting in a half-open time range (each ride once)."""
     docs = collection(spark, source_dir).select("rideid", "starttime", "endtime", "startpoint", "endpoint")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.jobs.context import sources
-from tripmart.plans import fleet
+from tripmart.plans import docks, fleet
 
 
 def vehicle_daily_utilisation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -23,3 +23,9 @@ def fleet_peak_demand(spark: SparkSession, source_dir: str) -> DataFrame:
 def overlapping_vehicle_rides(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of rides during which the same bike was riding twice."""
     return fleet.overlapping_vehicle_rides(sources(spark, source_dir).rides)
+
+
+def station_idle_capacity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Occupied and free docking slots per station and hour."""
+    src = sources(spark, source_dir)
+    return docks.station_idle_capacity(src.rides, src.locks, src.lock_service)

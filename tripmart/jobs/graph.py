@@ -7,8 +7,12 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.jobs.context import folder_for, sources
+from pyspark.sql.types import StructType
+
+from tripmart.jobs.context import folder_for, fresh_folder, sources
 from tripmart.plans import graph as G
+from tripmart.sources.files import read_csv, write_csv
+from tripmart.sources.schemas import SOURCE_SCHEMAS
 from tripmart.sources.storage import SnapshotStore
 
 # Query arguments: start station and time-of-day window (seconds since midnight), and the time idle periods are measured to.
@@ -22,6 +26,15 @@ _BUILT: set[str] = set()
 
 EDGE_SCHEMA = "src string, dst string, rel string"
 
+# Columns of the CSV exports a graph can be built from.
+GRAPH_EXPORTS = {
+    "stations": ["stationid", "type", "street", "number", "zipcode", "district", "gpscoord", "additionalinfo"],
+    "lock_slots": ["lockid", "stationid", "stationlocknr"],
+    "vehicles": ["vehicleid", "serialnumber", "vehicletype", "city", "lastmaintenanceon"],
+    "riders": ["userid", "email", "street", "number", "zipcode", "city", "country_code"],
+    "bike_rides": ["rideid", "starttime", "endtime", "startlockid", "endlockid", "vehicleid", "userid"],
+}
+
 
 class GraphStore:
     """Vertex tables per label and the edge table, append-only under one folder.
@@ -42,9 +55,17 @@ class GraphStore:
         return self.store.read_all("edges", EDGE_SCHEMA).select("rel", "src", "dst")
 
     def merge(self, spark: SparkSession, source_dir: str) -> None:
-        """Merge the sources into the stored graph; fails when a User id is not unique afterwards."""
+        """Merge the operational tables into the stored graph."""
         src = sources(spark, source_dir)
-        rows = G.graph_vertex_rows(src.stations, src.locks, src.vehicles, src.riders, src.rides)
+        self.merge_tables(src.stations, src.locks, src.vehicles, src.riders, src.subscriptions, src.rides)
+
+    def merge_tables(self, stations: DataFrame, locks: DataFrame, vehicles: DataFrame, riders: DataFrame,
+                     subscriptions: DataFrame | None, rides: DataFrame) -> None:
+        """Merge tables into the stored graph; fails when a User id is not unique afterwards.
+
+        Without ``subscriptions``, rides have their rider's ``userid`` themselves.
+        """
+        rows = G.graph_vertex_rows(stations, locks, vehicles, riders, rides)
         for label, new in rows.items():
             table = f"vertex_{label.lower()}"
             existing = self.store.read_all(table)
@@ -53,7 +74,7 @@ class GraphStore:
         repeated = users.groupBy("id").count().where(F.col("count") > 1).limit(1).count()
         if repeated:
             raise ValueError("User vertex ids are not unique")
-        edges = G.graph_edge_rows(src.stations, src.locks, src.vehicles, src.riders, src.subscriptions, src.rides)
+        edges = G.graph_edge_rows(stations, locks, vehicles, riders, subscriptions, rides)
         if self.store.exists("edges"):
             edges = edges.join(self.edges(), ["rel", "src", "dst"], "left_anti")
         self.store.append("edges", edges, ["rel"])
@@ -70,6 +91,34 @@ def graph(spark: SparkSession, source_dir: str) -> GraphStore:
     return gs
 
 
+def export_graph_csv(spark: SparkSession, source_dir: str, folder: str) -> None:
+    """Write what the graph needs as five CSV exports under ``folder``; rides get their rider's ``userid``."""
+    src = sources(spark, source_dir)
+    riders_of = src.subscriptions.select("subscriptionid", "userid")
+    exports = {"stations": src.stations, "lock_slots": src.locks, "vehicles": src.vehicles, "riders": src.riders,
+               "bike_rides": src.rides.join(riders_of, "subscriptionid", "left")}
+    for name, columns in GRAPH_EXPORTS.items():
+        write_csv(exports[name].select(*columns), f"{folder}/{name}")
+
+
+def graph_from_csv(spark: SparkSession, folder: str, root: str) -> GraphStore:
+    """The graph stored under ``root`` after merging the five CSV exports of ``folder`` into it."""
+    kinds = {f.name: f for schema in SOURCE_SCHEMAS.values() for f in schema}
+    read = {name: read_csv(spark, f"{folder}/{name}", StructType([kinds[c] for c in columns]))
+            for name, columns in GRAPH_EXPORTS.items()}
+    gs = GraphStore(spark, root)
+    gs.merge_tables(read["stations"], read["lock_slots"], read["vehicles"], read["riders"], None, read["bike_rides"])
+    return gs
+
+
+def import_graph_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the graph from CSV exports alone and list every property its vertices hold."""
+    root = fresh_folder(spark, folder_for(spark, "graph_csv", source_dir), "import")
+    export_graph_csv(spark, source_dir, f"{root}/csv")
+    gs = graph_from_csv(spark, f"{root}/csv", f"{root}/graph")
+    return G.vertex_properties({label: gs.vertices(label) for label in G.LABELS})
+
+
 def build_ride_graph(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every distinct edge of the merged ride graph."""
     return graph(spark, source_dir).edges().select("rel", "src", "dst")

@@ -15,12 +15,15 @@ are small lookups.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import lookup
 
 LABELS = ["District", "Station", "Lock", "Vehicle", "User", "Ride"]
+PROPERTY_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def _text(col: str) -> Column:
@@ -76,23 +79,31 @@ def graph_vertex_rows(stations: DataFrame, locks: DataFrame, vehicles: DataFrame
 
 
 def graph_edge_rows(stations: DataFrame, locks: DataFrame, vehicles: DataFrame, riders: DataFrame,
-                    subscriptions: DataFrame, rides: DataFrame) -> DataFrame:
-    """All edges, distinct. Ride edges exist only where their target vertex exists."""
+                    subscriptions: DataFrame | None, rides: DataFrame) -> DataFrame:
+    """All edges, distinct. Ride edges exist only where their target vertex exists.
+
+    Without ``subscriptions``, rides have their rider's ``userid`` themselves.
+    """
     in_district = _edges(stations.where(F.col("district").isNotNull() & (F.col("district") != "")),
                          "STATION_IN_DISTRICT", _text("stationid"), F.col("district"))
     located = locks.where(F.col("stationid").isNotNull())
     in_station = _edges(located, "LOCK_IN_STATION", _text("lockid"), _text("stationid"))
     known_locks = lookup(located.select(F.col("lockid").alias("_lock")).distinct())
-    rides_k = rides.select("rideid", "startlockid", "endlockid", "vehicleid", "subscriptionid")
+    rides_k = rides.select("rideid", "startlockid", "endlockid", "vehicleid",
+                           "userid" if subscriptions is None else "subscriptionid")
     starts = _edges(rides_k.join(known_locks, F.col("startlockid") == F.col("_lock"), "left_semi"),
                     "STARTS_AT", _text("rideid"), _text("startlockid"))
     ends = _edges(rides_k.join(known_locks, F.col("endlockid") == F.col("_lock"), "left_semi"),
                   "ENDS_AT", _text("rideid"), _text("endlockid"))
     uses = _edges(rides_k.join(vehicles.select("vehicleid").distinct(), "vehicleid", "left_semi"),
                   "USES", _text("rideid"), _text("vehicleid"))
-    owners = (subscriptions.select("subscriptionid", "userid")
-              .join(riders.select("userid").distinct(), "userid", "left_semi"))
-    initiated = _edges(rides_k.join(owners, "subscriptionid"), "INITIATED_BY", _text("rideid"), _text("userid"))
+    known_riders = riders.select("userid").distinct()
+    if subscriptions is None:
+        ridden = rides_k.join(known_riders, "userid", "left_semi")
+    else:
+        owners = subscriptions.select("subscriptionid", "userid").join(known_riders, "userid", "left_semi")
+        ridden = rides_k.join(owners, "subscriptionid")
+    initiated = _edges(ridden, "INITIATED_BY", _text("rideid"), _text("userid"))
     return (in_district.unionByName(in_station).unionByName(starts).unionByName(ends)
             .unionByName(uses).unionByName(initiated).distinct())
 
@@ -109,6 +120,19 @@ def vertex_listing(vertices: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def vertex_properties(vertices: dict[str, DataFrame]) -> DataFrame:
+    """``label, id, property, value``: every stored non-NULL property as text, times with six decimals."""
+    parts = []
+    for label in LABELS:
+        rows = vertices[label]
+        value = {c: F.date_format(c, PROPERTY_TIME) if t == "timestamp_ntz" else _text(c) for c, t in rows.dtypes}
+        names = [c for c in rows.columns if c != "id"]
+        if names:
+            listed = F.inline(F.array(*[F.struct(F.lit(c).alias("property"), value[c].alias("value")) for c in names]))
+            parts.append(rows.select(F.lit(label).alias("label"), "id", listed).where("value is not null"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _rel(edges: DataFrame, rel: str, src: str, dst: str) -> DataFrame:
     return edges.where(F.col("rel") == rel).select(F.col("src").alias(src), F.col("dst").alias(dst))
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,6 +13,11 @@ from pyspark.sql import types as T
 # A character that never occurs in the CSV exports, used as the NULL marker so that
 # an empty quoted value ("") stays an empty string instead of becoming NULL.
 UNUSED_NULL_MARKER = "\u0000"
+# Microseconds are kept; whole seconds need no fraction.
+JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+CSV_TIMES = JSON_TIMES
+# Documents in one JSON array; its reader holds a whole array in memory.
+ARRAY_DOCUMENTS = 20_000
 
 
 def read_weather_files(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
@@ -26,9 +35,46 @@ def read_weather_files(spark: SparkSession, folder: str, pattern: str = "*.json"
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A CSV export with a header, quoted values (which may contain commas) and empty strings kept."""
     return (spark.read.schema(schema).option("header", "true").option("quote", '"').option("escape", '"')
-            .option("multiLine", "true").option("nullValue", UNUSED_NULL_MARKER).csv(path))
+            .option("multiLine", "true").option("nullValue", UNUSED_NULL_MARKER)
+            .options(**CSV_TIMES).csv(path))
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a CSV export with a header that ``read_csv`` reads back character for character.
+
+    An empty text is written as "" and NULL as nothing.
+    """
+    (df.write.option("header", "true").option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .options(**CSV_TIMES).csv(path))
 
 
 def read_json_arrays(spark: SparkSession, paths: list[str] | str, schema: T.StructType) -> DataFrame:
-    """Files that each hold one JSON array of documents, read as one collection of rows."""
-    return spark.read.schema(schema).option("multiLine", "true").json(paths)
+    """Files that each hold one JSON array of documents, read as one collection of rows; a broken file fails."""
+    return (spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").options(**JSON_TIMES)
+            .json(paths))
+
+
+def write_json_arrays(df: DataFrame, path: str, documents_per_file: int = ARRAY_DOCUMENTS) -> None:
+    """Write rows as files that each hold one JSON array of at most ``documents_per_file``, NULL fields included."""
+
+    def bracketed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen, held = 0, []
+        for batch in batches:
+            if batch.empty:
+                continue
+            place = (np.arange(len(batch)) + seen) % documents_per_file
+            lines = (np.where(place == 0, "[", "") + batch["value"].astype(object)
+                     + np.where(place == documents_per_file - 1, "]", ","))
+            seen += len(batch)
+            *ready, last = [*held, *lines]
+            if ready:
+                yield pd.DataFrame({"value": ready})
+            held = [last]
+        yield pd.DataFrame({"value": [held[0][:-1] + "]" if held else "[]"]})
+
+    documents = df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false", **JSON_TIMES}).alias("value"))
+    # Without rows Spark would write an empty file, which is no array.
+    arrays = (df.sparkSession.range(1).selectExpr("'[]' as value").coalesce(1) if df.isEmpty()
+              else documents.mapInPandas(bracketed, "value string"))
+    arrays.write.option("maxRecordsPerFile", documents_per_file).text(path)

@@ -27,6 +27,7 @@ SOURCE_SCHEMAS = {
                           ("endlockid", _L), ("subscriptionid", _L), ("vehicleid", _L), ("startpoint", _S),
                           ("endpoint", _S)),
     "vehicle_service": _schema(("vehicleid", _L), ("inserviceon", _D), ("retiredon", _D)),
+    "lock_service": _schema(("lockid", _L), ("installedon", _D), ("removedon", _D)),
     "weather_files": _schema(("path", _S), ("body", _S)),
     "address_changes": _schema(("userid", _L), ("street", _S), ("number", _S), ("zipcode", _S), ("city", _S),
                                ("country_code", _S), ("changed_at", _TS)),

@@ -62,6 +62,10 @@ class Sources:
     def vehicle_service(self) -> DataFrame:
         return self.table("vehicle_service")
 
+    @property
+    def lock_service(self) -> DataFrame:
+        return self.table("lock_service")
+
     @property
     def bikelots(self) -> DataFrame:
         return self.table("bikelots")
