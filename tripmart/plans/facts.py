@@ -16,7 +16,7 @@ skewed partitions (the central lock) of the remaining shuffle joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import duration_seconds
@@ -24,9 +24,6 @@ from tripmart.functions.geo import distance_km_2dp
 from tripmart.operators.joins import lookup
 from tripmart.sources.weather import UNKNOWN_WEATHER_SK
 
-# Buckets the rides of one subscription are spread over in the client-version join.
-SUBSCRIPTION_SALTS = 16
-
 FACT_COLUMNS = ["ride_sk", "date_sk", "weather_sk", "client_sk", "start_lock_sk", "end_lock_sk", "duration",
                 "distance"]
 
@@ -57,48 +54,43 @@ def ride_weather(extract: DataFrame, classified: DataFrame) -> DataFrame:
             .drop("_z", "_d", "_h", "_wsk"))
 
 
+def client_periods(clients: DataFrame) -> DataFrame:
+    """``userid, periods``: each rider's validity ranges, each with the version that wins in it.
+
+    Of versions with the same range only the lowest, then the lowest
+    subscription type text, can win. So a rider has at most a few ranges per
+    calendar day, however many versions there are.
+    """
+    rank = F.struct("scd_version", F.col("subscription_type").isNull().alias("untyped"), "subscription_type", "client_sk")
+    return (clients.groupBy(F.col("clientid").alias("userid"), F.col("scd_start").alias("start"),
+                            F.coalesce("scd_end", F.lit("9999-12-31").cast("date")).alias("end"))
+            .agg(F.min(rank).alias("version"))
+            .groupBy("userid").agg(F.collect_list(F.struct("start", "end", "version")).alias("periods")))
+
+
 def ride_extract_with_client(rides: DataFrame, locks: DataFrame, stations: DataFrame, subscriptions: DataFrame,
                              clients: DataFrame) -> DataFrame:
     """The ride extract with the client version valid on each ride's date (NULL columns when none is).
 
-    Client versions are first attached to the subscriptions of their rider
-    (a table of subscriptions times versions per rider, small next to the
-    rides), so a single join on the subscription both completes the extract
-    and brings every candidate version: the rides are shuffled once, by
-    subscription. Among the versions whose inclusive range holds the ride
-    date (a NULL end is open), the lowest version, then the lowest
-    subscription type text, wins; the pick is a window over
-    (subscription, salt, ride), which the join's partitioning already
-    satisfies. The join is salted so a heavy rider does not end up in one task.
+    The rider's validity ranges are attached to the subscriptions, so one join
+    on the subscription both completes the extract and brings the versions: the
+    rides are shuffled once and never multiplied. Nothing downstream relies on
+    the join's partitioning, so AQE splits the rides of a heavy subscription.
+    Among the versions whose inclusive range holds the ride date (a NULL end is
+    open), the lowest version, then the lowest subscription type text, wins.
     """
     lock_zip = (locks.where(F.col("stationid").isNotNull())
                 .join(stations.select("stationid", F.col("zipcode").alias("start_zipcode")), "stationid")
                 .select(F.col("lockid").alias("startlockid"), "start_zipcode"))
-    cv = clients.select(F.col("clientid").alias("userid"), F.col("client_sk").alias("_csk"),
-                        F.col("scd_version").alias("_ver"), F.col("subscription_type").alias("_type"),
-                        F.col("scd_start").alias("_start"),
-                        F.coalesce(F.col("scd_end"), F.lit("9999-12-31").cast("date")).alias("_end"))
-    # Salting: each ride gets one of SUBSCRIPTION_SALTS buckets from a hash of its id, and the (small)
-    # subscription side is repeated once per bucket, so the rides of one heavy subscription spread over
-    # that many tasks instead of one.
-    sub_versions = (subscriptions.select("subscriptionid", "userid").join(cv, "userid", "left")
-                    .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SUBSCRIPTION_SALTS - 1)))))
-    ride_date = F.to_date("starttime")
-    joined = (rides.where(F.col("starttime").isNotNull() & F.col("endtime").isNotNull())
-              .select("rideid", "starttime", "endtime", "startlockid", "endlockid", "subscriptionid",
-                      F.pmod(F.xxhash64("rideid"), F.lit(SUBSCRIPTION_SALTS)).cast("int").alias("_salt"))
-              .join(lookup(lock_zip), "startlockid")
-              .join(sub_versions, ["subscriptionid", "_salt"]))
-    covers = ride_date.between(F.col("_start"), F.col("_end"))
-    w = Window.partitionBy("subscriptionid", "_salt", "rideid").orderBy(
-        F.when(covers, 0).otherwise(1), F.col("_ver").asc_nulls_last(), F.col("_type").asc_nulls_last(),
-        F.col("_csk"))
-    picked = joined.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1)
-    hit = F.coalesce(covers, F.lit(False))
-    return picked.select(
-        "rideid", "starttime", "endtime", "startlockid", "endlockid", "start_zipcode", "userid",
-        F.when(hit, F.col("_csk")).alias("client_sk"), F.when(hit, F.col("_ver")).alias("client_version"),
-        F.when(hit, F.col("_type")).alias("client_type"))
+    riders_of = subscriptions.select("subscriptionid", "userid").join(client_periods(clients), "userid", "left")
+    covering = F.filter("periods", lambda p: F.to_date("starttime").between(p["start"], p["end"]))
+    return (rides.where(F.col("starttime").isNotNull() & F.col("endtime").isNotNull())
+            .select("rideid", "starttime", "endtime", "startlockid", "endlockid", "subscriptionid")
+            .join(lookup(lock_zip), "startlockid").join(riders_of, "subscriptionid")
+            .withColumn("_client", F.array_min(F.transform(covering, lambda p: p["version"])))
+            .select("rideid", "starttime", "endtime", "startlockid", "endlockid", "start_zipcode", "userid",
+                    F.col("_client.client_sk").alias("client_sk"), F.col("_client.scd_version").alias("client_version"),
+                    F.col("_client.subscription_type").alias("client_type")))
 
 
 def ride_client_asof(rides: DataFrame, locks: DataFrame, stations: DataFrame, subscriptions: DataFrame,

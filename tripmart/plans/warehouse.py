@@ -196,13 +196,14 @@ class Warehouse:
         files and row groups cover narrow date ranges and date filters skip the
         rest, while a day with a large share of rides still splits over tasks.
         """
-        assessed = self.assess(src, rides).persist(StorageLevel.MEMORY_AND_DISK)
+        # Checkpointed: facts and rejects are split from stored rows, also after the loss of an executor.
+        assessed = (self.assess(src, rides).where("reason is null or reason != 'already_loaded'")
+                    .select("rideid", *FX.FACT_COLUMNS[1:], "reason").checkpoint())
         facts = FX.fact_rows(assessed)
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         self.store.append("fact_rides", facts.repartitionByRange(n, "date_sk", "ride_sk")
                           .sortWithinPartitions("date_sk", "ride_sk"))
-        self.store.write("fact_rejects", FX.reject_rows(assessed).where("reason != 'already_loaded'"))
-        assessed.unpersist()
+        self.store.write("fact_rejects", FX.reject_rows(assessed))
 
     def apply_address_changes(self, changes: DataFrame) -> DataFrame:
         """Apply an address-change feed to the client dimension and write the next snapshot.
