@@ -21,6 +21,10 @@ from tripmart.llm.shared import table, written
 
 #: Words that count under each mask (1) and words it skips (0).
 MASKS = ("11111", "110111", "1101011")
+#: More masks for items of up to ``SHORT`` words, where one changed word can leave no room for the others.
+SHORT_MASKS = ("1111", "10111", "11011", "11101")
+SHORT = 10
+LEAST_WORDS = 5
 #: Seeds of benchmark items that are sent to every task (24 bytes each); more are joined by a shuffle.
 BROADCAST_SEEDS = 1_000_000
 #: Words whose seeds are made together.
@@ -35,21 +39,22 @@ def words(text: Column) -> Column:
     return F.filter(found, lambda w: w != "")
 
 
-def _seeds(texts: DataFrame, keep: str) -> DataFrame:
+def _seeds(texts: DataFrame, keep: str, masks: tuple[str, ...] = MASKS) -> DataFrame:
     """``keep, at, seed``: every mask's hash at every word of ``w`` where the mask fits.
 
     The same words have the same hash under any mask, so texts also share seeds across a word that only one has.
     Words are taken in blocks, so that the work grows evenly with a text's length.
     """
+    shortest = min(map(len, masks))
     blocks = F.transform(F.sequence(F.lit(0), F.size("w"), F.lit(BLOCK)), lambda start: F.struct(
-        start.alias("start"), F.slice("w", start + 1, BLOCK + max(map(len, MASKS)) - 1).alias("w")))
-    blocks = texts.select(keep, F.inline(blocks)).where(F.size("w") >= len(MASKS[0]))
-    begins = F.sequence(F.lit(0), F.least(F.size("w") - len(MASKS[0]), F.lit(BLOCK - 1)))
+        start.alias("start"), F.slice("w", start + 1, BLOCK + max(map(len, masks)) - 1).alias("w")))
+    blocks = texts.select(keep, F.inline(blocks)).where(F.size("w") >= shortest)
+    begins = F.sequence(F.lit(0), F.least(F.size("w") - shortest, F.lit(BLOCK - 1)))
     places = blocks.select(keep, "start", "w", F.explode(begins).alias("at"))
     word = lambda k: F.get("w", F.col("at") + k)
     seeds = [F.when(F.col("at") + len(mask) <= F.size("w"),
                     F.xxhash64(*[word(k) for k, used in enumerate(mask) if used == "1"]))
-             for mask in MASKS]
+             for mask in masks]
     return (places.select(keep, (F.col("start") + F.col("at")).alias("at"), F.explode(F.array(*seeds)).alias("seed"))
             .where("seed is not null"))
 
@@ -105,14 +110,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     are one; rows with a NULL id aren't reported.
     """
     items = written(benchmark.select(F.col(item_col).alias("item_id"), words(F.col(item_text_col)).alias("item_w"))
-                    .where(F.size("item_w") >= len(MASKS[0])))
-    known = written(_seeds(items.withColumnRenamed("item_w", "w"), "item_id")
-                    .select("seed", "item_id", F.col("at").alias("item_at")).distinct())
+                    .where(F.size("item_w") >= LEAST_WORDS))
+    seeds, masks = _seeds(items.withColumnRenamed("item_w", "w"), "item_id"), MASKS
+    short = items.where(F.size("item_w") <= SHORT).withColumnRenamed("item_w", "w")
+    if short.take(1):
+        seeds, masks = seeds.union(_seeds(short, "item_id", SHORT_MASKS)), MASKS + SHORT_MASKS
+    known = written(seeds.select("seed", "item_id", F.col("at").alias("item_at")).distinct())
     if known.count() <= BROADCAST_SEEDS:
         known = F.broadcast(known)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
     # Written, so that Spark knows how few documents there are to look at again.
-    hits = written(_seeds(texts.select("id", words(F.col("text")).alias("w")), "id").join(known, "seed")
+    hits = written(_seeds(texts.select("id", words(F.col("text")).alias("w")), "id", masks).join(known, "seed")
                    .groupBy("id", "item_id").agg(F.collect_set(F.col("at") - F.col("item_at")).alias("places")))
     laid = (texts.join(hits, "id").select("id", "item_id", "places", words(F.col("text")).alias("w"))
             .join(items, "item_id"))
