@@ -40,6 +40,9 @@ IDENTIFIERS = (
     "password secret token api_key access_key private_key authorization bearer credential signature "
     "0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 2020-01-01T00:00:00Z "
     "00000000-0000-0000-0000-000000000000 0000000000000000 1111111111111111 xxxxxxxxxxxxxxxx deadbeef")
+SPACE = re.compile(r"\s*")
+#: The short last line of a key block.
+REST = re.compile(r"\s{1,20}[A-Za-z0-9+/=]{1,63}(?=\s{1,20}-----END)")
 AROUND = 200
 NEAR = 60
 
@@ -74,13 +77,19 @@ def _scanner(least_novelty: float):
         out = [(a, b, kind, fresh(a, b)) for a, b, kind in spans]
         last = 0
         for word in SENSITIVE.finditer(text):
+            reach = word.end() + NEAR
             for m in CANDIDATE.finditer(text, max(last, word.start() - NEAR)):
-                if m.start() > word.end() + NEAR:
+                if m.start() > reach:
                     break
-                last = m.end()
-                inside = any(a < m.end() and m.start() < b for a, b, _ in spans)
-                if not inside and (share := fresh(m.start(), m.end())) >= least_novelty:
-                    out.append((m.start(), m.end(), "novel", share))
+                start, last = m.span()
+                if rest := REST.match(text, last):
+                    last = rest.end()
+                secret = any(a < last and start < b for a, b, _ in spans)
+                if not secret and (share := fresh(start, last)) >= least_novelty:
+                    out.append((start, last, "novel", share))
+                    secret = True
+                # A secret may go on in the next lines, and a block of lines may begin with one that is no secret.
+                reach = max(reach, last + NEAR if secret else SPACE.match(text, last).end())
         return sorted(out, key=lambda s: (s[0], KINDS.index(s[2])))
 
     def scan(ids: list, texts: list) -> list:
@@ -100,8 +109,10 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Places are code points, ends exclusive. Kinds ``assign``, ``access`` and
     ``hex`` are pattern matches, reported whatever their novelty; ``novel``
-    are strings near a sensitive word, outside those matches, whose marginal
-    compressed size is at least ``least_novelty`` of their length. A NULL text
+    are strings near a sensitive word or another secret near one, outside those
+    matches, whose marginal compressed size is at least ``least_novelty`` of
+    their length; so all lines of a key block are measured. Its short last line
+    is part of the line before. A NULL text
     is like an empty one; repeated rows give repeated rows.
     """
     schema = T.StructType([
