@@ -4,6 +4,9 @@
 returns a DataFrame, which ``run`` writes and reads again before the next one,
 so that a lost executor never repeats more than its stage. All but the last
 return the columns of ``docs``.
+
+Each row of ``docs`` is judged by its own text, whether its ``doc_id`` is
+NULL, repeated or neither, and no row is ever returned twice.
 """
 
 from __future__ import annotations
@@ -19,31 +22,48 @@ from tripmart.llm.shared import table, written
 from tripmart.llm.simhash import simhash_groups
 
 
+def _with_text_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``text_key``, equal for equal texts only, to join what depends on nothing but the text."""
+    return docs.withColumn("text_key", F.unhex(F.md5(F.col("text").cast("binary"))))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language, and label those that have no ``lang``."""
-    found = identify_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
-    found = found.groupBy("doc_id").agg(F.min("lang_pred").alias("lang_pred"))
-    return docs.join(found, "doc_id").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    keyed = _with_text_key(docs)
+    found = identify_languages(keyed, learn_languages(docs), "text_key").where(F.col("lang_pred") != UNKNOWN)
+    found = written(found.groupBy("text_key").agg(F.min("lang_pred").alias("lang_pred")))
+    return keyed.join(found, "text_key").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each line only in the first document that has it."""
-    kept = deduplicate_lines(docs)
-    rest = docs.select(*[c for c in docs.columns if c not in ("text", "n_chars")])
-    return (rest.join(kept, "doc_id").withColumn("n_chars", F.char_length("text").cast("bigint"))
+    """Keep each line only in the first document that has it.
+
+    Rows that repeat an id count as one document here: they lose what documents
+    with smaller ids hold, not what they share. Rows with a NULL id keep all
+    their lines, and no other document loses a line because of them.
+    """
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    return (deduplicate_lines(docs, others).withColumn("n_chars", F.char_length("text").cast("bigint"))
             .select(docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group."""
-    first = simhash_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one row of each near-duplicate group: the one with the smallest id, or any if all ids are NULL.
+
+    Of rows that repeat the smallest id, one stays.
+    """
+    # Written, so that each row keeps its number.
+    rows = written(docs.withColumn("row", F.monotonically_increasing_id()))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = simhash_groups(rows.select(key.alias("key"), "text"), "key").where("key = component_id").select("key.row")
+    return rows.join(first, "row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = find_contamination(docs, table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti")
+    keyed = _with_text_key(docs)
+    leaks = written(find_contamination(keyed, table(spark, sf_dir, "benchmark"), "text_key").select("text_key").distinct())
+    return keyed.join(leaks, "text_key", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

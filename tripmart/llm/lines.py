@@ -11,6 +11,8 @@ that kept a line gives the line back to the next one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -205,28 +207,30 @@ class LineIndex:
         return (held.join(first, KEY).where("doc_id > first_id")
                 .groupBy("doc_id").agg(F.collect_list(F.struct("k1", "k2")).alias("dropped")))
 
-    def drop_repeated(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    def drop_repeated(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      others: Sequence[str] = ()) -> DataFrame:
         """``docs`` without the lines that each document loses, and ``n_lines``, ``n_dropped`` at the end.
 
-        Only ``id_col`` and ``text_col`` are read and returned.
+        Only ``id_col``, ``others`` and ``text_col`` are read and returned. Each row gives one row.
         """
-        surplus = self.surplus().withColumnRenamed("doc_id", "_id")
-        rows = docs.select(F.col(id_col), F.col(text_col).alias("_text"))
-        rows = rows.join(surplus, rows[id_col] == surplus._id, "left").select(id_col, "_text", "dropped")
-        schema = T.StructType([docs.schema[id_col], T.StructField(text_col, T.StringType()),
+        surplus = self.surplus().select(F.col("doc_id").alias("_id"), F.col("dropped").alias("_dropped"))
+        rest = [id_col, *others]
+        rows = docs.select(*rest, F.col(text_col).alias("_text"))
+        rows = rows.join(surplus, rows[id_col] == surplus._id, "left").select(*rest, "_text", "_dropped")
+        schema = T.StructType([*[docs.schema[c] for c in rest], T.StructField(text_col, T.StringType()),
                                T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
         return map_columns(rows, _dropper, schema)
 
 
-def deduplicate_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, text, n_lines, n_dropped``: each line stays only in the smallest id that holds it.
+def deduplicate_lines(docs: DataFrame, others: Sequence[str] = ()) -> DataFrame:
+    """``doc_id, <others>, text, n_lines, n_dropped``: each line stays only in the smallest id that holds it.
 
     Lines are equal by ``line_key``; those with keys under ten characters
     stay. A NULL or empty text is one empty line.
     """
     index = LineIndex(docs.sparkSession)
     index.insert(docs)
-    return index.drop_repeated(docs)
+    return index.drop_repeated(docs, others=others)
 
 
 def line_report(spark: SparkSession, source_dir: str) -> DataFrame:
