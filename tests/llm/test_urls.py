@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tripmart.llm.shared import table
-from tripmart.llm.urls import CRAWL_RULES, judge_urls, ruled_urls, train_url_model
+from tripmart.llm.urls import CRAWL_RULES, judge_urls, labelled_urls, train_url_model
 
 
 def test_the_longest_rule_decides(spark):
@@ -26,15 +25,26 @@ def test_the_longest_rule_decides(spark):
                                  "id int, url string, host string, rule string")
     got = judge_urls(urls, CRAWL_RULES, None, "id").orderBy("id").collect()
     assert [tuple(r)[1:5] for r in got] == [*want.values(), want[None]]
-    assert judge_urls(urls.limit(0), CRAWL_RULES, train_url_model(ruled_urls(urls.limit(0), CRAWL_RULES)), "id").collect() == []
+    assert judge_urls(urls.limit(0), CRAWL_RULES, None, "id").collect() == []
 
 
-def test_the_model_judges_urls_that_it_has_not_seen(spark, sf001):
-    pages = table(spark, sf001, "pages")
-    held_out = F.crc32(F.col("page_id").cast("string").cast("binary")) % 5 == 0
-    model = train_url_model(ruled_urls(pages.where(~held_out), CRAWL_RULES))
-    got = judge_urls(pages.where(held_out), CRAWL_RULES, model).where("rule is not null")
-    right = got.agg(F.avg((F.col("blocked_by_model") == (F.col("verdict") == "block")).cast("int"))).first()[0]
-    assert right >= 0.9
+def test_the_model_judges_urls_that_it_has_not_seen(spark):
+    labelled = labelled_urls(spark)
+    part = F.crc32(F.concat("host", "path").cast("binary")) % 5
+    right = total = 0
+    for k in range(5):
+        model = train_url_model(labelled.where(part != k))
+        urls = labelled.where(part == k).select("blocked", F.concat(F.lit("x://"), "host", "path").alias("url"))
+        got = judge_urls(urls, (), model, "blocked").collect()
+        right += sum(r["blocked"] == (r["verdict"] == "block") for r in got)
+        total += len(got)
+    assert total == labelled.count() and right >= 0.85 * total
     odd = judge_urls(spark.createDataFrame([(1, None), (1, None), (None, "x")], "page_id int, url string"), (), model)
     assert {r["verdict"] for r in odd.collect()} <= {"allow", "block"} and odd.count() == 3
+
+
+def test_a_model_of_few_rows(spark):
+    labelled = labelled_urls(spark)
+    assert train_url_model(labelled.limit(0)) is None
+    only = train_url_model(labelled.where("blocked"))
+    assert judge_urls(spark.createDataFrame([(1, "x://y/")], "page_id int, url string"), (), only).first()["verdict"] == "block"

@@ -18,12 +18,13 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.llm.labelled_urls import UNWANTED, WANTED
 from tripmart.llm.shared import table
 
 ALLOW, BLOCK = "allow", "block"
 #: First the host up to a path, query or fragment, then the path.
 URL_PATTERN = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-GRAM_SIZES = (3, 4)
+GRAM_SIZES = (3, 4, 5)
 BINS = 1 << 16
 #: Labelled URLs that a model is trained from at most.
 MOST_LABELLED = 20_000
@@ -89,7 +90,7 @@ def train_url_model(labelled: DataFrame, most: int = MOST_LABELLED) -> PipelineM
             return None
         weight = F.when(F.col("label") == 1, 1 - blocked).otherwise(blocked) if 0 < blocked < 1 else F.lit(1.0)
         hashed = HashingTF(inputCol="grams", outputCol="features", numFeatures=BINS, binary=True)
-        learner = LogisticRegression(regParam=1e-3, maxIter=50, standardization=False, weightCol="weight")
+        learner = LogisticRegression(regParam=0.01, maxIter=25, standardization=False, weightCol="weight")
         model = learner.fit(hashed.transform(_with_grams(rows)).select("features", "label", weight.alias("weight")))
     finally:
         rows.unpersist()
@@ -117,15 +118,12 @@ def judge_urls(urls: DataFrame, rules: Sequence[Rule], model: PipelineModel | No
                        verdict.alias("verdict"), F.col("opinion").alias("blocked_by_model"))
 
 
-def ruled_urls(urls: DataFrame, rules: Sequence[Rule], url_col: str = "url") -> DataFrame:
-    """``host, path, blocked``: the URLs that a rule decides, as labels for ``train_url_model``."""
-    rows = urls.select(url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
-    found = matching_rule(F.col("host"), F.col("path"), rules)
-    return rows.select("host", "path", (found.verdict == BLOCK).alias("blocked")).where("blocked is not null")
+def labelled_urls(spark: SparkSession) -> DataFrame:
+    """``host, path, blocked``: the labelled URL table that comes with the filter."""
+    rows = spark.createDataFrame([(u, u in UNWANTED) for u in WANTED + UNWANTED], "url string, blocked boolean")
+    return rows.select(url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "blocked")
 
 
 def url_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whether to keep each page by its URL: by the crawl's rules, else by a model of what the rules decide."""
-    pages = table(spark, source_dir, "pages")
-    model = train_url_model(ruled_urls(pages, CRAWL_RULES))
-    return judge_urls(pages, CRAWL_RULES, model)
+    """Whether to keep each page by its URL: by the crawl's rules, else by the model of the labelled table."""
+    return judge_urls(table(spark, source_dir, "pages"), CRAWL_RULES, train_url_model(labelled_urls(spark)))
