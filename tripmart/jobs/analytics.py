@@ -11,12 +11,19 @@ from tripmart.plans import activity as AC
 from tripmart.plans import approx as AP
 from tripmart.plans import facts as FX
 from tripmart.plans import quality as Q
-from tripmart.plans.dimensions import CLIENT_COLUMNS
+from tripmart.plans.dimensions import CLIENT_COLUMNS, lock_cleanse, lock_extract
+from tripmart.plans.open_data import open_trips
+from tripmart.plans.rebalancing import rebalancing_moves as plan_moves
+from tripmart.plans.routes import quickest_routes as find_routes
+from tripmart.plans.summaries import RiderDays
 from tripmart.sources.schemas import SOURCE_KEYS
 from tripmart.sources.storage import SnapshotStore
 from tripmart.sources.tables import split_key_violations
 from tripmart.sources.weather import weather_classify
 
+# Where the quickest routes start.
+CENTRAL_STATION = 1
+
 KEYED_SOURCES = ["bike_rides", "lock_slots", "stations", "subscriptions", "riders", "vehicles", "bikelots", "bike_types"]
 PROFILED_SOURCES = ["bike_rides", "lock_slots", "stations", "subscriptions", "riders", "vehicles", "bikelots"]
 
@@ -45,6 +52,35 @@ def station_daily_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     return AC.station_daily_flow(src.rides, src.locks)
 
 
+def rebalancing_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bikes to carry between the stations of each district after each day."""
+    src = sources(spark, source_dir)
+    return plan_moves(AC.station_daily_flow(src.rides, src.locks), src.stations)
+
+
+def quickest_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quickest chain of rides from the central station to every other."""
+    src = sources(spark, source_dir)
+    return find_routes(AC.station_od_matrix(src.rides, src.locks), CENTRAL_STATION)
+
+
+def distinct_riders_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated different riders in every run of months, from one stored summary per day."""
+    src = sources(spark, source_dir)
+    days = RiderDays(SnapshotStore(spark, folder_for(spark, "rider_days", source_dir)))
+    days.add_new_days(src.rides, src.subscriptions)
+    return days.by_period()
+
+
+def open_trip_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips as open data, no row of which stands for fewer than five riders; rides withheld are counted beside it."""
+    src = sources(spark, source_dir)
+    published, withheld = open_trips(src.rides, src.locks, lock_cleanse(lock_extract(src.locks, src.stations)), src.subscriptions)
+    store = SnapshotStore(spark, folder_for(spark, "open_data", source_dir))
+    store.write("withheld", withheld)
+    return store.write("trips", published)
+
+
 def vehicle_monthly_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rides and riding time per vehicle and month."""
     return AC.vehicle_monthly_usage(sources(spark, source_dir).rides)

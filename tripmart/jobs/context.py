@@ -19,7 +19,8 @@ from tripmart.sources.storage import list_children
 from tripmart.sources.tables import Sources
 
 #: Tables that a later application continues instead of building them anew.
-CONTINUED = {"warehouse", "graph", "stream_fact_rides", "stream_departures", "stream_weather", "stream_address_changes"}
+CONTINUED = {"warehouse", "graph", "stream_fact_rides", "stream_departures", "stream_weather", "stream_address_changes",
+             "stream_ride_weather", "rider_days"}
 
 _LOCK = threading.Lock()
 _LOADED: dict[tuple[str, str], Warehouse] = {}

@@ -72,6 +72,16 @@ def exchange_document_arrays(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_json_arrays(spark, root, schema).select("part", *RIDE_DOCUMENT_SCHEMA.fieldNames())
 
 
+def add_text_documents(store: SnapshotStore, docs: DataFrame) -> DataFrame:
+    """Add documents whose times may be text to the stored ``documents``; returns the whole collection.
+
+    Times become timestamps on their way in, and what is stored already isn't
+    touched. ``unreadable`` marks documents with a text that is no time.
+    """
+    store.append("documents", N.read_text_times(docs, ["starttime", "endtime"]))
+    return store.read_all("documents")
+
+
 def docs_in_time_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first ten documents starting in a half-open time range (each ride once)."""
     docs = collection(spark, source_dir).select("rideid", "starttime", "endtime", "startpoint", "endpoint")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.jobs.context import folder_for, fresh_folder, ingested, sources
+from tripmart.operators.joins import lookup
 from tripmart.plans import facts as FX
 from tripmart.plans import layout as L
 from tripmart.plans import models as M
@@ -27,6 +29,16 @@ def station_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
                                      M.daily_weather(classified, src.stations, src.locks))
 
 
+def ride_layout_by_time_and_zipcode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the rides by start time and start zipcode together, and count the files that filters on either open."""
+    src = sources(spark, source_dir)
+    zipcodes = src.locks.join(src.stations.select("stationid", F.col("zipcode").alias("start_zipcode")), "stationid").select(
+        F.col("lockid").alias("startlockid"), "start_zipcode")
+    rides = src.rides.join(lookup(zipcodes), "startlockid", "left").select(*src.rides.columns, "start_zipcode")
+    root = fresh_folder(spark, folder_for(spark, "layout", source_dir), "bike_rides_by_time_and_zipcode")
+    return L.files_by_filter(L.layout_by_time_and_zipcode(rides, f"{root}/rides", f"{root}/index"))
+
+
 def ride_layout_by_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rewrite the rides clustered by start time and summarise the stored years."""
     path = fresh_folder(spark, folder_for(spark, "layout", source_dir), "bike_rides_by_time")

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import duration_seconds
 from tripmart.functions.geo import distance_km_2dp, point_lat, point_lon
-from tripmart.jobs.context import folder_for, ingested, sources, warehouse
+from tripmart.jobs.context import folder_for, fresh_folder, ingested, sources, warehouse
 from tripmart.plans import analysis as A
 from tripmart.plans import dimensions as D
 from tripmart.plans import facts as FX
-from tripmart.plans.warehouse import clients_output
+from tripmart.plans.quality import column_catalogue
+from tripmart.plans.warehouse import Warehouse, clients_output
+from tripmart.sources.schemas import STAR_SCHEMAS
 from tripmart.sources.storage import SnapshotStore
+from tripmart.sources.weather import report_places
 from tripmart.sources.weather import weather_classify as classify_reports
 
 # Client whose history and manual correction the inspection jobs show, and the corrected address.
@@ -87,6 +90,18 @@ def ride_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     return FX.ride_weather(extract, classified).select("rideid", "weather_sk")
 
 
+def fill_missing_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weather of every extracted ride, from the nearest place if its own zipcode has no report for the hour."""
+    src = sources(spark, source_dir)
+    extract = FX.ride_extract(src.rides, src.locks, src.stations, src.subscriptions)
+    reports = ingested(spark, source_dir).weather_reports()
+    places = reports.join(report_places(src.weather_files).dropDuplicates(["path"]), "path")
+    stations = src.stations.select("stationid", point_lat(F.col("gpscoord")).alias("lat"),
+                                   point_lon(F.col("gpscoord")).alias("lon"))
+    positions = src.locks.join(stations, "stationid").select(F.col("lockid").alias("startlockid"), "lat", "lon")
+    return FX.ride_weather_nearest(extract, classify_reports(reports), positions, places)
+
+
 def ride_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Duration and great-circle distance of every extracted ride between its lock coordinates."""
     src = sources(spark, source_dir)
@@ -119,6 +134,18 @@ def ingest_weather_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingested(spark, source_dir).weather_reports()
 
 
+def create_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create an empty star schema, load it for the first time and list what each of its columns holds."""
+    wh = Warehouse(spark, fresh_folder(spark, folder_for(spark, "created", source_dir), "warehouse"))
+    wh.create_star_schema()
+    src = sources(spark, source_dir)
+    wh.load_dimensions(src)
+    wh.load_facts(src)
+    star = wh.star()
+    tables = {"fact_rides": star.fact} | {n: getattr(star, n) for n in STAR_SCHEMAS if n != "fact_rides"}
+    return column_catalogue(tables, STAR_SCHEMAS)
+
+
 def load_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored calendar dimension covering every day of the ride span."""
     return warehouse(spark, source_dir).appended("dim_date").orderBy("date")

@@ -11,6 +11,7 @@ level without a match is NULL, not an empty array.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,6 +93,20 @@ def rides_per_startpoint(docs: DataFrame) -> DataFrame:
             .orderBy(F.desc("rides"), F.asc_nulls_first("startpoint")))
 
 
+def read_text_times(docs: DataFrame, cols: list[str]) -> DataFrame:
+    """``docs`` with real timestamps in ``cols``, and ``unreadable``: whether a text there was no time.
+
+    Only texts are converted, those that are no time to NULL. Columns with real
+    timestamps stay as they are, so converting again changes nothing; a
+    document that was found unreadable before stays so.
+    """
+    texts = [c for c in cols if dict(docs.dtypes)[c] == "string"]
+    times = {c: F.col(c).try_cast("timestamp_ntz") for c in texts}
+    bad = reduce(lambda a, b: a | b, [F.col(c).isNotNull() & t.isNull() for c, t in times.items()], F.lit(False))
+    before = F.col("unreadable") if "unreadable" in docs.columns else F.lit(False)
+    return docs.withColumns({"unreadable": before | bad, **times})
+
+
 def normalize_timestamps(docs: DataFrame, cols: list[str]) -> DataFrame:
     """Cast ISO timestamp strings to ``timestamp_ntz``; typed columns are left alone."""
     out = docs

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.calendar import duration_seconds
 from tripmart.functions.geo import distance_km_2dp
 from tripmart.operators.joins import lookup
+from tripmart.operators.nearest import nearest_place
 from tripmart.sources.weather import UNKNOWN_WEATHER_SK
 
 FACT_COLUMNS = ["ride_sk", "date_sk", "weather_sk", "client_sk", "start_lock_sk", "end_lock_sk", "duration",
@@ -54,6 +55,33 @@ def ride_weather(extract: DataFrame, classified: DataFrame) -> DataFrame:
             .drop("_z", "_d", "_h", "_wsk"))
 
 
+def ride_weather_nearest(extract: DataFrame, classified: DataFrame, positions: DataFrame,
+                         places: DataFrame) -> DataFrame:
+    """``rideid, weather_sk, report_zipcode, distance_km``: like ``ride_weather``, but never without a report if one exists.
+
+    A ride whose zipcode has no report for its hour takes the hour's nearest
+    one. ``positions`` has each start lock's ``lat, lon``, ``places`` those of
+    each report (``zipcode, report_date, report_hour``). The search runs once
+    for each place and hour that rides need, not for each ride.
+    """
+    hour = ["report_date", "report_hour"]
+    rides = (extract.join(lookup(positions), "startlockid", "left")
+             .select("rideid", "start_zipcode", F.to_date("starttime").alias(hour[0]), F.hour("starttime").alias(hour[1]),
+                     "lat", "lon"))
+    reports = classified.select(F.col("zipcode").alias("start_zipcode"), *hour, "weather_sk")
+    matched = rides.join(reports, ["start_zipcode", *hour], "left")
+    own = matched.where("weather_sk is not null").select(
+        "rideid", "weather_sk", F.col("start_zipcode").alias("report_zipcode"), F.lit(0.0).alias("distance_km"))
+    without = matched.where("weather_sk is null").select("rideid", *hour, "lat", "lon")
+    near = nearest_place(without.select(*hour, "lat", "lon").distinct(),
+                         places.select(*hour, F.col("zipcode").alias("report_zipcode"), "lat", "lon"), hour, "report_zipcode")
+    near = near.join(reports.withColumnRenamed("start_zipcode", "report_zipcode"), ["report_zipcode", *hour])
+    filled = without.join(near, [*hour, "lat", "lon"], "left").select(
+        "rideid", F.coalesce("weather_sk", F.lit(UNKNOWN_WEATHER_SK)).cast("bigint").alias("weather_sk"),
+        "report_zipcode", "distance_km")
+    return own.unionByName(filled)
+
+
 def client_periods(clients: DataFrame) -> DataFrame:
     """``userid, periods``: each rider's validity ranges, each with the version that wins in it.
 

@@ -76,10 +76,14 @@ class Warehouse:
     # ------------------------------------------------------------ loads
 
     def create_star_schema(self) -> None:
-        """Write the five star-schema tables empty, with their declared types, where none exists yet."""
+        """Write the five star-schema tables empty, with their declared types; what they held is dropped.
+
+        Ingested weather reports stay: they are a copy of the source files.
+        """
+        for name in (*STAR_SCHEMAS, "initial_clients", "address_changes", "fact_rejects"):
+            self.store.drop(name)
         for name, schema in STAR_SCHEMAS.items():
-            if not self.store.exists(name):
-                self.store.write(name, self.spark.createDataFrame([], schema))
+            self.store.write(name, self.spark.createDataFrame([], schema))
 
     def load_weather(self, files: DataFrame) -> None:
         """Ingest weather files not ingested or quarantined before."""
@@ -230,7 +234,8 @@ class Warehouse:
         to the clients as first stored. Later loads, also those of another
         application on the same folder, match new rides with the changed ones.
         """
-        first = self.appended("fact_rides") is None
+        facts = self.appended("fact_rides")
+        first = facts is None or facts.isEmpty()
         self.load_dimensions(src)
         if first:
             self.load_facts(src)

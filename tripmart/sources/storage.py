@@ -9,7 +9,9 @@ is simply ignored. One writer per table is assumed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -52,11 +54,17 @@ class SnapshotStore:
         return sorted(int(n[2:]) for n in list_children(self.spark, self._dir(table)) if n.startswith("v="))
 
     def versions(self, table: str) -> list[int]:
-        done = []
-        for name in list_children(self.spark, self._dir(table)):
-            if name.startswith("v=") and path_exists(self.spark, f"{self._dir(table)}/{name}/_SUCCESS"):
-                done.append(int(name[2:]))
-        return sorted(done)
+        names = list_children(self.spark, self._dir(table))
+        first = max((int(n[6:]) for n in names if n.startswith("start=")), default=0)
+        return sorted(int(n[2:]) for n in names if n.startswith("v=") and int(n[2:]) >= first
+                      and path_exists(self.spark, f"{self._dir(table)}/{n}/_SUCCESS"))
+
+    def drop(self, table: str) -> None:
+        """Let readers see only what is written from now on. Earlier versions stay on disk, unread."""
+        existing = self._all_versions(table)
+        if existing:
+            fs, jpath = _fs(self.spark, f"{self._dir(table)}/start={existing[-1] + 1:06d}")
+            fs.mkdirs(jpath)
 
     def current_path(self, table: str) -> str | None:
         versions = self.versions(table)
@@ -109,6 +117,43 @@ class SnapshotStore:
         return self.write(table, df, partition_by)
 
 
+class BucketedTable:
+    """A table in hash buckets of its key, so that a change rewrites the buckets it touches and no other.
+
+    A write is one version folder with a subfolder for each bucket it holds;
+    a bucket's rows are those of the last finished version that has it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64):
+        self.spark, self.path, self.key, self.buckets = spark, path.rstrip("/"), key, buckets
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def touched(self, rows: DataFrame) -> list[int]:
+        """The buckets of the keys in ``rows``: at most as many numbers as there are buckets."""
+        return sorted(r[0] for r in rows.select(self.bucket()).distinct().collect())
+
+    def current(self) -> dict[int, str]:
+        """The folder that holds each bucket."""
+        folders = {}
+        for version in sorted(n for n in list_children(self.spark, self.path) if n.startswith("v=")):
+            names = list_children(self.spark, f"{self.path}/{version}")
+            if "_SUCCESS" in names:
+                folders |= {int(n[7:]): f"{self.path}/{version}/{n}" for n in names if n.startswith("bucket=")}
+        return folders
+
+    def read(self, schema: StructType, buckets: list[int] | None = None) -> DataFrame:
+        paths = [p for b, p in self.current().items() if buckets is None or b in buckets]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def write(self, rows: DataFrame) -> None:
+        """Store ``rows``: everything that the buckets in them hold from now on."""
+        taken = [int(n[2:]) for n in list_children(self.spark, self.path) if n.startswith("v=")]
+        (rows.withColumn("bucket", self.bucket()).repartition("bucket").write.mode("errorifexists")
+         .partitionBy("bucket").parquet(f"{self.path}/v={max(taken, default=0) + 1:09d}"))
+
+
 def write_batch(spark: SparkSession, root: str, batch_id: int, df: DataFrame) -> None:
     """Write one micro-batch's output to a fresh attempt folder ``<root>/batch=<id>/attempt=<n>``.
 
@@ -121,11 +166,14 @@ def write_batch(spark: SparkSession, root: str, batch_id: int, df: DataFrame) ->
     df.write.mode("errorifexists").parquet(f"{folder}/attempt={nxt:04d}")
 
 
-def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
-    """The union of one finished attempt per micro-batch under ``root`` (None when there is none)."""
+def read_batches(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """One finished attempt of each micro-batch under ``root`` with its number ``batch`` (None when there is none).
+
+    ``before`` leaves out batches from that number on.
+    """
     paths = []
     for batch in list_children(spark, root):
-        if not batch.startswith("batch="):
+        if not batch.startswith("batch=") or (before is not None and int(batch[6:]) >= before):
             continue
         done = [a for a in list_children(spark, f"{root}/{batch}")
                 if a.startswith("attempt=") and path_exists(spark, f"{root}/{batch}/{a}/_SUCCESS")]
@@ -133,4 +181,4 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
             paths.append(f"{root}/{batch}/{done[-1]}")
     if not paths:
         return None
-    return spark.read.option("basePath", root).parquet(*paths).drop("batch", "attempt")
+    return spark.read.option("basePath", root).parquet(*paths).drop("attempt")

@@ -82,6 +82,12 @@ def quarantine_of(assessed: DataFrame) -> DataFrame:
     return assessed.where(F.col("reason").isNotNull()).select("path", "reason")
 
 
+def report_places(files: DataFrame) -> DataFrame:
+    """``path, lat, lon``: where each file says it was measured, NULL if it doesn't."""
+    place = F.from_json("body", "coord struct<lat double, lon double>").coord
+    return files.select("path", place.lat.alias("lat"), place.lon.alias("lon"))
+
+
 # Weather types of the weather dimension: key, type and description (Dutch, as stored).
 WEATHER_TYPES = [
     (1, "onaangenaam", "neerslag"),
