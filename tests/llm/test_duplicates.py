@@ -140,3 +140,26 @@ def test_reply_trees_give_ranked_conversations(spark, branches, leaves):
                       conversations.loss_text(done.formatted, done.loss).alias("learned")).orderBy("rank").collect()
     assert [r["leaf_id"] for r in got] == leaves
     assert [tuple(t) for t in got[0]["turns"]] == [("user", hard), ("assistant", hard)] and got[0]["learned"] == hard
+
+
+def test_a_conversation_without_an_id_is_formatted_too(spark):
+    # Invented chat turns.
+    rows = [(None, 0, "user", "q"), (None, 1, "assistant", "a"), (1, 0, "user", "hello"), (1, 1, "assistant", None)]
+    got = conversations.conversation_digests(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string"))
+    assert {(r["conv_id"], r["n_turns"], r["loss_chars"]) for r in got.collect()} == {(None, 2, 1), (1, 2, 0)}
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_lines_stay_in_their_first_document_only(spark, parts):
+    rng = random.Random(6)
+    # Made-up lines, some too short to count.
+    pool = ["a line of text", " A line of TEXT\t", "short", "", "another long line", *(f"line number {i}" for i in range(60))]
+    texts = {i: "\n".join(rng.choices(pool, k=rng.randint(0, 8))) for i in range(80)}
+    key = lambda line: line.strip(" \t").lower()
+    first = {}
+    for i, t in texts.items():
+        for k in map(key, t.split("\n")):
+            first.setdefault(k, i)
+    want = {i: "\n".join(x for x in t.split("\n") if len(key(x)) < 10 or first[key(x)] == i) for i, t in texts.items()}
+    got = lines.deduplicate_lines(_docs(spark, list(texts.items())), parts=parts).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == want

@@ -41,12 +41,13 @@ def safe_starts(text: str, after: int, before: int) -> list[int]:
             and not text[p - 1].isspace()]
 
 
-def _encoder(ranks):
+def _encoder(ranks, decoded: bool):
     encoding = _encoding(ranks.value)
 
     def encode(*columns: list) -> list:
-        ids = [encoding.encode_to_numpy(t or "", disallowed_special=()).astype("<u4").tobytes() for t in columns[-1]]
-        return [*columns[:-1], ids]
+        ids = [encoding.encode_to_numpy(t or "", disallowed_special=()).astype("<u4") for t in columns[-1]]
+        out = [*columns[:-1], [x.tobytes() for x in ids]]
+        return [*out, [encoding.decode_bytes(x.tolist()) for x in ids]] if decoded else out
 
     return encode
 
@@ -61,14 +62,17 @@ def _decoder(ranks):
     return decode
 
 
-def _with(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
-    return T.StructType([*df.schema.fields[:-1], T.StructField(name, kind)])
+def _with(df: DataFrame, *names: str) -> T.StructType:
+    return T.StructType([*df.schema.fields[:-1], *[T.StructField(n, T.BinaryType()) for n in names]])
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
-                 chunk: int = 65536, overlap: int = 1024) -> DataFrame:
+                 chunk: int = 65536, overlap: int = 1024, decoded: bool = False) -> DataFrame:
     """``<id_col>, ids``: the token ids of every text as little-endian unsigned 32-bit integers.
 
+    ``decoded`` adds ``bytes``, what the ids decode to. The worker that encodes
+    a piece also decodes it, so each task holds the vocabulary once.
+
     Texts of up to ``chunk`` code points are encoded as they are. Longer ones
     are read in chunks that overlap by ``overlap``, cut where the chunks'
     pre-tokens meet, and dealt out in pieces. Where they don't meet within the
@@ -78,9 +82,10 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    made = ("ids", "bytes") if decoded else ("ids",)
     n = F.char_length("text")
     short = rows.where(n <= chunk)
-    short = map_columns(short, lambda: _encoder(ranks), _with(short, "ids", T.BinaryType()))
+    short = map_columns(short, lambda: _encoder(ranks, decoded), _with(short, *made))
 
     # Equal rows of long texts have equal ids, so one row number isn't needed: they are encoded once and counted.
     long = rows.where(n > chunk).groupBy("id", "text").agg(F.count(F.lit(1)).alias("copies"))
@@ -104,10 +109,10 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
               .groupBy("key", "copies", "piece")
               .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", own.alias("own")))),
                                             lambda x: x.own), "").alias("text")))
-    coded = map_columns(pieces, lambda: _encoder(ranks), _with(pieces, "ids", T.BinaryType()))
-    whole = coded.groupBy("key", "copies").agg(F.array_sort(F.collect_list(F.struct("piece", "ids"))).alias("all"))
-    joined = F.aggregate("all", F.lit(b""), lambda done, x: F.concat(done, x.ids))
-    whole = whole.select(F.col("key.id").alias("id"), joined.alias("ids"),
+    coded = map_columns(pieces, lambda: _encoder(ranks, decoded), _with(pieces, *made))
+    whole = coded.groupBy("key", "copies").agg(F.array_sort(F.collect_list(F.struct("piece", *made))).alias("all"))
+    joined = [F.aggregate(F.transform("all", lambda x: x[c]), F.lit(b""), lambda a, b: F.concat(a, b)).alias(c) for c in made]
+    whole = whole.select(F.col("key.id").alias("id"), *joined,
                          F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("copy")).drop("copy")
     return short.unionByName(whole).withColumnRenamed("id", id_col)
 
@@ -126,16 +131,15 @@ def decode_ids(coded: DataFrame, ranks_path: str, ids_col: str = "ids") -> DataF
     """Add ``bytes``: the joined bytes of the tokens in ``ids_col`` (NULL for NULL), which takes its place."""
     ranks = coded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
     rows = coded.select(*[c for c in coded.columns if c != ids_col], ids_col)
-    return map_columns(rows, lambda: _decoder(ranks), _with(rows, "bytes", T.BinaryType()))
+    return map_columns(rows, lambda: _decoder(ranks), _with(rows, "bytes"))
 
 
 def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Encode every text of ``docs`` and decode the ids: token count, and digests of the ids and of the bytes."""
-    coded = encode_texts(docs, ranks_path)
+    coded = encode_texts(docs, ranks_path, decoded=True)
     n_tokens: Column = (F.octet_length("ids") / 4).cast("bigint")
-    coded = coded.select("doc_id", n_tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
-    return decode_ids(coded, ranks_path).select("doc_id", "n_tokens", "ids_sha256",
-                                                F.sha2("bytes", 256).alias("decoded_sha256"))
+    return coded.select("doc_id", n_tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("bytes", 256).alias("decoded_sha256"))
 
 
 def token_report(spark: SparkSession, source_dir: str) -> DataFrame:

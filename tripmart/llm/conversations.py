@@ -34,7 +34,8 @@ def reply_paths(messages: DataFrame, branches: int | None = None) -> DataFrame:
     ``messages`` has ``tree_id, message_id, parent_id, score``. ``step`` counts
     from the leaf (0) up. ``branches`` keeps the best so many of each tree;
     ties go to the smaller leaf. A message whose parent isn't there is a root.
-    Messages in a cycle, or below one, are on no path. A NULL score counts as 0.
+    Messages in a cycle, or below one, are on no path, nor are those with a
+    NULL ``tree_id``. A NULL score counts as 0.
     """
     ids = messages.select("tree_id", "message_id").distinct().withColumnRenamed("message_id", "up")
     nodes = messages.select("tree_id", "message_id", F.col("parent_id").alias("up"), F.coalesce("score", F.lit(0)).cast(
@@ -75,8 +76,11 @@ def format_conversations(messages: DataFrame, branches: int | None = None) -> Da
     ``loss`` are the (start, end) places of the assistant's texts in
     ``formatted``, in code points, ends exclusive. NULL roles and texts are
     empty. Of messages that repeat an id, the one smallest by parent, role and
-    text counts. An empty table gives an empty one.
+    text counts. A NULL ``tree_id`` is a tree like any other. An empty table gives
+    an empty one.
     """
+    # A struct around a NULL equals another one, so no join loses the tree without an id.
+    messages = messages.withColumn("tree_id", F.struct("tree_id"))
     fields = ["parent_id", "role", "text", "score"]
     one = (messages.groupBy("tree_id", "message_id").agg(F.min(F.struct(*fields)).alias("m"))
            .select("tree_id", "message_id", "m.*"))
@@ -94,7 +98,7 @@ def format_conversations(messages: DataFrame, branches: int | None = None) -> Da
                     (end - F.char_length("body")).alias("start"), end.alias("end"),
                     (role == "assistant").alias("loss"))
     turns = pieces.select(*path, turn.alias("t")).groupBy(*path).agg(F.array_sort(F.collect_list("t")).alias("ts"))
-    return turns.select(*path, F.array_join(F.transform("ts", lambda t: t.turn), "").alias("formatted"),
+    return turns.select("tree_id.tree_id", *path[1:], F.array_join(F.transform("ts", lambda t: t.turn), "").alias("formatted"),
                         F.transform(F.filter("ts", lambda t: t.loss), lambda t: F.struct(
                             t.start.alias("start"), t.end.alias("end"))).alias("loss"))
 

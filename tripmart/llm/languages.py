@@ -9,6 +9,7 @@ Texts are scored a batch at a time: step t handles word t of every text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -20,6 +21,8 @@ from pyspark.sql import types as T
 from tripmart.llm.shared import map_columns, table
 
 BINS = 1 << 16
+#: Text labelled at once: the work on each letter takes up to a hundred times its size.
+SLICE_BYTES = 1 << 20
 UNKNOWN = "und"
 #: First code points of Unicode's script ranges; letters between two of them share a script.
 SCRIPT_STARTS = np.array([
@@ -104,7 +107,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
     schema = T.StructType([T.StructField("lang", T.StringType()), T.StructField("kind", T.StringType()),
                            T.StructField("bin", T.IntegerType()), T.StructField("n", T.LongType())])
-    counts = (map_columns(rows, _counter, schema).groupBy("lang", "kind", "bin").agg(F.sum("n").alias("n"))
+    counts = (map_columns(rows, _counter, schema, SLICE_BYTES).groupBy("lang", "kind", "bin").agg(F.sum("n").alias("n"))
               .toPandas())
     languages = sorted(counts["lang"].unique())
     row = {name: i for i, name in enumerate(languages)}
@@ -147,10 +150,12 @@ def _labeller(shared, penalty: float):
     model: Model = shared.value
     n_langs = len(model.languages)
 
-    def label(ids: list, texts: list) -> list:
+    def label(*columns: list) -> list:
+        *columns, texts = columns
+        ids = columns[0]
         words = split_words(texts)
         if not n_langs or not len(words.first):
-            return [ids, [UNKNOWN] * len(ids), [0.0] * len(ids), [[] for _ in ids]]
+            return [*columns, [UNKNOWN] * len(ids), [0.0] * len(ids), [[] for _ in ids]]
         scores = np.stack([np.add.reduceat(row[words.codes], words.first) for row in model.likelihood], 1)
         allowed = model.scripts[:, words.script].T
         scores = np.where(allowed | ~allowed.any(1, keepdims=True), scores, scores.min() - 1e3)
@@ -166,14 +171,14 @@ def _labeller(shared, penalty: float):
         for text, a, b, lang in zip(words.text[new].tolist(), words.start[new].tolist(),
                                     (words.start[last] + words.length[last]).tolist(), labels[new].tolist()):
             spans[text].append({"start": a, "end": b, "lang": model.languages[lang]})
-        return [ids, names, share, spans]
+        return [*columns, names, share, spans]
 
     return label
 
 
 def identify_languages(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text",
-                       penalty: float = 12.0) -> DataFrame:
-    """``<id_col>, lang_pred, score, spans`` of every text.
+                       penalty: float = 12.0, others: Sequence[str] = ()) -> DataFrame:
+    """``<id_col>, <others>, lang_pred, score, spans`` of every text.
 
     ``spans`` are (start, end, lang) in code points, ends exclusive.
     ``lang_pred`` is the language of most letters and ``score`` its share of
@@ -183,11 +188,12 @@ def identify_languages(docs: DataFrame, model: Model, id_col: str = "doc_id", te
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = T.StructType([
-        T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("lang_pred", T.StringType()),
+        *[T.StructField(c, docs.schema[c].dataType) for c in (id_col, *others)], T.StructField("lang_pred", T.StringType()),
         T.StructField("score", T.DoubleType()), T.StructField("spans", T.ArrayType(T.StructType([
             T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
             T.StructField("lang", T.StringType())])))])
-    return map_columns(docs.select(id_col, text_col), lambda: _labeller(shared, penalty), schema)
+    return map_columns(docs.select(id_col, *others, F.col(text_col).alias("_text")), lambda: _labeller(shared, penalty), schema,
+                       SLICE_BYTES)
 
 
 def held_out(id_col: str = "doc_id"):

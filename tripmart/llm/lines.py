@@ -222,14 +222,19 @@ class LineIndex:
         return map_columns(rows, _dropper, schema)
 
 
-def deduplicate_lines(docs: DataFrame, others: Sequence[str] = ()) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, others: Sequence[str] = (), parts: int = 2) -> DataFrame:
     """``doc_id, <others>, text, n_lines, n_dropped``: each line stays only in the smallest id that holds it.
 
     Lines are equal by ``line_key``; those with keys under ten characters
     stay. A NULL or empty text is one empty line.
+
+    Documents enter the index in ``parts``. The filters then tell which lines of
+    a later part may be known, and only those are looked up among the earlier
+    ones.
     """
     index = LineIndex(docs.sparkSession)
-    index.insert(docs)
+    for part in range(parts):
+        index.insert(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == part))
     return index.drop_repeated(docs, others=others)
 
 

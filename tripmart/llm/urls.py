@@ -65,9 +65,9 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 def _grams(text: Column, mark: str) -> Column:
     """Character n-grams of a text, its ends marked, told apart from those of other texts by ``mark``."""
     ended = F.concat(F.lit("^"), text, F.lit("$"))
+    starts = lambda n: F.sequence(F.lit(1), F.greatest(F.char_length(ended) - (n - 1), F.lit(1)))
     return F.flatten(F.array(*[
-        F.transform(F.sequence(F.lit(1), F.greatest(F.char_length(ended) - (n - 1), F.lit(1))),
-                    lambda i, n=n: F.concat(F.lit(mark), F.substring(ended, i, F.lit(n)))) for n in GRAM_SIZES]))
+        F.transform(starts(n), lambda i: F.concat(F.lit(mark), F.substring(ended, i, F.lit(n)))) for n in GRAM_SIZES]))
 
 
 def _with_grams(urls: DataFrame) -> DataFrame:
