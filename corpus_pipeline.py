@@ -6,7 +6,8 @@ so that a lost executor never repeats more than its stage. All but the last
 return the columns of ``docs``.
 
 Each row of ``docs`` is judged by its own text, whether its ``doc_id`` is
-NULL, repeated or neither, and no row is ever returned twice.
+NULL, repeated or neither, and no row is ever returned twice. Columns that a
+stage doesn't know come back as they were, whatever their names.
 """
 
 from __future__ import annotations
@@ -21,18 +22,20 @@ from tripmart.llm.lines import deduplicate_lines
 from tripmart.llm.shared import table, written
 from tripmart.llm.simhash import simhash_groups
 
+KNOWN = ("doc_id", "text", "lang", "n_chars")
 
-def _with_text_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``text_key``, equal for equal texts only, to join what depends on nothing but the text."""
-    return docs.withColumn("text_key", F.unhex(F.md5(F.col("text").cast("binary"))))
+
+def _apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with numbers for the names of columns that no stage knows, so that none clashes with a stage's own."""
+    return docs.toDF(*[c if c in KNOWN else f"column {i}" for i, c in enumerate(docs.columns)])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language, and label those that have no ``lang``."""
-    keyed = _with_text_key(docs)
-    found = identify_languages(keyed, learn_languages(docs), "text_key").where(F.col("lang_pred") != UNKNOWN)
-    found = written(found.groupBy("text_key").agg(F.min("lang_pred").alias("lang_pred")))
-    return keyed.join(found, "text_key").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    rows = _apart(docs)
+    found = identify_languages(rows, learn_languages(docs), others=[c for c in rows.columns if c != "doc_id"])
+    return (found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred"))
+            .select(rows.columns).toDF(*docs.columns))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +45,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     with smaller ids hold, not what they share. Rows with a NULL id keep all
     their lines, and no other document loses a line because of them.
     """
-    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    return (deduplicate_lines(docs, others).withColumn("n_chars", F.char_length("text").cast("bigint"))
-            .select(docs.columns))
+    rows = _apart(docs)
+    others = [c for c in rows.columns if c not in ("doc_id", "text", "n_chars")]
+    return (deduplicate_lines(rows, others).withColumn("n_chars", F.char_length("text").cast("bigint"))
+            .select(rows.columns).toDF(*docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,17 +57,19 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Of rows that repeat the smallest id, one stays.
     """
     # Written, so that each row keeps its number.
-    rows = written(docs.withColumn("row", F.monotonically_increasing_id()))
+    rows = written(_apart(docs).withColumn("row", F.monotonically_increasing_id()))
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     first = simhash_groups(rows.select(key.alias("key"), "text"), "key").where("key = component_id").select("key.row")
-    return rows.join(first, "row", "left_semi").select(docs.columns)
+    return rows.join(first, "row", "left_semi").drop("row").toDF(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    keyed = _with_text_key(docs)
-    leaks = written(find_contamination(keyed, table(spark, sf_dir, "benchmark"), "text_key").select("text_key").distinct())
-    return keyed.join(leaks, "text_key", "left_anti").select(docs.columns)
+    # Equal texts hold the same items.
+    key = F.unhex(F.md5(docs["text"].cast("binary")))
+    found = find_contamination(docs.select(key.alias("key"), "text"), table(spark, sf_dir, "benchmark"), "key")
+    leaks = written(found.select("key").distinct())
+    return docs.join(leaks, key == leaks["key"], "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
 from tests.handmade import write_sources
 from pyspark.sql import functions as F
 
@@ -45,11 +44,10 @@ def test_a_refresh_reads_new_facts_only(spark, tmp_path):
     assert parts.agg(F.sum("rides")).first()[0] == 2 * 5
 
 
-@pytest.mark.parametrize("times", [1, 2])
-def test_creating_the_star_schema_changes_no_loaded_value(spark, sf0001, tmp_path, times):
+def test_creating_the_star_schema_changes_no_loaded_value(spark, sf0001, tmp_path):
     plain, created = Warehouse(spark, str(tmp_path / "a")), Warehouse(spark, str(tmp_path / "b"))
     plain.load(Sources(spark, sf0001))
-    for _ in range(times):  # what the first round loaded is dropped by the second
+    for _ in range(2):  # what the first round loaded is dropped by the second
         created.create_star_schema()
         assert created.appended("fact_rides").isEmpty() and created.table("dim_clients").isEmpty()
         created.load(Sources(spark, sf0001))
