@@ -6,12 +6,13 @@ from tests.handmade import write_sources
 from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import month_label
-from tripmart.jobs import models
+from tripmart.jobs import models, warehouse
+from tripmart.jobs.context import warehouse as loaded_warehouse
 from tripmart.plans.layout import files_by_filter, layout_by_time_and_zipcode, read_by_index
 from tripmart.plans.quality import column_catalogue
 from tripmart.plans.summaries import RideReports, RiderDays
 from tripmart.plans.warehouse import Warehouse
-from tripmart.sources.schemas import STAR_SCHEMAS
+from tripmart.sources.schemas import SOURCE_SCHEMAS, STAR_SCHEMAS
 from tripmart.sources.storage import BucketedTable, SnapshotStore
 from tripmart.sources.tables import Sources
 
@@ -28,19 +29,19 @@ class Until(Sources):
 
 def test_a_refresh_reads_new_facts_only(spark, tmp_path):
     hand = write_sources(spark, str(tmp_path / "src"))
-    warehouse = Warehouse(spark, str(tmp_path / "wh"))
-    reports = RideReports(warehouse)
-    warehouse.load(Until(spark, hand))
+    stored = Warehouse(spark, str(tmp_path / "wh"))
+    reports = RideReports(stored)
+    stored.load(Until(spark, hand))
     reports.refresh()
-    first = warehouse.store.versions("fact_rides")[-1]
+    first = stored.store.versions("fact_rides")[-1]
     for _ in range(2):  # the second round repeats the load and its refresh
-        warehouse.load(Sources(spark, hand))
+        stored.load(Sources(spark, hand))
         reports.refresh()
         got = {(r["report"], r["group_value"]): (r["rides"], r["added_rides"]) for r in reports.totals(first).collect()}
         assert got == {("weekday", "0"): (3, 1), ("weekday", "2"): (1, 1), ("month", "1"): (4, 2), ("quarter", "1"): (4, 2),
                        ("weather", "2"): (2, 0), ("weather", "3"): (1, 1), ("weather", "4"): (1, 1),
                        ("start_zipcode", "2000"): (3, 1), ("start_zipcode", "2100"): (1, 1)}
-    parts = warehouse.store.read_all("ride_reports").where(F.col("fact_part") == first)
+    parts = stored.store.read_all("ride_reports").where(F.col("fact_part") == first)
     assert parts.agg(F.sum("rides")).first()[0] == 2 * 5
 
 
@@ -115,3 +116,13 @@ def test_a_write_touches_only_its_buckets(spark, tmp_path):
     after = table.current()
     assert {b for b in before if before[b] != after[b]} == set(touched) and len(touched) < 8
     assert {r["id"]: r["x"] for r in table.read(schema).collect()} == {i: 2 if i in (3, 4) else 1 for i in range(100)}
+
+
+def test_rides_that_arrive_while_the_application_runs_are_loaded(spark, tmp_path):
+    hand = write_sources(spark, str(tmp_path / "src"))
+    before = {r["ride_sk"] for r in warehouse.load_fact_rides(spark, hand).collect()}
+    loaded = loaded_warehouse(spark, hand)
+    assert loaded_warehouse(spark, hand).appended("fact_rides").inputFiles() == loaded.appended("fact_rides").inputFiles()
+    late = Sources(spark, hand).rides.where("rideid = 8").withColumn("rideid", F.lit(9).cast("bigint")).collect()
+    spark.createDataFrame(late, SOURCE_SCHEMAS["bike_rides"]).write.mode("append").parquet(f"{hand}/bike_rides.parquet")
+    assert {r["ride_sk"] for r in warehouse.load_fact_rides(spark, hand).collect()} == before | {9}

@@ -1,7 +1,8 @@
 """Per-session warehouse state shared by the jobs.
 
-The warehouse for a source folder is loaded once per application: the four
-dimensions, the first fact load, then the address-change feed. Jobs read the
+The warehouse for a source folder is loaded on first use: the four dimensions,
+the first fact load, then the address-change feed. When files of the source
+tables have changed since, the next job loads what is new. Jobs read the
 written tables, so a query never recomputes the load and its lineage starts at
 the stored files.
 """
@@ -15,15 +16,18 @@ from pyspark.sql import SparkSession
 
 from tripmart.plans.warehouse import Warehouse
 from tripmart.session import lasting_root, storage_root
-from tripmart.sources.storage import list_children
-from tripmart.sources.tables import Sources
+from tripmart.sources.storage import files_state, list_children
+from tripmart.sources.tables import Sources, table_path
 
 #: Tables that a later application continues instead of building them anew.
 CONTINUED = {"warehouse", "graph", "stream_fact_rides", "stream_departures", "stream_weather", "stream_address_changes",
              "stream_ride_weather", "rider_days"}
 
+#: Tables that the warehouse is loaded from.
+WAREHOUSE_SOURCES = ["bike_rides", "lock_slots", "stations", "subscriptions", "riders", "weather_files", "address_changes"]
+
 _LOCK = threading.Lock()
-_LOADED: dict[tuple[str, str], Warehouse] = {}
+_LOADED: dict[tuple[str, str], tuple[Warehouse, str]] = {}
 _INGESTED: dict[str, Warehouse] = {}
 
 
@@ -49,7 +53,7 @@ def ingested(spark: SparkSession, source_dir: str) -> Warehouse:
     """The warehouse of ``source_dir`` with at least its weather files ingested (once per application)."""
     root = folder_for(spark, "warehouse", source_dir)
     with _LOCK:
-        wh = _LOADED.get((root, source_dir))
+        wh, _ = _LOADED.get((root, source_dir), (None, ""))
         if wh is None:
             wh = _INGESTED.get(root)
         if wh is None:
@@ -60,13 +64,14 @@ def ingested(spark: SparkSession, source_dir: str) -> Warehouse:
 
 
 def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The loaded warehouse of ``source_dir`` (loaded on first use in this application)."""
+    """The loaded warehouse of ``source_dir``, brought up to date if its files have changed since the last call."""
     root = folder_for(spark, "warehouse", source_dir)
     key = (root, source_dir)
+    state = files_state(spark, [table_path(source_dir, name) for name in WAREHOUSE_SOURCES])
     with _LOCK:
-        wh = _LOADED.get(key)
-        if wh is None:
-            wh = _INGESTED.get(root) or Warehouse(spark, root)
+        wh, loaded = _LOADED.get(key, (None, ""))
+        if wh is None or loaded != state:
+            wh = wh or _INGESTED.get(root) or Warehouse(spark, root)
             wh.load(sources(spark, source_dir))
-            _LOADED[key] = wh
+            _LOADED[key] = wh, state
     return wh

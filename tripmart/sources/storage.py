@@ -9,6 +9,8 @@ is simply ignored. One writer per table is assumed.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,6 +40,16 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
+def files_state(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and times of the files at ``paths`` (files, or folders of files)."""
+    seen = hashlib.sha1()
+    for path in paths:
+        fs, jpath = _fs(spark, path)
+        for status in (fs.listStatus(jpath) if fs.exists(jpath) else []):
+            seen.update(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return seen.hexdigest()
+
+
 class SnapshotStore:
     """Tables kept as numbered, immutable snapshots under one root folder."""
 
