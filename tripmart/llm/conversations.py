@@ -79,8 +79,10 @@ def format_conversations(messages: DataFrame, branches: int | None = None) -> Da
     text counts. A NULL ``tree_id`` is a tree like any other. An empty table gives
     an empty one.
     """
-    # A struct around a NULL equals another one, so no join loses the tree without an id.
-    messages = messages.withColumn("tree_id", F.struct("tree_id"))
+    # A struct around a NULL equals another one, so no join loses the tree without an id. Plain ids join with less memory.
+    unnamed = not messages.where("tree_id is null").isEmpty()
+    if unnamed:
+        messages = messages.withColumn("tree_id", F.struct("tree_id"))
     fields = ["parent_id", "role", "text", "score"]
     one = (messages.groupBy("tree_id", "message_id").agg(F.min(F.struct(*fields)).alias("m"))
            .select("tree_id", "message_id", "m.*"))
@@ -98,7 +100,7 @@ def format_conversations(messages: DataFrame, branches: int | None = None) -> Da
                     (end - F.char_length("body")).alias("start"), end.alias("end"),
                     (role == "assistant").alias("loss"))
     turns = pieces.select(*path, turn.alias("t")).groupBy(*path).agg(F.array_sort(F.collect_list("t")).alias("ts"))
-    return turns.select("tree_id.tree_id", *path[1:], F.array_join(F.transform("ts", lambda t: t.turn), "").alias("formatted"),
+    return turns.select("tree_id.tree_id" if unnamed else "tree_id", *path[1:], F.array_join(F.transform("ts", lambda t: t.turn), "").alias("formatted"),
                         F.transform(F.filter("ts", lambda t: t.loss), lambda t: F.struct(
                             t.start.alias("start"), t.end.alias("end"))).alias("loss"))
 
