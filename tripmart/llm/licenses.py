@@ -34,20 +34,20 @@ FAMILIES = (
      ("lesser", "library general", "lgpl")),
     ("gpl", r"gnu general public licen[cs]e|gnu gpl|gpl", ("1.0", "2.0", "3.0"), ("gnu", "gpl")),
     ("gfdl", r"gnu free documentation licen[cs]e|gfdl", ("1.1", "1.2", "1.3"), ("documentation", "gfdl")),
-    ("apache", r"apache (?:software )?licen[cs]e|apache", ("1.0", "1.1", "2.0"), ("apache",)),
-    ("mpl", r"mozilla public licen[cs]e|mpl", ("1.0", "1.1", "2.0"), ("mozilla", "mpl")),
-    ("epl", r"eclipse public licen[cs]e|epl", ("1.0", "2.0"), ("eclipse", "epl")),
+    ("apache", r"apache (?:software )?licen[cs]e", ("1.0", "1.1", "2.0"), ("apache",)),
+    ("mpl", r"mozilla public licen[cs]e", ("1.0", "1.1", "2.0"), ("mozilla", "mpl")),
+    ("epl", r"eclipse public licen[cs]e", ("1.0", "2.0"), ("eclipse", "epl")),
     ("eupl", r"european union public licen[cs]e|eupl", ("1.0", "1.1", "1.2"), ("european", "eupl")),
     ("cddl", r"common development and distribution licen[cs]e|cddl", ("1.0", "1.1"), ("common development", "cddl")),
-    ("cpl", r"common public licen[cs]e|cpl", ("1.0",), ("common public", "cpl")),
-    ("osl", r"open software licen[cs]e|osl", ("1.0", "2.0", "2.1", "3.0"), ("open software", "osl")),
-    ("afl", r"academic free licen[cs]e|afl", ("1.1", "1.2", "2.0", "2.1", "3.0"), ("academic", "afl")),
+    ("cpl", r"common public licen[cs]e", ("1.0",), ("common public", "cpl")),
+    ("osl", r"open software licen[cs]e", ("1.0", "2.0", "2.1", "3.0"), ("open software", "osl")),
+    ("afl", r"academic free licen[cs]e", ("1.1", "1.2", "2.0", "2.1", "3.0"), ("academic", "afl")),
     ("artistic", r"artistic licen[cs]e", ("1.0", "2.0"), ("artistic",)),
-    ("bsl", r"boost software licen[cs]e|bsl", ("1.0",), ("boost", "bsl")),
-    ("busl", r"business source licen[cs]e|busl", ("1.1",), ("business", "busl")),
-    ("ofl", r"(?:sil )?open font licen[cs]e|ofl", ("1.0", "1.1"), ("open font", "ofl")),
+    ("bsl", r"boost software licen[cs]e", ("1.0",), ("boost", "bsl")),
+    ("busl", r"business source licen[cs]e", ("1.1",), ("business", "busl")),
+    ("ofl", r"(?:sil )?open font licen[cs]e", ("1.0", "1.1"), ("open font", "ofl")),
     ("psf", r"python software foundation licen[cs]e|psf licen[cs]e", ("2.0",), ("python", "psf")),
-    ("zpl", r"zope public licen[cs]e|zpl", ("1.1", "2.0", "2.1"), ("zope", "zpl")),
+    ("zpl", r"zope public licen[cs]e", ("1.1", "2.0", "2.1"), ("zope", "zpl")),
     ("odbl", r"open (?:data commons open )?database licen[cs]e|odbl", ("1.0",), ("database", "odbl")),
     ("cecill", r"cecill(?: free software)?(?: licen[cs]e)?", ("1.0", "1.1", "2.0", "2.1"), ("cecill",)),
     ("cc-by-nc-nd", r"(?:cc|creative commons) (?:by|attribution) (?:nc|non ?commercial) (?:nd|no ?deriv\w*)",
@@ -77,6 +77,10 @@ FAMILIES = (
     ("vim", r"vim licen[cs]e", (), ("vim",)),
 )
 
+#: Labels that are short names as well, but mean other things too: leagues, ranks, airports, a helicopter.
+#: They count only beside a word such as "license" or a version.
+AMBIGUOUS = frozenset({"apache", "mpl", "epl", "cpl", "osl", "afl", "bsl", "busl", "ofl", "zpl"})
+
 #: Sentences of license texts that name no license: pattern, label, keyword.
 SENTENCES = (
     (r"permission is hereby granted free of charge to any person obtaining a copy", "mit", "hereby granted"),
@@ -104,10 +108,12 @@ def license_rules() -> list[Rule]:
     rules = [Rule(f"phrase:{words}", label, PLAIN, (words,), words) for words, label in PHRASES]
     for stem, name, versions, keywords in FAMILIES:
         tag = " ".join(re.split(r"[^a-z0-9]+", stem))
+        beside = rf"{name}|{stem} licen[cs]ed?|licen[cs]e {stem}" if stem in AMBIGUOUS else name
+        called = rf"{name}|{stem}" if stem in AMBIGUOUS else name
         rules += [
-            Rule(f"name:{stem}", stem, NAMED, keywords, name),
+            Rule(f"name:{stem}", stem, NAMED, keywords, beside),
             Rule(f"notice:{stem}", stem, NOTICE, keywords,
-                 rf"(?:licen[cs]ed|released|distributed|available) under (?:the )?(?:terms of )?(?:the )?(?:{name})"),
+                 rf"(?:licen[cs]ed|released|distributed|available) under (?:the )?(?:terms of )?(?:the )?(?:{called})"),
             Rule(f"tag:{stem}", stem, IDENTIFIER, ("spdx",), rf"spdx license identifier {tag}"),
             Rule(f"address:{stem}", stem, IDENTIFIER, ("opensource",), rf"opensource org licenses {tag}"),
         ]
@@ -117,7 +123,8 @@ def license_rules() -> list[Rule]:
             rules += [
                 Rule(f"version:{stem}-{version}", f"{stem}-{version}", VERSIONED, keywords,
                      rf"(?:{name})(?: licen[cs]e)? (?:as published by the free software foundation )?"
-                     rf"(?:either )?(?:version |v ?)?{short}"),
+                     rf"(?:either )?(?:version |v ?)?{short}|"
+                     rf"(?:{called})(?:(?: licen[cs]e)? (?:version |v ?)|v){short}|{tag}(?: licen[cs]e)? {v}"),
                 Rule(f"tag:{stem}-{version}", f"{stem}-{version}", IDENTIFIER, ("spdx",),
                      rf"spdx license identifier {tag} {v}"),
             ]
@@ -139,12 +146,17 @@ def _word_count(text: str) -> int:
 def suppress_contained(found: list[tuple]) -> list[tuple]:
     """Drop detections inside a better one; ``found`` holds (first, end, rule), ends exclusive.
 
-    Better detections come first, so one pass over the kept ones decides. Phrase rules stay.
+    In order of their starts, longest first, a detection lies inside an
+    earlier one if that one ends no sooner. So the furthest end for each
+    priority decides. Phrase rules stay and suppress nothing.
     """
-    kept: list[tuple] = []
-    for first, end, rule in sorted(found, key=lambda x: (-x[2].priority, x[0] - x[1], x[0], x[2].name)):
-        if rule.priority == PLAIN or not any(a <= first and end <= b for a, b, r in kept if r.priority != PLAIN):
+    kept, ends = [], [0] * (IDENTIFIER + 1)
+    for first, end, rule in sorted(found, key=lambda x: (x[0], -x[1], -x[2].priority, x[2].name)):
+        if rule.priority == PLAIN:
+            kept.append((first, end, rule))
+        elif max(ends[rule.priority:]) < end:
             kept.append((first, end, rule))
+            ends[rule.priority] = end
     return sorted(kept, key=lambda x: (x[0], x[1], x[2].name))
 
 
@@ -172,8 +184,10 @@ def _scanner(rules: list[Rule]):
                     rule = rules[k]
                     if not any(w in words for w in rule.keywords):
                         continue
+                    first = at = 0
                     for m in patterns[k].finditer(words):
-                        first = words.count(" ", 0, m.start())
+                        first += words.count(" ", at, m.start())
+                        at = m.start()
                         found.append((first, first + m[0].count(" ") + 1, rule))
             detections.append([(r.name, r.label, r.priority, a, b) for a, b, r in suppress_contained(found)])
         return [ids, counts, [[dict(zip(("rule", "label", "priority", "first_word", "end_word"), d)) for d in ds]
