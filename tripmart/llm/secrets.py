@@ -28,7 +28,9 @@ KINDS = ("assign", "access", "hex", "novel")
 #: Words that make a nearby string sensitive.
 SENSITIVE = re.compile(r"password|passwd|passphrase|secret|token|api.?key|private.?key|access.?key|credential|bearer|"
                        r"authorization|signature|client.?id|AKIA", re.IGNORECASE | re.ASCII)
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+DIGIT = re.compile(r"[0-9]")
+CASE_CHANGE = re.compile(r"[a-z](?=[A-Z])|[A-Z](?=[a-z])")
 
 #: Identifiers that code and configuration files are full of; the compressor starts with them.
 IDENTIFIERS = (
@@ -55,6 +57,18 @@ def plain_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
+def is_word_like(token: str) -> bool:
+    """Whether ``token`` has no digit and its letters come as in words and identifiers.
+
+    Long words are new to the compressor too. Random letters change case
+    again and again, or have fewer vowels than a word.
+    """
+    if DIGIT.search(token):
+        return False
+    vowels = sum(map(token.count, "aeiouAEIOU"))
+    return 3 * len(CASE_CHANGE.findall(token)) < len(token) and 4 * vowels >= sum(map(str.isalpha, token))
+
+
 class Novelty:
     """Marginal compressed bytes of a string, given what surrounds it and the identifier dictionary."""
 
@@ -75,21 +89,26 @@ def _scanner(least_novelty: float):
     def scores(text: str, spans: list[tuple[int, int, str]]) -> list[tuple[int, int, str, float]]:
         fresh = lambda a, b: novelty(text[max(0, a - AROUND):a], text[a:b], text[b:b + AROUND])
         out = [(a, b, kind, fresh(a, b)) for a, b, kind in spans]
-        last = 0
-        for word in SENSITIVE.finditer(text):
-            reach = word.end() + NEAR
-            for m in CANDIDATE.finditer(text, max(last, word.start() - NEAR)):
-                if m.start() > reach:
-                    break
-                start, last = m.span()
-                if rest := REST.match(text, last):
-                    last = rest.end()
-                secret = any(a < last and start < b for a, b, _ in spans)
-                if not secret and (share := fresh(start, last)) >= least_novelty:
-                    out.append((start, last, "novel", share))
-                    secret = True
-                # A secret may go on in the next lines, and a block of lines may begin with one that is no secret.
-                reach = max(reach, last + NEAR if secret else SPACE.match(text, last).end())
+        words = [m.span() for m in SENSITIVE.finditer(text)]
+        last, reach, covered, k, i = 0, -1, 0, 0, 0
+        for m in CANDIDATE.finditer(text) if words else ():
+            start, end = m.span()
+            while k < len(words) and words[k][0] <= end + NEAR:
+                reach = max(reach, words[k][1] + NEAR)
+                k += 1
+            if start < last or start > reach:
+                continue
+            rest = REST.match(text, end)
+            last = rest.end() if rest else end
+            while i < len(spans) and spans[i][0] < last:
+                covered = max(covered, spans[i][1])
+                i += 1
+            secret = covered > start
+            if not secret and not is_word_like(m[0]) and (share := fresh(start, last)) >= least_novelty:
+                out.append((start, last, "novel", share))
+                secret = True
+            # A secret may go on in the next lines, and a block of lines may begin with one that is no secret.
+            reach = max(reach, last + NEAR if secret else SPACE.match(text, last).end())
         return sorted(out, key=lambda s: (s[0], KINDS.index(s[2])))
 
     def scan(ids: list, texts: list) -> list:
@@ -112,7 +131,9 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     are strings near a sensitive word or another secret near one, outside those
     matches, whose marginal compressed size is at least ``least_novelty`` of
     their length; so all lines of a key block are measured. Its short last line
-    is part of the line before. A NULL text
+    is part of the line before. Strings of fewer than 16 characters are not
+    measured, as a short word costs as much as a short key, nor are strings
+    without a digit that read like words (see ``is_word_like``). A NULL text
     is like an empty one; repeated rows give repeated rows.
     """
     schema = T.StructType([
