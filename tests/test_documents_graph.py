@@ -74,9 +74,24 @@ def test_idle_time_parts_follow_calendar_months(spark):
     assert (r["days_idle"], r["hours_idle"], r["minutes_idle"]) == (2, 3, 210)
 
 
+def test_rides_with_one_id_give_each_edge_once(spark):
+    make = spark.createDataFrame
+    stations = make([(1, "Noord"), (2, None)], "stationid bigint, district string")
+    locks = make([(10, 1), (20, 2), (30, None)], "lockid bigint, stationid bigint")
+    vehicles, riders = make([(7,), (7,)], "vehicleid bigint"), make([(5,), (5,), (6,)], "userid bigint")
+    subscriptions = make([(1, 5), (2, 5), (3, 6), (4, 99), (None, 5)], "subscriptionid bigint, userid bigint")
+    rides = make([(1, 10, 20, 7, 1), (1, 10, 20, 7, 1), (1, 10, 10, 7, 2), (2, 30, None, 8, 4), (3, 20, 10, None, None)],
+                 "rideid bigint, startlockid bigint, endlockid bigint, vehicleid bigint, subscriptionid bigint")
+    got = sorted(tuple(r) for r in G.graph_edge_rows(stations, locks, vehicles, riders, subscriptions, rides).collect())
+    assert got == sorted([
+        ("STATION_IN_DISTRICT", "1", "Noord"), ("LOCK_IN_STATION", "10", "1"), ("LOCK_IN_STATION", "20", "2"),
+        ("STARTS_AT", "1", "10"), ("ENDS_AT", "1", "20"), ("ENDS_AT", "1", "10"), ("USES", "1", "7"),
+        ("INITIATED_BY", "1", "5"), ("STARTS_AT", "3", "20"), ("ENDS_AT", "3", "10")])
+
+
 def test_documents_written_per_part(spark, sf0001):
     from tripmart.sources.storage import list_children
-    documents.collection(spark, sf0001)
+    documents.export_ride_documents(spark, sf0001)
     export = documents.document_store(spark, sf0001).current_path("export")
     parts = [p for p in list_children(spark, export) if p.startswith("part=")]
     assert parts and all(p in {"part=1", "part=2", "part=3"} for p in parts)

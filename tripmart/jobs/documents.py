@@ -26,39 +26,37 @@ def document_store(spark: SparkSession, source_dir: str) -> SnapshotStore:
 
 
 def export_documents(spark: SparkSession, source_dir: str, store: SnapshotStore) -> str:
-    """Write the ride documents as JSON Lines, one folder per part, keeping NULL fields; returns the folder."""
-    src = sources(spark, source_dir)
-    docs = N.split_by_date_ranges(N.ride_documents(src.rides, src.vehicles, src.bikelots, src.bike_types))
-    store.write("export", docs, partition_by=["part"], fmt="json",
+    """Write the stored ride documents as JSON Lines, one folder per part, keeping NULL fields; returns the folder."""
+    store.write("export", collection(spark, source_dir), partition_by=["part"], fmt="json",
                 options={"ignoreNullFields": "false", "compression": "gzip", **JSON_TIMES})
     return store.current_path("export")
 
 
-def import_documents(spark: SparkSession, export_path: str, store: SnapshotStore) -> DataFrame:
-    """Import exported JSON documents into a columnar collection, one folder per part.
-
-    The JSON is read with the declared document schema, so timestamps arrive
-    typed; queries on the collection then read only the nested fields they
-    use and only the parts they filter on.
-    """
-    docs = spark.read.schema(RIDE_DOCUMENT_SCHEMA).options(**JSON_TIMES).json(export_path)
-    return store.write("collection", docs, partition_by=["part"])
+def read_documents(spark: SparkSession, export_path: str) -> DataFrame:
+    """Exported JSON documents with their ``part``, timestamps typed by the declared schema."""
+    return (spark.read.schema(RIDE_DOCUMENT_SCHEMA).options(**JSON_TIMES).json(export_path)
+            .select(F.col("part").cast("int").alias("part"), *RIDE_DOCUMENT_SCHEMA.fieldNames()))
 
 
 def collection(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The imported ride documents with the ``part`` they were exported in (exported and imported once)."""
+    """The ride documents with the ``part`` each belongs to, stored by column and part on first use.
+
+    Queries on them read only the nested fields they use and the parts they filter on.
+    """
     store = document_store(spark, source_dir)
     with _LOCK:
         if not store.exists("collection"):
-            export = store.current_path("export") or export_documents(spark, source_dir, store)
-            import_documents(spark, export, store)
+            src = sources(spark, source_dir)
+            docs = N.ride_documents(src.rides, src.vehicles, src.bikelots, src.bike_types)
+            store.write("collection", N.split_by_date_ranges(docs), partition_by=["part"])
     return (store.read("collection")
             .select(F.col("part").cast("int").alias("part"), *RIDE_DOCUMENT_SCHEMA.fieldNames()))
 
 
 def export_ride_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every ride as a nested document with its vehicle, lot and bike type, per export part."""
-    return collection(spark, source_dir)
+    """Every ride as a nested document with its vehicle, lot and bike type, exported as JSON per part and read back."""
+    store = document_store(spark, source_dir)
+    return read_documents(spark, store.current_path("export") or export_documents(spark, source_dir, store))
 
 
 def exchange_document_arrays(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.sources.storage import stored
+
 
 def assign_surrogate_keys(rows: DataFrame, key_col: str, order_by: list[Column], start_after: int = 0,
                           buckets: int | None = None) -> DataFrame:
@@ -17,13 +19,13 @@ def assign_surrogate_keys(rows: DataFrame, key_col: str, order_by: list[Column],
     the sizes of the ranges before them. Only one row per range (the range
     sizes) is ever gathered, so the cost is one range shuffle whatever the size.
 
-    The rows are checkpointed with their range. Range boundaries are sampled
+    The rows are stored with their range. Range boundaries are sampled
     anew each time Spark plans the shuffle, so sizes and row numbers taken from
     two plans would belong to different ranges, and keys would repeat.
     """
     spark = rows.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(n, *order_by).withColumn("_bucket", F.spark_partition_id()).checkpoint()
+    ranged = stored(rows.repartitionByRange(n, *order_by).withColumn("_bucket", F.spark_partition_id()))
     numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_by)))
     sizes = numbered.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # One row per range: a window without partitioning is bounded by the range count.

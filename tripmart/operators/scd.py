@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.sequences import next_in_sequence, position_in_sequence, previous_in_sequence
+from tripmart.sources.storage import stored
 
 
 def _null_safe_differs(cols_a: list[Column], cols_b: list[Column]) -> Column:
@@ -55,17 +56,17 @@ def apply_scd2_changes(base: DataFrame, changes: DataFrame, key: str, tracked: l
     day = F.coalesce(F.to_date(changed_at), F.lit("0001-01-01").cast("date"))
     with_prev = previous_in_sequence(current.unionByName(feed), key, order, day, tracked)
     changed = _null_safe_differs([F.col(c) for c in tracked], [F.col(f"previous_{c}") for c in tracked])
-    # Effective changes are at most the feed's size. They are checkpointed (written under the session's
-    # checkpoint folder): the three sequence passes below then start from stored rows, and the plan does
+    # Effective changes are at most the feed's size. They are written to the session's
+    # shared folder: the three sequence passes below then start from stored rows, and the plan does
     # not grow with every pass that reads its input twice.
-    effective = (with_prev.where(F.col(changed_at).isNotNull() & changed)
-                 .drop(*[f"previous_{c}" for c in tracked])).checkpoint()
+    effective = stored(with_prev.where(F.col(changed_at).isNotNull() & changed)
+                       .drop(*[f"previous_{c}" for c in tracked]))
     numbered = position_in_sequence(effective, key, order, F.to_date(changed_at))
     numbered = next_in_sequence(numbered, key, order, F.to_date(changed_at), [changed_at])
-    steps = numbered.select(
+    steps = stored(numbered.select(
         key, *[F.col(c).alias(f"_new_{c}") for c in tracked],
         F.to_date(changed_at).alias("_from"), F.to_date(f"next_{changed_at}").alias("_until"),
-        F.col("position").alias("_step"), F.col("length").alias("_steps")).checkpoint()
+        F.col("position").alias("_step"), F.col("length").alias("_steps")))
     first_change = steps.where(F.col("_step") == 1).select(key, F.col("_from").alias("_first"))
 
     touched = active.join(first_change, key)

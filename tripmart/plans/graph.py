@@ -88,24 +88,26 @@ def graph_edge_rows(stations: DataFrame, locks: DataFrame, vehicles: DataFrame,
                          "STATION_IN_DISTRICT", _text("stationid"), F.col("district"))
     located = locks.where(F.col("stationid").isNotNull())
     in_station = _edges(located, "LOCK_IN_STATION", _text("lockid"), _text("stationid"))
-    known_locks = lookup(located.select(F.col("lockid").alias("_lock")).distinct())
-    rides_k = rides.select("rideid", "startlockid", "endlockid", "vehicleid",
-                           "userid" if subscriptions is None else "subscriptionid")
-    starts = _edges(rides_k.join(known_locks, F.col("startlockid") == F.col("_lock"), "left_semi"),
-                    "STARTS_AT", _text("rideid"), _text("startlockid"))
-    ends = _edges(rides_k.join(known_locks, F.col("endlockid") == F.col("_lock"), "left_semi"),
-                  "ENDS_AT", _text("rideid"), _text("endlockid"))
-    uses = _edges(rides_k.join(vehicles.select("vehicleid").distinct(), "vehicleid", "left_semi"),
-                  "USES", _text("rideid"), _text("vehicleid"))
-    known_riders = riders.select("userid").distinct()
+    riders = riders.select("userid").distinct()
     if subscriptions is None:
-        ridden = rides_k.join(known_riders, "userid", "left_semi")
+        by, owners = "userid", riders.select(F.col("userid").alias("_by"), F.col("userid").alias("_user"))
     else:
-        owners = subscriptions.select("subscriptionid", "userid").join(known_riders, "userid", "left_semi")
-        ridden = rides_k.join(owners, "subscriptionid")
-    initiated = _edges(ridden, "INITIATED_BY", _text("rideid"), _text("userid"))
-    return (in_district.unionByName(in_station).unionByName(starts).unionByName(ends)
-            .unionByName(uses).unionByName(initiated).distinct())
+        by = "subscriptionid"
+        owners = (subscriptions.join(riders, "userid", "left_semi")
+                  .select(F.col("subscriptionid").alias("_by"), F.col("userid").alias("_user")).distinct())
+    known = lambda rows, key, name: lookup(rows.select(F.col(key).alias(name)).distinct())
+    found = (rides.select(_text("rideid").alias("src"), "startlockid", "endlockid", "vehicleid", by)
+             .join(known(located, "lockid", "_start"), F.col("startlockid") == F.col("_start"), "left")
+             .join(known(located, "lockid", "_end"), F.col("endlockid") == F.col("_end"), "left")
+             .join(known(vehicles, "vehicleid", "_vehicle"), F.col("vehicleid") == F.col("_vehicle"), "left")
+             .join(lookup(owners), F.col(by) == F.col("_by"), "left"))
+    targets = {"STARTS_AT": "_start", "ENDS_AT": "_end", "USES": "_vehicle", "INITIATED_BY": "_user"}
+    # Rides are shuffled once, by their id; telling their edges apart then needs no shuffle of its own.
+    of_rides = (found.select("src", *targets.values()).repartition("src")
+                .select("src", F.inline(F.array(*[F.struct(F.lit(rel).alias("rel"), _text(c).alias("dst"))
+                                                  for rel, c in targets.items()])))
+                .where("dst is not null").select("rel", "src", "dst").distinct())
+    return in_district.unionByName(in_station).distinct().unionByName(of_rides)
 
 
 def vertex_listing(vertices: dict[str, DataFrame]) -> DataFrame:

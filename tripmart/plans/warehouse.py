@@ -13,7 +13,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from tripmart.operators.scd import apply_scd2_changes
 from tripmart.plans import dimensions as D
 from tripmart.plans import facts as FX
 from tripmart.sources.schemas import STAR_SCHEMAS
-from tripmart.sources.storage import SnapshotStore
+from tripmart.sources.storage import SnapshotStore, stored
 from tripmart.sources.tables import Sources
 from tripmart.sources.weather import assess_weather_files, quarantine_of, reports_of, weather_classify
 
@@ -91,11 +90,10 @@ class Warehouse:
         for seen in (seen_reports, seen_bad):
             if seen is not None:
                 files = files.join(seen.select("path"), "path", "left_anti")
-        # Parsed once: both outputs are written from the persisted assessment.
-        assessed = assess_weather_files(files).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
+        # Parsed once: both outputs are written from the stored assessment.
+        assessed = stored(assess_weather_files(files).drop("body"))
         self.store.append("weather_reports", reports_of(assessed))
         self.store.append("weather_quarantine", quarantine_of(assessed))
-        assessed.unpersist()
 
     def load_dim_weather(self) -> None:
         """Store the weather types that aren't there yet."""
@@ -103,10 +101,10 @@ class Warehouse:
         if not self.store.exists("dim_weather"):
             self.store.write("dim_weather", types)
             return
-        stored = self.store.read("dim_weather")
-        missing = types.join(stored, "weather_sk", "left_anti")
+        present = self.store.read("dim_weather")
+        missing = types.join(present, "weather_sk", "left_anti")
         if missing.take(1):
-            self.store.write("dim_weather", stored.unionByName(missing))
+            self.store.write("dim_weather", present.unionByName(missing))
 
     def load_dim_date(self, rides: DataFrame) -> None:
         existing = self.appended("dim_date")
@@ -138,9 +136,9 @@ class Warehouse:
             changes = (candidates.select("clientid", "address", "country_code",
                                          F.lit(as_of).cast("date").cast("timestamp_ntz").alias("changed_at"))
                        .dropDuplicates(["clientid", "address", "country_code"]))
-            # Checkpointed so the change application starts from stored rows, not from the whole plan above.
+            # Stored so the change application starts from stored rows, not from the whole plan above.
             snapshot = self._with_new_keys(apply_scd2_changes(
-                snapshot.checkpoint(), changes, "clientid", ["address", "country_code"],
+                stored(snapshot), changes, "clientid", ["address", "country_code"],
                 "changed_at", D.SCD_OPEN_END, surrogate_key="client_sk"))
         self.store.write("dim_clients", snapshot)
 
@@ -149,19 +147,19 @@ class Warehouse:
 
         Versions that are stored already keep their keys, which facts may refer to.
 
-        The applied rows are checkpointed first: both halves below read them, and
+        The applied rows are stored first: both halves below read them, and
         without the cut the plan would repeat the whole change application.
         """
-        stored = self.dim_clients()
-        known = stored.select(F.col("clientid").alias("_id"), F.col("subscription_type").alias("_type"),
+        present = self.dim_clients()
+        known = present.select(F.col("clientid").alias("_id"), F.col("subscription_type").alias("_type"),
                               F.col("scd_version").alias("_version"), F.col("client_sk").alias("_key"))
         same = ((F.col("clientid") == F.col("_id")) & F.col("subscription_type").eqNullSafe(F.col("_type"))
                 & (F.col("scd_version") == F.col("_version")))
-        applied = (applied.join(known, same, "left").withColumn("client_sk", F.coalesce("client_sk", "_key"))
-                   .select(*applied.columns).checkpoint())
+        applied = stored(applied.join(known, same, "left").withColumn("client_sk", F.coalesce("client_sk", "_key"))
+                         .select(*applied.columns))
         kept = applied.where(F.col("client_sk").isNotNull())
         new = assign_surrogate_keys(applied.where(F.col("client_sk").isNull()).drop("client_sk"), "client_sk",
-                                    D.client_order(), max(max_key(kept, "client_sk"), max_key(stored, "client_sk"))).select(*kept.columns)
+                                    D.client_order(), max(max_key(kept, "client_sk"), max_key(present, "client_sk"))).select(*kept.columns)
         return kept.unionByName(new)
 
     def load_dimensions(self, src: Sources) -> None:
@@ -200,9 +198,9 @@ class Warehouse:
         files and row groups cover narrow date ranges and date filters skip the
         rest, while a day with a large share of rides still splits over tasks.
         """
-        # Checkpointed: facts and rejects are split from stored rows, also after the loss of an executor.
-        assessed = (self.assess(src, rides).where("reason is null or reason != 'already_loaded'")
-                    .select("rideid", *FX.FACT_COLUMNS[1:], "reason").checkpoint())
+        # Facts and rejects are split from stored rows, also after the loss of an executor.
+        assessed = stored(self.assess(src, rides).where("reason is null or reason != 'already_loaded'")
+                          .select("rideid", *FX.FACT_COLUMNS[1:], "reason"))
         facts = FX.fact_rows(assessed)
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         self.store.append("fact_rides", facts.repartitionByRange(n, "date_sk", "ride_sk")

@@ -10,11 +10,14 @@ is simply ignored. One writer per table is assumed.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripmart.session import storage_root
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -50,6 +53,16 @@ def files_state(spark: SparkSession, paths: list[str]) -> str:
     return seen.hexdigest()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's shared folder as Parquet and read back.
+
+    Cuts the lineage like a checkpoint, but readers take only the columns they use.
+    """
+    path = f"{storage_root(df.sparkSession)}/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class SnapshotStore:
     """Tables kept as numbered, immutable snapshots under one root folder."""
 
