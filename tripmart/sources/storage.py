@@ -191,10 +191,11 @@ def write_batch(spark: SparkSession, root: str, batch_id: int, df: DataFrame) ->
     df.write.mode("errorifexists").parquet(f"{folder}/attempt={nxt:04d}")
 
 
-def read_batches(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """One finished attempt of each micro-batch under ``root`` with its number ``batch`` (None when there is none).
+def read_batches(spark: SparkSession, root: str, before: int | None = None,
+                 numbered: bool = False) -> DataFrame | None:
+    """One finished attempt of each micro-batch under ``root`` (None when there is none).
 
-    ``before`` leaves out batches from that number on.
+    ``before`` leaves out batches from that number on; ``numbered`` adds each row's batch number as ``batch``.
     """
     paths = []
     for batch in list_children(spark, root):
@@ -206,4 +207,4 @@ def read_batches(spark: SparkSession, root: str, before: int | None = None) -> D
             paths.append(f"{root}/{batch}/{done[-1]}")
     if not paths:
         return None
-    return spark.read.option("basePath", root).parquet(*paths).drop("attempt")
+    return spark.read.option("basePath", root).parquet(*paths).drop("attempt", *([] if numbered else ["batch"]))

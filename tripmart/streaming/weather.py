@@ -31,7 +31,7 @@ class StreamingRideWeather:
         self.spark, self.src, self.root = spark, Sources(spark, source_dir), root
 
     def _stored(self, name: str, before: int | None = None) -> DataFrame | None:
-        return read_batches(self.spark, f"{self.root}/{name}", before)
+        return read_batches(self.spark, f"{self.root}/{name}", before, numbered=True)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         rides = ride_extract(batch.where("ride is not null").select("ride.*"), self.src.locks, self.src.stations,
