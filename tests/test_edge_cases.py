@@ -14,6 +14,7 @@ from tripmart.plans.quality import missing_weather_reports
 from tripmart.plans.warehouse import Warehouse
 from tripmart.jobs import analytics, graph, warehouse
 from tripmart.jobs.context import folder_for, warehouse as loaded_warehouse
+from tripmart.sources.schemas import SOURCE_SCHEMAS
 from tripmart.sources.tables import Sources
 
 
@@ -116,6 +117,29 @@ def test_address_changes_in_order_and_idempotent(spark, hand):
     assert again.count() == warehouse.apply_address_changes(spark, hand).count()
 
 
+def test_respellings_open_no_client_version(spark, hand, tmp_path):
+    wh, src = Warehouse(spark, str(tmp_path)), Sources(spark, hand)
+    wh.load_dim_clients(src)
+
+    def versions(*changes):
+        feed = spark.createDataFrame([(1, *c[:-1], dt.datetime.fromisoformat(c[-1])) for c in changes],
+                                     SOURCE_SCHEMAS["address_changes"])
+        dim = wh.apply_address_changes(feed, src.riders).where("clientid = 1")
+        return [(v, start.day, address.split("\n")[0]) for v, start, address in
+                rows(dim, "scd_version", "scd_start", "address")]
+
+    # Made-up changes: the first address in other letters, a move, the new street with a slip, and a move back.
+    assert versions(("lange  straat", "1", "2000", "ANTWERPEN", "be", "2023-01-05 12:00"),
+                    ("Oude Straat", "4", "2018", "Antwerpen", "BE", "2023-01-06 12:00"),
+                    ("Oude Strat", "4", "2018", "Antwerpen", "BE", "2023-01-08 12:00"),
+                    ("Lange Straat", "1", "2000", "Antwerpen", "BE", "2023-01-09 12:00")) == [
+        (1, 2, "Lange Straat 1"), (2, 6, "Oude Straat 4"), (3, 9, "Lange Straat 1")]
+    # A late change makes the slip a move back to the old street.
+    assert versions(("Kade", "9", "2060", "Antwerpen", "BE", "2023-01-07 12:00")) == [
+        (1, 2, "Lange Straat 1"), (2, 6, "Oude Straat 4"), (3, 7, "Kade 9"), (4, 8, "Oude Strat 4"),
+        (5, 9, "Lange Straat 1")]
+
+
 def test_weather_quarantine(spark, hand):
     got = rows(warehouse.weather_quarantine(spark, hand), "path", "reason")
     assert got == [("weather/2100_2023-01-03_08h.json", "empty"), ("weather/2100_2023-01-03_09h.json", "unparsable"),

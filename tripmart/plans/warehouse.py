@@ -21,6 +21,7 @@ from tripmart.operators.keys import assign_surrogate_keys, max_key
 from tripmart.operators.scd import apply_scd2_changes
 from tripmart.plans import dimensions as D
 from tripmart.plans import facts as FX
+from tripmart.plans.moves import ADDRESS, client_moves
 from tripmart.sources.schemas import STAR_SCHEMAS
 from tripmart.sources.storage import SnapshotStore, stored
 from tripmart.sources.tables import Sources
@@ -79,7 +80,7 @@ class Warehouse:
 
         Ingested weather reports stay: they are a copy of the source files.
         """
-        for name in (*STAR_SCHEMAS, "initial_clients", "address_changes", "fact_rejects"):
+        for name in (*STAR_SCHEMAS, "initial_clients", "address_feed", "fact_rejects"):
             self.store.drop(name)
         for name, schema in STAR_SCHEMAS.items():
             self.store.write(name, self.spark.createDataFrame([], schema))
@@ -207,37 +208,45 @@ class Warehouse:
                           .sortWithinPartitions("date_sk", "ride_sk"))
         self.store.write("fact_rejects", FX.reject_rows(assessed))
 
-    def apply_address_changes(self, changes: DataFrame) -> DataFrame:
+    def apply_address_changes(self, changes: DataFrame, respelt_from: DataFrame | None = None) -> DataFrame:
         """Apply an address-change feed to the client dimension and write the next snapshot.
 
         Changes are stored, and the result depends only on the clients'
         initial versions and the set of all changes so far: replaying a feed
-        adds nothing, and a late change takes its place in time.
+        adds nothing, and a late change takes its place in time. With
+        ``respelt_from``, the riders with the addresses they had at first,
+        changes that only spell the address in force differently open no
+        version (see ``client_moves``).
         """
         base = self.dim_clients(initial=True)
-        feed = changes.select(F.col("userid").alias("clientid"),
-                              postal_address(F.col("street"), F.col("number"), F.col("zipcode"),
-                                             F.col("city")).alias("address"),
-                              "country_code", "changed_at")
-        earlier = self.appended("address_changes")
-        self.store.append("address_changes", feed.distinct() if earlier is None else feed.subtract(earlier))
-        applied = apply_scd2_changes(base, self.appended("address_changes"), "clientid", ["address", "country_code"],
+        feed = changes.select("userid", *ADDRESS, "changed_at")
+        earlier = self.appended("address_feed")
+        self.store.append("address_feed", feed.distinct() if earlier is None else feed.subtract(earlier))
+        known = self.appended("address_feed")
+        if respelt_from is not None:
+            known = client_moves(known, respelt_from).where("moved")
+        known = known.select(F.col("userid").alias("clientid"),
+                             postal_address(F.col("street"), F.col("number"), F.col("zipcode"),
+                                            F.col("city")).alias("address"),
+                             "country_code", "changed_at")
+        applied = apply_scd2_changes(base, known, "clientid", ["address", "country_code"],
                                      "changed_at", D.SCD_OPEN_END, surrogate_key="client_sk")
         return self.store.write("dim_clients", self._with_new_keys(applied))
 
-    def load(self, src: Sources) -> None:
+    def load(self, src: Sources, keep_respellings: bool = True) -> None:
         """One complete load: what is missing from the dimensions, the address changes and the new rides.
 
         The first load takes facts before address changes, so that they refer
         to the clients as first stored. Later loads, also those of another
         application on the same folder, match new rides with the changed ones.
+        Without ``keep_respellings``, only real moves open a client version.
         """
         facts = self.appended("fact_rides")
         first = facts is None or facts.isEmpty()
         self.load_dimensions(src)
         if first:
             self.load_facts(src)
-        self.apply_address_changes(src.address_changes)
+        self.apply_address_changes(src.address_changes, None if keep_respellings else src.riders)
         if not first:
             self.load_facts(src)
 
