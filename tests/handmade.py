@@ -78,8 +78,9 @@ TABLES = {"stations": STATIONS, "lock_slots": LOCKS, "riders": RIDERS, "subscrip
           "weather_files": WEATHER, "address_changes": ADDRESS_CHANGES}
 
 
-def write_sources(spark, folder: str) -> str:
-    for name, rows in TABLES.items():
+def write_sources(spark, folder: str, **changed: list) -> str:
+    """Write all tables to ``folder``, those in ``changed`` with the rows given there."""
+    for name, rows in (TABLES | changed).items():
         (spark.createDataFrame(rows, SOURCE_SCHEMAS[name]).coalesce(1)
          .write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet")))
     return folder

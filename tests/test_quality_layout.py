@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duckdb_over
+from tests.handmade import RIDES, STATIONS, write_sources
 from tripmart.functions.geo import point_lat, point_lon
 from tripmart.functions.text import postal_address, residence_city, strip_ws, title_case
 from tripmart.jobs import analytics, documents, graph, warehouse
-from tripmart.jobs.context import sources
+from tripmart.jobs.context import folder_for, sources
 from tripmart.plans import layout as L
 from tripmart.plans import quality as Q
+from tripmart.sources.storage import SnapshotStore
 
 
 def test_title_case_and_strip(spark):
@@ -68,6 +70,18 @@ def test_read_operational_sources_counts(spark, sf001):
         assert rejected == 0
 
 
+def test_rows_with_a_null_or_repeated_key_are_set_aside(spark):
+    # Made-up faults: two rides without an id, one ride three times and two stations with the same id.
+    none = (None, *RIDES[0][1:])
+    folder = write_sources(spark, tempfile.mkdtemp(prefix="run-"), bike_rides=[*RIDES, none, none, RIDES[1], RIDES[1]],
+                           stations=[*STATIONS, (3, *STATIONS[0][1:])])
+    counts = {r["table_name"]: tuple(r)[1:] for r in analytics.read_operational_sources(spark, folder).collect()}
+    assert counts["bike_rides"] == (12, 5, 7) and counts["stations"] == (4, 2, 2) and counts["riders"] == (3, 0, 3)
+    store = SnapshotStore(spark, folder_for(spark, "source_quarantine", folder))
+    aside = {name: sorted(str(r[0]) for r in store.read(name).collect()) for name in counts}
+    assert aside == {**dict.fromkeys(counts, []), "bike_rides": ["2", "2", "2", "None", "None"], "stations": ["3", "3"]}
+
+
 def test_constraint_check_finds_no_violation(spark, sf001):
     rows = analytics.warehouse_constraint_check(spark, sf001).collect()
     rules = {(r["table_name"], r["rule"]) for r in rows}

@@ -17,8 +17,8 @@ from tripmart.plans.rebalancing import rebalancing_moves as plan_moves
 from tripmart.plans.routes import quickest_routes as find_routes
 from tripmart.plans.summaries import RiderDays
 from tripmart.sources.schemas import SOURCE_KEYS
-from tripmart.sources.storage import SnapshotStore
-from tripmart.sources.tables import split_key_violations
+from tripmart.sources.storage import SnapshotStore, stored
+from tripmart.sources.tables import broken_keys, split_key_violations
 from tripmart.sources.weather import weather_classify
 
 # Where the quickest routes start.
@@ -187,9 +187,11 @@ def read_operational_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     for name in KEYED_SOURCES:
         df = src.table(name)
         key = SOURCE_KEYS[name]
-        _, rejected = split_key_violations(df, key)
-        store.write(name, rejected)
-        counts.append(Q.key_rule_counts(name, df, key))
+        broken = stored(broken_keys(df, key))
+        _, rejected = split_key_violations(df, key, broken)
+        # Most tables keep their rule; those aren't read again.
+        store.write(name, df.where("false") if broken.isEmpty() else rejected)
+        counts.append(Q.key_rule_counts(name, df, key, broken))
     return reduce(DataFrame.unionByName, counts)
 
 

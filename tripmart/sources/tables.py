@@ -83,16 +83,20 @@ class Sources:
         return self.table("address_changes")
 
 
-def split_key_violations(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split a table into rows that keep the declared key rule and rows that break it.
+def broken_keys(df: DataFrame, key: str) -> DataFrame:
+    """``<key>, n``: the keys that break the declared key rule, NULL or held by several rows, with their rows.
 
-    A row breaks the rule when its key is NULL or when the key occurs more than
-    once (every copy is rejected). The duplicate test is a grouped count of the
-    keys, joined back on the key: the count is partially aggregated before the
-    shuffle, so a hot key costs one row per map task.
+    Rows are counted before the shuffle, so a hot key costs one row for each task.
     """
-    repeated = (df.where(F.col(key).isNotNull()).groupBy(key).count()
-                .where(F.col("count") > 1).select(key))
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col(key).isNull() | (F.col("n") > 1))
+
+
+def split_key_violations(df: DataFrame, key: str, broken: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split a table into rows that keep the declared key rule and rows that break it (every copy of a key).
+
+    ``broken`` are its ``broken_keys``, if they are at hand.
+    """
+    repeated = (broken_keys(df, key) if broken is None else broken).where(F.col(key).isNotNull()).select(key)
     rejected = df.where(F.col(key).isNull()).unionByName(df.join(repeated, key, "left_semi"))
     kept = df.where(F.col(key).isNotNull()).join(repeated, key, "left_anti")
     return kept, rejected
