@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import normalized
 from tripmart.jobs import documents, graph
 from tripmart.jobs.context import sources
+from tripmart.operators import keys
 from tripmart.plans import documents as N
 from tripmart.plans import graph as G
 
@@ -82,7 +83,7 @@ def test_rides_with_one_id_give_each_edge_once(spark):
     subscriptions = make([(1, 5), (2, 5), (3, 6), (4, 99), (None, 5)], "subscriptionid bigint, userid bigint")
     rides = make([(1, 10, 20, 7, 1), (1, 10, 20, 7, 1), (1, 10, 10, 7, 2), (2, 30, None, 8, 4), (3, 20, 10, None, None)],
                  "rideid bigint, startlockid bigint, endlockid bigint, vehicleid bigint, subscriptionid bigint")
-    got = sorted(tuple(r) for r in G.graph_edge_rows(stations, locks, vehicles, riders, subscriptions, rides).collect())
+    got = sorted(tuple(r) for r in G.graph_edge_rows(stations, locks, vehicles, riders, subscriptions, rides, 3).collect())
     assert got == sorted([
         ("STATION_IN_DISTRICT", "1", "Noord"), ("LOCK_IN_STATION", "10", "1"), ("LOCK_IN_STATION", "20", "2"),
         ("STARTS_AT", "1", "10"), ("ENDS_AT", "1", "20"), ("ENDS_AT", "1", "10"), ("USES", "1", "7"),
@@ -113,3 +114,27 @@ def test_command_line_runner_writes_a_job_result(spark, sf0001):
     out = tempfile.mkdtemp(prefix="run-") + "/out"
     main(["station_zipcodes", sf0001, out])
     assert spark.read.parquet(out).count() > 0
+
+
+def _rows_per_file(df):
+    return [r["count"] for r in df.groupBy(F.input_file_name()).count().collect()]
+
+
+def test_tasks_of_the_graph_merge_hold_a_bounded_number_of_rides(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 50)
+    none = lambda schema: spark.createDataFrame([], schema)
+    vehicles = spark.createDataFrame([(7, "SN-7", "fiets", None, None)], "vehicleid bigint, serialnumber string, "
+                                     "vehicletype string, city string, lastmaintenanceon timestamp_ntz")
+    start = F.lit("2023-01-02 08:00").cast("timestamp_ntz")
+    rides = spark.range(1000).select(
+        F.col("id").alias("rideid"), start.alias("starttime"), start.alias("endtime"), F.lit(1).alias("startlockid"),
+        F.lit(1).alias("endlockid"), F.lit(7).alias("vehicleid"), F.lit(1).alias("userid"))
+    gs = graph.GraphStore(spark, str(tmp_path / "graph"))
+    gs.merge_tables(none("stationid bigint, type string, street string, number string, zipcode string, district string, "
+                         "gpscoord string, additionalinfo string"),
+                    none("lockid bigint, stationid bigint, stationlocknr int"), vehicles,
+                    none("userid bigint, email string, street string, number string, zipcode string, city string, "
+                         "country_code string"), None, rides.union(rides))
+    for stored in (gs.edges(),):
+        files = _rows_per_file(stored)
+        assert sum(files) == 1000 and max(files) < 100

@@ -65,6 +65,7 @@ class GraphStore:
 
         Without ``subscriptions``, rides have their rider's ``userid`` themselves.
         """
+        ride_count = rides.count()
         rows = G.graph_vertex_rows(stations, locks, vehicles, riders, rides)
         for label, new in rows.items():
             table = f"vertex_{label.lower()}"
@@ -74,7 +75,7 @@ class GraphStore:
         repeated = users.groupBy("id").count().where(F.col("count") > 1).limit(1).count()
         if repeated:
             raise ValueError("User vertex ids are not unique")
-        edges = G.graph_edge_rows(stations, locks, vehicles, riders, subscriptions, rides)
+        edges = G.graph_edge_rows(stations, locks, vehicles, riders, subscriptions, rides, ride_count)
         if self.store.exists("edges"):
             edges = edges.join(self.edges(), ["rel", "src", "dst"], "left_anti")
         self.store.append("edges", edges, ["rel"])

@@ -8,7 +8,8 @@ Ids are text, qualified by label: ``District`` (district name), ``Station``,
 Merging follows "create if absent": a vertex already stored keeps its
 properties; among new rows with the same id one is chosen deterministically
 (the smallest property tuple) by a partially aggregated ``groupBy``, so a key
-repeated many times costs one row per map task. Fixed-length path patterns
+repeated many times costs one row per map task. Rides, the one large table,
+are dealt by their id over tasks of bounded size instead. Fixed-length path patterns
 are chains of equi-joins on the edge table; lock, station and district edges
 are small lookups.
 """
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import lookup
+from tripmart.operators.keys import dealt_by_key
 
 LABELS = ["District", "Station", "Lock", "Vehicle", "User", "Ride"]
 PROPERTY_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -79,10 +81,10 @@ def graph_vertex_rows(stations: DataFrame, locks: DataFrame, vehicles: DataFrame
 
 
 def graph_edge_rows(stations: DataFrame, locks: DataFrame, vehicles: DataFrame, riders: DataFrame,
-                    subscriptions: DataFrame | None, rides: DataFrame) -> DataFrame:
+                    subscriptions: DataFrame | None, rides: DataFrame, ride_count: int) -> DataFrame:
     """All edges, distinct. Ride edges exist only where their target vertex exists.
 
-    Without ``subscriptions``, rides have their rider's ``userid`` themselves.
+    ``ride_count`` is the number of ``rides``. Without ``subscriptions``, rides have their rider's ``userid`` themselves.
     """
     in_district = _edges(stations.where(F.col("district").isNotNull() & (F.col("district") != "")),
                          "STATION_IN_DISTRICT", _text("stationid"), F.col("district"))
@@ -103,7 +105,7 @@ def graph_edge_rows(stations: DataFrame, locks: DataFrame, vehicles: DataFrame,
              .join(lookup(owners), F.col(by) == F.col("_by"), "left"))
     targets = {"STARTS_AT": "_start", "ENDS_AT": "_end", "USES": "_vehicle", "INITIATED_BY": "_user"}
     # Rides are shuffled once, by their id; telling their edges apart then needs no shuffle of its own.
-    of_rides = (found.select("src", *targets.values()).repartition("src")
+    of_rides = (dealt_by_key(found.select("src", *targets.values()), "src", ride_count)
                 .select("src", F.inline(F.array(*[F.struct(F.lit(rel).alias("rel"), _text(c).alias("dst"))
                                                   for rel, c in targets.items()])))
                 .where("dst is not null").select("rel", "src", "dst").distinct())
