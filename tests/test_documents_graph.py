@@ -135,6 +135,6 @@ def test_tasks_of_the_graph_merge_hold_a_bounded_number_of_rides(spark, tmp_path
                     none("lockid bigint, stationid bigint, stationlocknr int"), vehicles,
                     none("userid bigint, email string, street string, number string, zipcode string, city string, "
                          "country_code string"), None, rides.union(rides))
-    for stored in (gs.edges(),):
+    for stored in (gs.edges(), gs.vertices("Ride")):
         files = _rows_per_file(stored)
         assert sum(files) == 1000 and max(files) < 100

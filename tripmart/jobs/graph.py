@@ -66,7 +66,7 @@ class GraphStore:
         Without ``subscriptions``, rides have their rider's ``userid`` themselves.
         """
         ride_count = rides.count()
-        rows = G.graph_vertex_rows(stations, locks, vehicles, riders, rides)
+        rows = G.graph_vertex_rows(stations, locks, vehicles, riders, rides, ride_count)
         for label, new in rows.items():
             table = f"vertex_{label.lower()}"
             existing = self.store.read_all(table)

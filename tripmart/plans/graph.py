@@ -55,8 +55,8 @@ def _edges(df: DataFrame, rel: str, src: Column, dst: Column) -> DataFrame:
 
 
 def graph_vertex_rows(stations: DataFrame, locks: DataFrame, vehicles: DataFrame, riders: DataFrame,
-                      rides: DataFrame) -> dict[str, DataFrame]:
-    """New vertex rows per label (before merging)."""
+                      rides: DataFrame, ride_count: int) -> dict[str, DataFrame]:
+    """New vertex rows per label (before merging). ``ride_count`` is the number of ``rides``."""
     station_ids = stations.select(_text("stationid").alias("id"))
     bare = (locks.where(F.col("stationid").isNotNull()).select(_text("stationid").alias("id")).distinct()
             .join(station_ids, "id", "left_anti"))
@@ -75,8 +75,8 @@ def graph_vertex_rows(stations: DataFrame, locks: DataFrame, vehicles: DataFrame
                                    F.col("lastmaintenanceon").alias("lastMaintenance")),
         "User": riders.select(_text("userid").alias("id"), "email", "street", "number", "zipcode", "city",
                               F.col("country_code").alias("countryCode")),
-        "Ride": rides.select(_text("rideid").alias("id"), F.col("starttime").alias("startTime"),
-                             F.col("endtime").alias("endTime")),
+        "Ride": dealt_by_key(rides.select(_text("rideid").alias("id"), F.col("starttime").alias("startTime"),
+                                          F.col("endtime").alias("endTime")), "id", ride_count),
     }
 
 
