@@ -13,6 +13,7 @@ from tripmart.jobs.context import sources
 from tripmart.operators import keys
 from tripmart.plans import documents as N
 from tripmart.plans import graph as G
+from tripmart.sources.storage import SnapshotStore
 
 
 def _rows(df):
@@ -138,3 +139,11 @@ def test_tasks_of_the_graph_merge_hold_a_bounded_number_of_rides(spark, tmp_path
     for stored in (gs.edges(), gs.vertices("Ride")):
         files = _rows_per_file(stored)
         assert sum(files) == 1000 and max(files) < 100
+
+
+def test_parts_are_written_in_the_order_of_their_rows(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    rows = spark.range(6).select((10 - F.col("id")).alias("n"), (F.col("id") % 2).cast("int").alias("part")).coalesce(1)
+    store.write_parts("numbers", {f"part={k}": rows.where(F.col("part") == k).drop("part") for k in (0, 1, 2)})
+    assert [r["n"] for r in store.read("numbers").where("part = 1").collect()] == [9, 7, 5]
+    assert store.read("numbers").count() == 6 and store.versions("numbers") == [1]

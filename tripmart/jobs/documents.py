@@ -38,6 +38,13 @@ def read_documents(spark: SparkSession, export_path: str) -> DataFrame:
             .select(F.col("part").cast("int").alias("part"), *RIDE_DOCUMENT_SCHEMA.fieldNames()))
 
 
+def documents_by_part(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The ride documents of each export part, by the name of its folder; only the part's rides are joined."""
+    src = sources(spark, source_dir)
+    return {f"part={part[0]}": N.ride_documents(N.rides_of_part(src.rides, part), src.vehicles, src.bikelots, src.bike_types)
+            for part in N.EXPORT_PARTS}
+
+
 def collection(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ride documents with the ``part`` each belongs to, stored by column and part on first use.
 
@@ -46,9 +53,7 @@ def collection(spark: SparkSession, source_dir: str) -> DataFrame:
     store = document_store(spark, source_dir)
     with _LOCK:
         if not store.exists("collection"):
-            src = sources(spark, source_dir)
-            docs = N.ride_documents(src.rides, src.vehicles, src.bikelots, src.bike_types)
-            store.write("collection", N.split_by_date_ranges(docs), partition_by=["part"])
+            store.write_parts("collection", documents_by_part(spark, source_dir))
     return (store.read("collection")
             .select(F.col("part").cast("int").alias("part"), *RIDE_DOCUMENT_SCHEMA.fieldNames()))
 

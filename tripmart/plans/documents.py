@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Export parts: (part, first start date, last start date or None for open), both ends inclusive.
@@ -40,6 +40,17 @@ def ride_documents(rides: DataFrame, vehicles: DataFrame, bikelots: DataFrame, b
             .select("rideid", "startpoint", "endpoint", "starttime", "endtime", "vehicle_info"))
 
 
+def _in_part(part: tuple) -> Column:
+    _, lo, hi = part
+    day = F.to_date("starttime")
+    return day >= F.lit(lo) if hi is None else day.between(F.lit(lo), F.lit(hi))
+
+
+def rides_of_part(rides: DataFrame, part: tuple) -> DataFrame:
+    """The rides whose documents belong to one of ``EXPORT_PARTS``."""
+    return rides.where(_in_part(part))
+
+
 def split_by_date_ranges(docs: DataFrame, parts=None, disjoint: bool = False) -> DataFrame:
     """Add the export ``part`` of each document; a document in several parts appears once per part.
 
@@ -47,11 +58,7 @@ def split_by_date_ranges(docs: DataFrame, parts=None, disjoint: bool = False) ->
     ``disjoint=True`` keeps only the first matching part.
     """
     parts = parts or EXPORT_PARTS
-    d = F.to_date("starttime")
-    ids = []
-    for part, lo, hi in parts:
-        inside = d >= F.lit(lo) if hi is None else d.between(F.lit(lo), F.lit(hi))
-        ids.append(F.when(inside, F.lit(part)))
+    ids = [F.when(_in_part(part), F.lit(part[0])) for part in parts]
     matching = F.filter(F.array(*ids), lambda x: x.isNotNull())
     if disjoint:
         matching = F.slice(matching, 1, 1)
