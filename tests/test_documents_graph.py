@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import normalized
 from tripmart.jobs import documents, graph
-from tripmart.jobs.context import sources
+from tripmart.jobs.context import folder_for, sources
 from tripmart.operators import keys
 from tripmart.plans import documents as N
 from tripmart.plans import graph as G
@@ -147,3 +148,13 @@ def test_parts_are_written_in_the_order_of_their_rows(spark, tmp_path):
     store.write_parts("numbers", {f"part={k}": rows.where(F.col("part") == k).drop("part") for k in (0, 1, 2)})
     assert [r["n"] for r in store.read("numbers").where("part = 1").collect()] == [9, 7, 5]
     assert store.read("numbers").count() == 6 and store.versions("numbers") == [1]
+
+
+def test_export_needs_no_sort_by_part(spark, sf0001, monkeypatch):
+    partitioned = []
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda writer, *cols: partitioned.append(cols) or writer)
+    store = SnapshotStore(spark, folder_for(spark, "export_test", sf0001))
+    exported = documents.read_documents(spark, documents.export_documents(spark, sf0001, store))
+    assert not partitioned
+    assert exported.groupBy("part").count().exceptAll(
+        documents.collection(spark, sf0001).groupBy("part").count()).isEmpty()

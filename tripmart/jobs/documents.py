@@ -27,8 +27,9 @@ def document_store(spark: SparkSession, source_dir: str) -> SnapshotStore:
 
 def export_documents(spark: SparkSession, source_dir: str, store: SnapshotStore) -> str:
     """Write the stored ride documents as JSON Lines, one folder per part, keeping NULL fields; returns the folder."""
-    store.write("export", collection(spark, source_dir), partition_by=["part"], fmt="json",
-                options={"ignoreNullFields": "false", "compression": "gzip", **JSON_TIMES})
+    docs = collection(spark, source_dir)
+    store.write_parts("export", {f"part={n}": docs.where(F.col("part") == n).drop("part") for n, *_ in N.EXPORT_PARTS},
+                      "json", {"ignoreNullFields": "false", "compression": "gzip", **JSON_TIMES})
     return store.current_path("export")
 
 
