@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import json
 
 from pyspark.sql import functions as F
@@ -39,6 +40,14 @@ def test_each_file_is_one_json_array(spark, tmp_path):
         assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_packed_arrays_are_arrays_too(spark, tmp_path):
+    rows = _odd_rows(spark).coalesce(1)
+    write_json_arrays(rows, str(tmp_path / "packed"), documents_per_file=4, compression="gzip")
+    sizes = [len(json.loads(gzip.decompress(f.read_bytes()))) for f in (tmp_path / "packed").glob("part-*")]
+    assert sum(sizes) == len(TEXTS) and max(sizes) == 4
+    assert sorted(read_json_arrays(spark, str(tmp_path / "packed"), rows.schema).collect()) == sorted(rows.collect())
+
+
 def test_document_arrays_equal_the_exported_documents(spark, sf0001):
     arrays, lines = documents.exchange_document_arrays(spark, sf0001), documents.export_ride_documents(spark, sf0001)
     as_text = lambda df: df.select(F.to_json(F.struct(*df.columns)).alias("doc"))

@@ -66,12 +66,10 @@ def export_ride_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def exchange_document_arrays(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Export the ride documents as JSON arrays, for tools that read no JSON Lines, and import them all again."""
-    src = sources(spark, source_dir)
-    docs = N.ride_documents(src.rides, src.vehicles, src.bikelots, src.bike_types)
+    """Export the ride documents as gzipped JSON arrays, for tools that read no JSON Lines, and import them all again."""
     root = fresh_folder(spark, folder_for(spark, "document_arrays", source_dir), "exchange")
-    for part in N.EXPORT_PARTS:
-        write_json_arrays(N.split_by_date_ranges(docs, [part]).drop("part"), f"{root}/part={part[0]}")
+    for folder, docs in documents_by_part(spark, source_dir).items():
+        write_json_arrays(docs, f"{root}/{folder}", compression="gzip")
     schema = StructType([*RIDE_DOCUMENT_SCHEMA, StructField("part", IntegerType())])
     return read_json_arrays(spark, root, schema).select("part", *RIDE_DOCUMENT_SCHEMA.fieldNames())
 

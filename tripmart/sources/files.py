@@ -55,8 +55,12 @@ def read_json_arrays(spark: SparkSession, paths: list[str] | str, schema: T.Stru
             .json(paths))
 
 
-def write_json_arrays(df: DataFrame, path: str, documents_per_file: int = ARRAY_DOCUMENTS) -> None:
-    """Write rows as files that each hold one JSON array of at most ``documents_per_file``, NULL fields included."""
+def write_json_arrays(df: DataFrame, path: str, documents_per_file: int = ARRAY_DOCUMENTS,
+                      compression: str = "none") -> None:
+    """Write rows as files that each hold one JSON array of at most ``documents_per_file``, NULL fields included.
+
+    ``compression`` (``gzip``) packs each file; arrays repeat their field names in every document.
+    """
 
     def bracketed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, held = 0, []
@@ -77,4 +81,4 @@ def write_json_arrays(df: DataFrame, path: str, documents_per_file: int = ARRAY_
     # Without rows Spark would write an empty file, which is no array.
     arrays = (df.sparkSession.range(1).selectExpr("'[]' as value").coalesce(1) if df.isEmpty()
               else documents.mapInPandas(bracketed, "value string"))
-    arrays.write.option("maxRecordsPerFile", documents_per_file).text(path)
+    arrays.write.option("maxRecordsPerFile", documents_per_file).option("compression", compression).text(path)
