@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmart.jobs import documents, graph
 from tripmart.jobs.context import folder_for
+from tripmart.sources import files
 from tripmart.sources.files import read_csv, read_json_arrays, write_csv, write_json_arrays
 
 # Made-up texts with everything that CSV and JSON give a meaning.
@@ -29,6 +30,14 @@ def test_csv_keeps_every_character(spark, tmp_path):
     assert sorted(read_csv(spark, str(tmp_path / "csv"), rows.schema).collect()) == sorted(rows.collect())
 
 
+def test_long_csv_exports_are_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "CSV_RECORDS", 4)
+    rows = _odd_rows(spark).coalesce(1)
+    write_csv(rows, str(tmp_path / "csv"))
+    assert len(list((tmp_path / "csv").glob("part-*"))) == -(-len(TEXTS) // 4)
+    assert sorted(read_csv(spark, str(tmp_path / "csv"), rows.schema).collect()) == sorted(rows.collect())
+
+
 def test_each_file_is_one_json_array(spark, tmp_path):
     rows = _odd_rows(spark)
     for name, df in {"some": rows.repartition(3), "many": rows.coalesce(1), "none": rows.limit(0),

@@ -16,6 +16,8 @@ UNUSED_NULL_MARKER = "\u0000"
 # Microseconds are kept; whole seconds need no fraction.
 JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 CSV_TIMES = JSON_TIMES
+# Records in one CSV file.
+CSV_RECORDS = 1_000_000
 # Documents in one JSON array; its reader holds a whole array in memory.
 ARRAY_DOCUMENTS = 20_000
 
@@ -42,9 +44,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a CSV export with a header that ``read_csv`` reads back character for character.
 
-    An empty text is written as "" and NULL as nothing.
+    An empty text is written as "" and NULL as nothing. Texts may hold line breaks, so a
+    file is read by one task; long exports are written as several files.
     """
-    (df.write.option("header", "true").option("quote", '"').option("escape", '"')
+    (df.write.option("maxRecordsPerFile", CSV_RECORDS)
+     .option("header", "true").option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .options(**CSV_TIMES).csv(path))
 
