@@ -6,6 +6,7 @@ import pytest
 
 from tests.handmade import write_sources
 from tripmart.operators import joins
+from tripmart.plans import analysis
 from tripmart.plans.warehouse import Warehouse
 from tripmart.sources.tables import Sources
 
@@ -46,3 +47,8 @@ def test_large_lookups_give_the_same_facts(spark, src, loaded, tmp_path, monkeyp
     wh.load(src)
     assert sorted(wh.appended("fact_rides").collect()) == sorted(loaded.appended("fact_rides").collect())
     assert sorted(wh.table("fact_rejects").collect()) == sorted(loaded.table("fact_rejects").collect())
+
+
+def test_option_impact_leaves_facts_in_place(spark, loaded, no_estimates):
+    no_rides = spark.createDataFrame([], "starttime timestamp_ntz")
+    assert not sorted_joins(analysis.load_option_impact(loaded.star(), no_rides))
