@@ -52,3 +52,7 @@ def test_large_lookups_give_the_same_facts(spark, src, loaded, tmp_path, monkeyp
 def test_option_impact_leaves_facts_in_place(spark, loaded, no_estimates):
     no_rides = spark.createDataFrame([], "starttime timestamp_ntz")
     assert not sorted_joins(analysis.load_option_impact(loaded.star(), no_rides))
+
+
+def test_busiest_month_leaves_facts_in_place(loaded, no_estimates):
+    assert not sorted_joins(analysis.busiest_month_by_zipcode(loaded.star()))
