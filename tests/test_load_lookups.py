@@ -56,3 +56,8 @@ def test_option_impact_leaves_facts_in_place(spark, loaded, no_estimates):
 
 def test_busiest_month_leaves_facts_in_place(loaded, no_estimates):
     assert not sorted_joins(analysis.busiest_month_by_zipcode(loaded.star()))
+
+
+def test_loaded_rides_are_no_candidates_again(src, loaded, no_estimates):
+    assert sorted(r["rideid"] for r in loaded.assess(src).collect()) == [4, 6]
+    assert not [j for j in sorted_joins(loaded.facts_by_load()) if "lock_sk" in j]
