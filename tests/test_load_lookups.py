@@ -7,6 +7,7 @@ import pytest
 from tests.handmade import write_sources
 from tripmart.operators import joins
 from tripmart.plans import analysis
+from tripmart.plans.summaries import RideReports
 from tripmart.plans.warehouse import Warehouse
 from tripmart.sources.tables import Sources
 
@@ -61,3 +62,8 @@ def test_busiest_month_leaves_facts_in_place(loaded, no_estimates):
 def test_loaded_rides_are_no_candidates_again(src, loaded, no_estimates):
     assert sorted(r["rideid"] for r in loaded.assess(src).collect()) == [4, 6]
     assert not [j for j in sorted_joins(loaded.facts_by_load()) if "lock_sk" in j]
+
+
+def test_report_totals_leave_facts_in_place(loaded, no_estimates):
+    part = loaded.store.versions("fact_rides")[-1]
+    assert not sorted_joins(RideReports(loaded)._totals(loaded.star(), part))
