@@ -50,6 +50,19 @@ def test_large_lookups_give_the_same_facts(spark, src, loaded, tmp_path, monkeyp
     assert sorted(wh.table("fact_rejects").collect()) == sorted(loaded.table("fact_rejects").collect())
 
 
+def test_many_locks_of_few_stations_leave_rides_in_place(spark, src, loaded, tmp_path, monkeypatch, no_estimates):
+    # Too little for five locks with what their stations say, enough for their keys.
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 180)
+    wh = Warehouse(spark, str(tmp_path))
+    wh.load(src)
+    assert sorted(wh.appended("fact_rides").collect()) == sorted(loaded.appended("fact_rides").collect())
+    assert sorted(wh.table("fact_rejects").collect()) == sorted(loaded.table("fact_rejects").collect())
+    months = analysis.busiest_month_by_zipcode(loaded.star())
+    for df in (loaded.assess(src), months):
+        assert "ShuffledHashJoin" not in df._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in months.collect()] == [("2000", "January", 3), ("2100", "January", 1)]
+
+
 def test_option_impact_leaves_facts_in_place(spark, loaded, no_estimates):
     no_rides = spark.createDataFrame([], "starttime timestamp_ntz")
     assert not sorted_joins(analysis.load_option_impact(loaded.star(), no_rides))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import month_label
-from tripmart.operators.joins import counted_lookup, lookup
+from tripmart.operators.joins import lookup
+from tripmart.plans.analysis import with_start_station
 from tripmart.plans.warehouse import Warehouse
 from tripmart.sources.storage import SnapshotStore
 
@@ -64,10 +65,9 @@ class RideReports:
                 self.store.append("ride_reports", self._totals(star, part))
 
     def _totals(self, star, part: int) -> DataFrame:
-        locks = star.dim_locks.select(F.col("lock_sk").alias("start_lock_sk"), "station_zipcode")
         facts = (self.store.read_version("fact_rides", part)
-                 .join(lookup(star.dim_date.select("date_sk", "day_of_week", "month", "quarter"), known_small=True), "date_sk")
-                 .join(counted_lookup(locks, star.dim_locks.count()), "start_lock_sk"))
+                 .join(lookup(star.dim_date.select("date_sk", "day_of_week", "month", "quarter"), known_small=True), "date_sk"))
+        facts = with_start_station(facts, star.dim_locks, "station_zipcode")
         groups = {"weekday": "day_of_week", "month": "month", "quarter": "quarter", "weather": "weather_sk",
                   "start_zipcode": "station_zipcode"}
         each = F.array(*[F.struct(F.lit(name).alias("report"), F.col(c).cast("string").alias("group_value"))
